@@ -71,3 +71,281 @@ def endpoint_breakouts_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_trajectory_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakouts.baseline_trajectory(benchmark_index_panel_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- typed sources
+
+def survey_profiles_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.sources.survey import survey_profiles
+
+    return survey_profiles(_t(spark, data_dir, "county_profile"))
+
+
+def urban_classes_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.sources.urban import urban_classes
+
+    return urban_classes(_t(spark, data_dir, "urban_codes"))
+
+
+# ---------------------------------------------------------------- composition
+
+def industry_composition_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.composition import industry_composition
+
+    return industry_composition(_extract(spark, data_dir, "industry_extract"))
+
+
+def specialization_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.composition import specialization
+
+    return specialization(industry_composition_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- mobility
+
+def mobility_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.mobility import mobility_table
+
+    return mobility_table(benchmark_index_panel_table(spark, data_dir))
+
+
+def class_mobility_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.mobility import class_mobility_summary
+
+    return class_mobility_summary(mobility_base(spark, data_dir), urban_classes_table(spark, data_dir))
+
+
+def engine_mobility_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.mobility import engine_mobility_summary
+
+    return engine_mobility_summary(mobility_base(spark, data_dir), industry_composition_table(spark, data_dir))
+
+
+def parent_distributions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from terrapanel.plans.mobility import parent_distributions
+    from terrapanel.sources.sheets import CAPITAL_CODE
+
+    pooled = pooled_index_panel_table(spark, data_dir, keep_parent=True)
+    gdp_rows = pooled.where((F.col("year") == 2023) & (F.col("population") >= 20000) & (F.col("parent_code") != CAPITAL_CODE))
+    return parent_distributions(mobility_base(spark, data_dir), gdp_rows)
+
+
+def mobility_variance_explained_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.mobility import mobility_variance
+
+    return mobility_variance(mobility_base(spark, data_dir))
+
+
+def mobility_histogram_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.mobility import mobility_histogram
+
+    return mobility_histogram(mobility_base(spark, data_dir))
+
+
+def mobility_trend_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.mobility import trend_line
+
+    return trend_line(mobility_base(spark, data_dir), "start_index", "mobility")
+
+
+def index_quantile_bins_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.mobility import area_windows, quantile_bins
+
+    return quantile_bins(area_windows(benchmark_index_panel_table(spark, data_dir)), "start_index")
+
+
+def extremes_by_year_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from terrapanel.operators.ranking import top_k_per_group
+
+    rows = benchmark_index_panel_table(spark, data_dir).where(F.col("income_index").isNotNull()).select("year", "area_key", "income_index")
+    top = top_k_per_group(rows, ["year"], [F.col("income_index").desc(), F.col("area_key").asc()], 10).withColumn("side", F.lit("top"))
+    bottom = top_k_per_group(rows, ["year"], [F.col("income_index").asc(), F.col("area_key").asc()], 10).withColumn("side", F.lit("bottom"))
+    return top.unionByName(bottom).select("year", "side", F.col("position").cast("int"), "area_key", "income_index")
+
+
+def grouped_density_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.mobility import grouped_density
+
+    return grouped_density(mobility_base(spark, data_dir), urban_classes_table(spark, data_dir))
+
+
+def mobility_with_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mobility_base(spark, data_dir).select("area_key", "mobility").join(survey_profiles_table(spark, data_dir), "area_key")
+
+
+def survey_target_correlations_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.survey_stats import target_correlations
+
+    return target_correlations(mobility_with_survey(spark, data_dir), "mobility")
+
+
+def spearman_screen_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.survey_stats import spearman_screen
+
+    return spearman_screen(mobility_with_survey(spark, data_dir), "mobility")
+
+
+def survey_correlation_matrix_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.survey_stats import correlation_matrix
+
+    return correlation_matrix(survey_profiles_table(spark, data_dir))
+
+
+def education_income_weighted_corr_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.survey_stats import education_income_corr
+
+    return education_income_corr(survey_profiles_table(spark, data_dir))
+
+
+def describe_measures_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.survey_stats import describe_measures
+
+    return describe_measures(survey_profiles_table(spark, data_dir))
+
+
+def survey_coverage_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.survey_stats import survey_coverage
+
+    return survey_coverage(_extract(spark, data_dir, "income_extract"), survey_profiles_table(spark, data_dir))
+
+
+def standardize_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.survey_stats import standardize_long
+
+    return standardize_long(survey_profiles_table(spark, data_dir))
+
+
+def winsorize_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.survey_stats import winsorize_long
+
+    return winsorize_long(survey_profiles_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- parents
+
+def tail_gap_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.parents import tail_gap, without_capital
+
+    return tail_gap(without_capital(parent_panel_table(spark, data_dir, keep_codes=True)))
+
+
+def rebase_series_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.parents import rebase_series
+
+    return rebase_series(parent_panel_table(spark, data_dir))
+
+
+def rank_shift_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.parents import rank_shift
+
+    return rank_shift(parent_snapshot_table(spark, data_dir))
+
+
+def parent_leaderboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.parents import parent_leaderboard
+
+    return parent_leaderboard(_t(spark, data_dir, "state_gdp"))
+
+
+def nearest_peers_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.parents import nearest_peers
+
+    return nearest_peers(_t(spark, data_dir, "state_gdp"))
+
+
+# ---------------------------------------------------------------- areas
+
+def output_concentration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.areas import output_concentration
+
+    return output_concentration(area_output_panel_table(spark, data_dir))
+
+
+def leader_share_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.areas import leader_share
+
+    return leader_share(area_output_panel_table(spark, data_dir))
+
+
+def top_areas_with_other_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.areas import top_areas_with_other
+
+    return top_areas_with_other(pooled_index_panel_table(spark, data_dir))
+
+
+def premium_decomposition_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.areas import premium_decomposition
+
+    return premium_decomposition(pooled_index_panel_table(spark, data_dir))
+
+
+def trim_rare_outliers_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from terrapanel.functions.keys import parent_of
+    from terrapanel.operators.clean import trim_rare_outliers
+
+    rows = pooled_index_panel_table(spark, data_dir).where(F.col("year") == 2023).select(
+        "area_key", parent_of("area_key").alias("parent_code"), "gdp_per_head"
+    )
+    return trim_rare_outliers(rows, "parent_code", "gdp_per_head")
+
+
+def area_snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.area_snapshot(
+        survey_profiles_table(spark, data_dir), area_output_panel_table(spark, data_dir), _t(spark, data_dir, "state_profile")
+    )
+
+
+# ---------------------------------------------------------------- growth
+
+def jobs_growth_target_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.growth import jobs_growth_target
+
+    return jobs_growth_target(_extract(spark, data_dir, "jobs_extract"))
+
+
+def driver_screen_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.growth import driver_screen, gdp_per_head_growth
+
+    target = gdp_per_head_growth(pooled_index_panel_table(spark, data_dir))
+    return driver_screen(target, parent_panel_table(spark, data_dir, keep_codes=True))
+
+
+# ---------------------------------------------------------------- landing
+
+def ingest_area_extracts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the four extracts as one long series table (partitioned by source) plus a quarantine."""
+    from terrapanel.plans.ingest import EXTRACTS, ingest_area_extracts, land_series
+    from terrapanel.session import run_folder
+
+    frames = {name: _extract(spark, data_dir, name) for name in EXTRACTS}
+    series, quarantine = ingest_area_extracts(frames)
+    return land_series(spark, series, quarantine, out_dir or run_folder(spark, "area-series"))
+
+
+def ingest_area_extracts_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the extract files into the long series table, resumable from its checkpoint."""
+    import os
+
+    from terrapanel.catalog import table_path
+    from terrapanel.plans.ingest import EXTRACTS
+    from terrapanel.session import run_folder
+    from terrapanel.streaming.ingest_stream import ingest_stream_to_end
+
+    base = out_dir or run_folder(spark, "area-series-stream")
+    sources = {name: table_path(data_dir, name) for name in EXTRACTS}
+    for name in EXTRACTS:
+        _extract(spark, data_dir, name)
+    return ingest_stream_to_end(spark, sources, os.path.join(base, "out"), os.path.join(base, "checkpoint"))
+
+
+def dashboard_build_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from terrapanel.plans.dashboard import build_dashboard_tables
+    from terrapanel.session import run_folder
+
+    return build_dashboard_tables(spark, data_dir, out_dir or run_folder(spark, "dashboard"))

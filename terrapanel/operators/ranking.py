@@ -2,9 +2,9 @@
 
 ``Window.orderBy`` with no partition key sorts every row in a single task.
 Instead, :func:`rank_table` counts rows per distinct value (combined map-side),
-splits the value range into buckets at approximate quantiles, takes running
-counts inside each bucket in parallel and adds the counts of earlier buckets.
-Equal values always share a bucket, so the ranks are exact.
+splits the value range into ordered buckets, takes running counts inside each
+bucket in parallel and adds the counts of earlier buckets. Equal values always
+share a bucket, so the ranks are exact.
 """
 
 from __future__ import annotations
@@ -12,49 +12,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 1024
+BUCKET_RESOLUTION = 64
 
 
-def _bucket_count(spark) -> int:
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(n, MAX_BUCKETS))
+def _spread(v: Column) -> Column:
+    """A non-decreasing map that evens out heavy tails: sign(v) * ln(1 + |v|)."""
+    return F.signum(v) * F.log1p(F.abs(v))
 
 
-def _count_less(v: Column, edges: list[float], lo: int, hi: int, base: int) -> Column:
-    """Number of ``edges`` strictly below ``v`` as a balanced CASE tree."""
-    if lo >= hi:
-        return F.lit(base)
-    mid = (lo + hi) // 2
-    return F.when(v > F.lit(edges[mid]), _count_less(v, edges, mid + 1, hi, base + mid - lo + 1)).otherwise(
-        _count_less(v, edges, lo, mid, base)
-    )
+def value_bucket(v: Column, resolution: int = BUCKET_RESOLUTION) -> Column:
+    """Ordered bucket of a value, fixed in advance: equal slices of ``_spread(v)``.
+
+    A non-decreasing function of the value alone, so equal values share a
+    bucket, buckets are ordered like their values, and the result is the same
+    in every branch of a plan and on every recomputation. Between 0.01 and 1e12
+    there are about ``28 * resolution`` buckets.
+    """
+    return F.floor(_spread(v.cast("double")) * resolution).cast("long")
 
 
-def rank_table(df: DataFrame, col: str, buckets: int | None = None) -> DataFrame:
-    """One row per distinct non-null ``col``: ``n_below``, ``n_equal``, ``n_total``.
+def rank_table(df: DataFrame, col: str, by: list[str] | None = None) -> DataFrame:
+    """One row per group and distinct non-null ``col``: ``n_below``, ``n_equal``, ``n_total``.
 
-    ``n_below`` counts rows with a strictly smaller value. Every rank variant is
-    a column expression over these three counts.
+    ``n_below`` counts rows of the group with a strictly smaller value. Every
+    rank variant is a column expression over these three counts.
     """
-    spark = df.sparkSession
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_eq"))
-    b = buckets or _bucket_count(spark)
-    edges: list[float] = []
-    if b > 1:
-        probs = [i / b for i in range(1, b)]
-        edges = sorted(set(x for x in counts.approxQuantile(col, probs, 1.0 / (4 * b)) if x is not None))
-    counts = counts.withColumn("_bucket", _count_less(F.col(col), edges, 0, len(edges), 0))
-    within = Window.partitionBy("_bucket").orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by = list(by or [])
+    counts = df.where(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("_eq"))
+    counts = counts.withColumn("_bucket", value_bucket(F.col(col)))
+    within = Window.partitionBy(*by, "_bucket").orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = counts.withColumn("_cum", F.sum("_eq").over(within))
-    # One row per bucket: the running total over at most MAX_BUCKETS rows is cheap.
-    totals = counts.groupBy("_bucket").agg(F.sum("_eq").alias("_bt"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per group and occupied bucket: running totals over these rows are cheap.
+    totals = counts.groupBy(*by, "_bucket").agg(F.sum("_eq").alias("_bt"))
+    running = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = totals.select(
+        *by,
         "_bucket",
         (F.sum("_bt").over(running) - F.col("_bt")).alias("_off"),
-        F.sum("_bt").over(Window.partitionBy()).alias("n_total"),
+        F.sum("_bt").over(Window.partitionBy(*by)).alias("n_total"),
     )
-    return counts.join(F.broadcast(offsets), "_bucket").select(
+    keys = [*by, "_bucket"]
+    return counts.join(offsets, keys).select(
+        *by,
         col,
         (F.col("_off") + F.col("_cum") - F.col("_eq")).alias("n_below"),
         F.col("_eq").alias("n_equal"),
@@ -62,26 +61,49 @@ def rank_table(df: DataFrame, col: str, buckets: int | None = None) -> DataFrame
     )
 
 
-def with_rank(df: DataFrame, col: str, out: str, kind: str = "desc_competition") -> DataFrame:
-    """Attach a rank of ``col``; null values get a null rank.
+RANK_KINDS = ("desc_competition", "asc_competition", "asc_average", "percentile")
+
+
+def rank_expr(kind: str):
+    if kind == "desc_competition":
+        return (F.col("n_total") - F.col("n_below") - F.col("n_equal") + 1).cast("long")
+    if kind == "asc_competition":
+        return (F.col("n_below") + 1).cast("long")
+    if kind == "asc_average":
+        return F.col("n_below") + (F.col("n_equal") + 1) / 2.0
+    if kind == "percentile":
+        return (F.col("n_below") + (F.col("n_equal") + 1) / 2.0) / F.col("n_total") * 100.0
+    raise ValueError(f"unknown rank kind {kind}")
+
+
+def with_rank(df: DataFrame, col: str, out: str, kind: str = "desc_competition", by: list[str] | None = None) -> DataFrame:
+    """Attach a rank of ``col`` (within ``by`` groups); null values get a null rank.
 
     ``desc_competition``: 1 for the largest, ties share the smallest rank.
     ``asc_competition``: 1 for the smallest. ``asc_average``: mean of tied
     positions (for Spearman). ``percentile``: average rank / n * 100.
     """
-    rt = rank_table(df, col)
-    if kind == "desc_competition":
-        expr = (F.col("n_total") - F.col("n_below") - F.col("n_equal") + 1).cast("long")
-    elif kind == "asc_competition":
-        expr = (F.col("n_below") + 1).cast("long")
-    elif kind == "asc_average":
-        expr = F.col("n_below") + (F.col("n_equal") + 1) / 2.0
-    elif kind == "percentile":
-        expr = (F.col("n_below") + (F.col("n_equal") + 1) / 2.0) / F.col("n_total") * 100.0
-    else:
-        raise ValueError(f"unknown rank kind {kind}")
-    rt = rt.select(col, expr.alias(out))
-    return df.join(rt, on=col, how="left")
+    by = list(by or [])
+    rt = rank_table(df, col, by).select(*by, col, rank_expr(kind).alias(out))
+    return df.join(rt, on=[*by, col], how="left")
+
+
+def with_ranks(df: DataFrame, key: list[str], cols: dict[str, str], kind: str = "desc_competition", by: list[str] | None = None) -> DataFrame:
+    """Several ranks in one pass: ``cols`` maps a value column to its rank column.
+
+    The values are stacked into one column tagged by name, ranked per tag, and
+    joined back on ``key``, so the input is read by one rank computation.
+    """
+    by = list(by or [])
+    names = list(cols)
+    stacked = df.select(
+        *key, *by,
+        F.inline(F.array(*[F.struct(F.lit(c).alias("_which"), F.col(c).cast("double").alias("_v")) for c in names])),
+    )
+    rt = rank_table(stacked, "_v", [*by, "_which"]).select(*by, "_which", "_v", rank_expr(kind).alias("_r"))
+    ranked = stacked.join(rt, [*by, "_which", "_v"], "left")
+    wide = ranked.groupBy(*key, *by).agg(*[F.max(F.when(F.col("_which") == c, F.col("_r"))).alias(cols[c]) for c in names])
+    return df.join(wide, [*key, *by], "left")
 
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrapanel.functions.numeric import safe_div
-from terrapanel.operators.ranking import top_k, with_rank
+from terrapanel.operators.ranking import top_k, with_ranks
+from terrapanel.session import materialize
 
 
 def _in(year: str, lo: int, hi: int):
@@ -45,9 +46,8 @@ def window_breakouts(
         F.avg(F.when(_in("year", *end), F.col("income_per_head"))).alias("income_end"),
         F.stddev_samp(F.when(_in("year", lo, hi), F.col("income_index"))).alias("volatility"),
     )
-    q = agg.where(F.col("_has_first").isNotNull() & F.col("population_end").isNotNull()).drop("_has_first")
-    q = with_rank(q, "index_start", "rank_start")
-    q = with_rank(q, "index_end", "rank_end")
+    q = materialize(agg.where(F.col("_has_first").isNotNull() & F.col("population_end").isNotNull()).drop("_has_first"))
+    q = with_ranks(q, ["area_key"], {"index_start": "rank_start", "index_end": "rank_end"})
     p75 = q.agg(F.percentile("volatility", 0.75).alias("_p75"))
     q = q.crossJoin(F.broadcast(p75))
     return q.select(
@@ -69,9 +69,8 @@ def endpoint_breakouts(pooled: DataFrame, start: int = 2001, end: int = 2024) ->
         F.max(F.when(F.col("year") == start, F.col("gdp_index"))).alias("index_start"),
         F.max(F.when(F.col("year") == end, F.col("gdp_index"))).alias("index_end"),
     )
-    q = agg.where(F.col("index_start").isNotNull() & F.col("index_end").isNotNull())
-    q = with_rank(q, "index_start", "rank_start")
-    q = with_rank(q, "index_end", "rank_end")
+    q = materialize(agg.where(F.col("index_start").isNotNull() & F.col("index_end").isNotNull()))
+    q = with_ranks(q, ["area_key"], {"index_start": "rank_start", "index_end": "rank_end"})
     return q.select(
         "area_key", "index_start", "index_end",
         (F.col("index_end") - F.col("index_start")).alias("change"),

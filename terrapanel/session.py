@@ -28,6 +28,7 @@ def build_session(app: str = "terrapanel", master: str | None = None, partitions
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
 
@@ -61,3 +62,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     base = work_dir(spark)
     path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def materialize(df):
+    """Write ``df`` under the shared checkpoint folder and cut its lineage.
+
+    Used where a compact intermediate (one row per area, say) feeds several
+    global computations: it is computed once, survives executor loss, and later
+    plans start from the written table instead of the whole upstream plan.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
