@@ -349,3 +349,51 @@ def dashboard_build_job(spark: SparkSession, data_dir: str, out_dir: str | None
     from terrapanel.session import run_folder
 
     return build_dashboard_tables(spark, data_dir, out_dir or run_folder(spark, "dashboard"))
+
+
+# ---------------------------------------------------------------- model inputs and segments
+
+def mobility_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.features import mobility_features
+
+    return mobility_features(
+        benchmark_index_panel_table(spark, data_dir), pooled_index_panel_table(spark, data_dir),
+        survey_profiles_table(spark, data_dir), urban_classes_table(spark, data_dir),
+        industry_composition_table(spark, data_dir), specialization_table(spark, data_dir),
+    )
+
+
+def kmeans_segments_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.segments import kmeans_segments
+
+    return kmeans_segments(mobility_features_table(spark, data_dir))
+
+
+def pca_projection_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.segments import pca_projection
+
+    return pca_projection(mobility_features_table(spark, data_dir))
+
+
+def urban_class_silhouette_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.segments import urban_class_silhouette
+
+    return urban_class_silhouette(mobility_features_table(spark, data_dir), urban_classes_table(spark, data_dir))
+
+
+def parent_segments_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.segments import parent_segments
+
+    return parent_segments(parent_snapshot_table(spark, data_dir))
+
+
+def k_sweep_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.segments import k_sweep
+
+    return k_sweep(spark, mobility_features_table(spark, data_dir))
+
+
+def mixture_segments_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.segments import mixture_segments
+
+    return mixture_segments(spark, mobility_features_table(spark, data_dir))
