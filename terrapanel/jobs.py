@@ -355,12 +355,13 @@ def dashboard_build_job(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def mobility_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from terrapanel.plans.features import mobility_features
+    from terrapanel.session import materialize
 
-    return mobility_features(
+    return materialize(mobility_features(
         benchmark_index_panel_table(spark, data_dir), pooled_index_panel_table(spark, data_dir),
         survey_profiles_table(spark, data_dir), urban_classes_table(spark, data_dir),
         industry_composition_table(spark, data_dir), specialization_table(spark, data_dir),
-    )
+    ))
 
 
 def kmeans_segments_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,3 +398,29 @@ def mixture_segments_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from terrapanel.plans.segments import mixture_segments
 
     return mixture_segments(spark, mobility_features_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- linear models
+
+def parent_growth_attribution_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.regression import parent_growth_attribution
+
+    return parent_growth_attribution(parent_panel_table(spark, data_dir, keep_codes=True))
+
+
+def ridge_loo_fit_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.regression import ridge_loo_fit
+
+    return ridge_loo_fit(spark, mobility_features_table(spark, data_dir))
+
+
+def education_incremental_r2_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.regression import education_incremental_r2
+
+    return education_incremental_r2(spark, mobility_features_table(spark, data_dir))
+
+
+def partial_residuals_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.regression import partial_residuals
+
+    return partial_residuals(mobility_features_table(spark, data_dir))
