@@ -424,3 +424,144 @@ def partial_residuals_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from terrapanel.plans.regression import partial_residuals
 
     return partial_residuals(mobility_features_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- score and atlas
+
+def composite_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from terrapanel.plans.score import composite_score
+
+    gdp = pooled_index_panel_table(spark, data_dir).where(F.col("year") == 2023).select("area_key", F.col("gdp_per_head").alias("gdp_per_head_2023"))
+    return composite_score(survey_profiles_table(spark, data_dir).join(gdp, "area_key", "left"))
+
+
+def score_association_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.score import score_association
+
+    return score_association(
+        composite_score_table(spark, data_dir), endpoint_breakouts_table(spark, data_dir), pooled_index_panel_table(spark, data_dir)
+    )
+
+
+def export_atlas_records_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.atlas import export_records
+
+    return export_records(mobility_base(spark, data_dir))
+
+
+def outlier_atlas_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.atlas import outlier_atlas
+
+    return outlier_atlas(mobility_features_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- forests and boosting
+
+def forest_residuals_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.forests import forest_residuals
+
+    return forest_residuals(mobility_features_table(spark, data_dir))
+
+
+def forest_cross_validation_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.forests import forest_cross_validation
+
+    return forest_cross_validation(spark, mobility_features_table(spark, data_dir))
+
+
+def permutation_importance_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.forests import permutation_importance
+
+    return permutation_importance(mobility_features_table(spark, data_dir))
+
+
+def growth_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from terrapanel.functions.keys import is_good_key, is_leaf
+    from terrapanel.plans.forests import growth_features
+    from terrapanel.plans.mobility import area_windows
+    from terrapanel.session import materialize
+    from terrapanel.sources.extracts import with_area_key
+
+    early = area_windows(benchmark_index_panel_table(spark, data_dir)).select("area_key", F.col("start_index").alias("early_income_index"))
+    panel = parent_panel_table(spark, data_dir, keep_codes=True)
+    research = panel.where(F.col("year") == 2006).select("parent_code", (F.col("research_spending") * 1000.0 / F.col("population")).alias("parent_research_2006"))
+    jobs = _extract(spark, data_dir, "jobs_extract")
+    regions = with_area_key(jobs.select("GeoFIPS", "Region")).where(is_good_key("area_key") & is_leaf("area_key")).groupBy("area_key").agg(
+        F.min("Region").alias("region"))
+    return materialize(growth_features(
+        jobs_growth_target_table(spark, data_dir), survey_profiles_table(spark, data_dir), composite_score_table(spark, data_dir),
+        early, urban_classes_table(spark, data_dir), industry_composition_table(spark, data_dir), research, regions,
+    ))
+
+
+def growth_forest_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.forests import growth_forest
+
+    return growth_forest(spark, growth_features_table(spark, data_dir))
+
+
+def _boosting_rows(spark, data_dir):
+    from terrapanel.plans.forests import boosting_panel
+    from terrapanel.sources.survey import parent_survey
+
+    from pyspark.sql import functions as F
+
+    measures = parent_survey(_t(spark, data_dir, "state_profile")).select(F.col("parent_name").alias("state"), "bachelors_or_higher_pct")
+    return boosting_panel(parent_panel_table(spark, data_dir, keep_codes=True), measures)
+
+
+def boosted_panel_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.forests import boosted_panel
+
+    return boosted_panel(spark, _boosting_rows(spark, data_dir))[0]
+
+
+def tree_attribution_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.forests import tree_attribution
+
+    return tree_attribution(spark, _boosting_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- classification and clustering sweeps
+
+def sparse_logistic_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.classification import sparse_logistic
+
+    return sparse_logistic(spark, mobility_features_table(spark, data_dir))
+
+
+def bootstrap_coefficients_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.classification import bootstrap_coefficients
+
+    return bootstrap_coefficients(spark, mobility_features_table(spark, data_dir))
+
+
+def probability_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.classification import probability_calibration
+
+    return probability_calibration(mobility_features_table(spark, data_dir))
+
+
+def mobility_study_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the mobility features once, then models, residuals, importances, segments and summaries."""
+    from terrapanel.plans import forests, mobility, segments
+    from terrapanel.plans.study import write_study_tables
+    from terrapanel.session import run_folder
+
+    feats = mobility_features_table(spark, data_dir)
+    mob = mobility_base(spark, data_dir)
+    steps = {
+        "mobility_features": lambda: feats,
+        "forest_residuals": lambda: forests.forest_residuals(feats),
+        "permutation_importance": lambda: forests.permutation_importance(feats),
+        "kmeans_segments": lambda: segments.kmeans_segments(feats),
+        "pca_projection": lambda: segments.pca_projection(feats),
+        "class_mobility_summary": lambda: mobility.class_mobility_summary(mob, urban_classes_table(spark, data_dir)),
+        "parent_mobility_summary": lambda: parent_distributions_table(spark, data_dir),
+        "mobility_variance_explained": lambda: mobility.mobility_variance(mob),
+    }
+    return write_study_tables(spark, steps, out_dir or run_folder(spark, "mobility-study"))

@@ -31,6 +31,8 @@ def quantile_bounds(df: DataFrame, cols: list[str], lo: float, hi: float) -> Dat
 
 def winsorize(df: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99) -> DataFrame:
     """Clip each column to its interpolated ``lo``/``hi`` quantiles; missing stays missing."""
+    if not cols:
+        return df
     bounds = quantile_bounds(df, cols, lo, hi)
     joined = df.crossJoin(F.broadcast(bounds))
     for c in cols:
@@ -40,6 +42,8 @@ def winsorize(df: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99
 
 def standardize(df: DataFrame, cols: list[str], fit_on: DataFrame | None = None) -> DataFrame:
     """Z-scores with the population sd (0 treated as 1); optionally fitted on other rows."""
+    if not cols:
+        return df
     src = fit_on if fit_on is not None else df
     moments = src.agg(
         *[F.avg(c).alias(f"{c}__mu") for c in cols], *[F.stddev_pop(c).alias(f"{c}__sd") for c in cols]

@@ -150,8 +150,8 @@ def quantile_bins(df: DataFrame, col: str, q: int = 6) -> DataFrame:
     j = j.withColumn("bin", bin_no.cast("int"))
     return j.select(
         "area_key", col, "bin",
-        F.element_at("_e", F.col("bin")).alias("bin_lo"),
-        F.coalesce(F.element_at("_e", F.col("bin") + 1), F.element_at("_e", F.col("bin"))).alias("bin_hi"),
+        F.try_element_at("_e", F.col("bin")).alias("bin_lo"),
+        F.coalesce(F.try_element_at("_e", F.col("bin") + 1), F.try_element_at("_e", F.col("bin"))).alias("bin_hi"),
     )
 
 
