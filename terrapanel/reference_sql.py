@@ -1,9 +1,286 @@
-"""DuckDB SQL stating what some jobs return, over the input tables registered as views.
+"""DuckDB SQL stating what the deterministic jobs return.
 
-Used by the tests to check the Spark jobs on small inputs. Numbers follow the
-same rules as the jobs: cleaned keys, strict number text, linear quantiles.
+Each constant is one query over the input tables registered as views under
+their own names (``gdp_extract``, ``state_profile``, ...). The tests run them
+next to the Spark jobs on small inputs and compare the rows. The SQL is written
+independently of the Spark plans: window ranks, ``quantile_cont`` and plain
+``UNPIVOT`` instead of the distributed rank and grouped structs.
 """
 
 from __future__ import annotations
 
-ORACLES: dict[str, str] = {}
+# A cell is a number when it is an optional minus, digits and an optional decimal part.
+NUMBER = r"'-?[0-9]+(\.[0-9]+)?'"
+
+
+def _num(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, {NUMBER}) THEN CAST({x} AS DOUBLE) END"
+
+
+def _key(x: str, n: int = 8) -> str:
+    k = f"regexp_replace({x}, '[\"\\s]', '', 'g')"
+    return f"CASE WHEN length({k}) < {n} THEN lpad({k}, {n}, '0') ELSE {k} END"
+
+
+def _extract_rows(table: str, lines: str, leaf: bool = True) -> str:
+    """One row per cleaned good key and line code of an extract (copies dropped)."""
+    leaf_cond = "AND area_key NOT LIKE '%000000' AND area_key NOT LIKE '9%'" if leaf else ""
+    return f"""
+      SELECT * EXCLUDE (GeoFIPS) FROM (
+        SELECT DISTINCT * FROM (SELECT {_key('GeoFIPS')} AS area_key, * FROM {table} WHERE LineCode IN ({lines}))
+        WHERE regexp_full_match(area_key, '[0-9]{{8}}') {leaf_cond}
+      ) QUALIFY row_number() OVER (PARTITION BY area_key, LineCode ORDER BY GeoFIPS) = 1"""
+
+
+def _long(table: str, lines: str, leaf: bool = True) -> str:
+    return f"""
+      SELECT area_key, GeoName, LineCode, CAST(substr(yc, 2) AS INTEGER) AS year, raw
+      FROM (UNPIVOT ({_extract_rows(table, lines, leaf)}) ON COLUMNS('^y[0-9]{{4}}$') INTO NAME yc VALUE raw)"""
+
+
+AREA_OUTPUT_PANEL_SQL = f"""
+SELECT area_key, GeoName AS area_name, year, {_num('raw')} * 1000 AS gdp
+FROM ({_long('gdp_extract', '3')}) WHERE {_num('raw')} IS NOT NULL
+"""
+
+_INCOME_PANEL = f"""
+  inc AS ({_long('income_extract', '2, 3')}),
+  parents AS (SELECT DISTINCT state AS parent_code, NAME AS parent_name FROM state_profile WHERE state <> '72'),
+  nat AS (SELECT CAST(substr(yc, 2) AS INTEGER) AS year, {_num('raw')} AS national
+          FROM (UNPIVOT ({_extract_rows('income_extract', '3', leaf=False)}) ON COLUMNS('^y[0-9]{{4}}$') INTO NAME yc VALUE raw)
+          WHERE area_key = '00000000'),
+  l3 AS (SELECT area_key, GeoName, year, {_num('raw')} AS income FROM inc WHERE LineCode = 3 AND {_num('raw')} IS NOT NULL),
+  l2 AS (SELECT area_key, year, {_num('raw')} AS population FROM inc WHERE LineCode = 2),
+  panel AS (
+    SELECT l3.area_key, l3.GeoName AS area_name, l3.year, l2.population, l3.income AS income_per_head,
+           p.parent_code, p.parent_name, nat.national AS national_income_per_head,
+           l3.income / nat.national * 100 AS income_index
+    FROM l3 JOIN parents p ON substr(l3.area_key, 1, 2) = p.parent_code
+    LEFT JOIN l2 ON l2.area_key = l3.area_key AND l2.year = l3.year
+    LEFT JOIN nat ON nat.year = l3.year)
+"""
+
+BENCHMARK_INDEX_PANEL_SQL = f"WITH {_INCOME_PANEL} SELECT * FROM panel"
+
+_POOLED = f"""
+  {_INCOME_PANEL},
+  gdp AS (SELECT area_key, year, {_num('raw')} * 1000 AS gdp FROM ({_long('gdp_extract', '3')})),
+  rows AS (SELECT p.area_key, p.year, g.gdp, p.population FROM panel p JOIN gdp g USING (area_key, year)
+           WHERE p.population > 0 AND g.gdp IS NOT NULL),
+  bench AS (SELECT year, sum(gdp) / sum(population) AS benchmark FROM rows GROUP BY year),
+  pooled AS (SELECT area_key, year, gdp, population, gdp / population AS gdp_per_head, benchmark AS benchmark_gdp_per_head,
+                    gdp / population / benchmark * 100 AS gdp_index FROM rows JOIN bench USING (year))
+"""
+
+POOLED_INDEX_PANEL_SQL = f"WITH {_POOLED} SELECT * FROM pooled"
+
+WINDOW_BREAKOUTS_SQL = f"""
+WITH {_INCOME_PANEL},
+  per AS (
+    SELECT area_key, min(area_name) AS area_name, min(parent_name) AS parent_name,
+           max(CASE WHEN year = 1969 THEN 1 END) AS has_first,
+           max(CASE WHEN year = 1969 THEN population END) AS population_start,
+           max(CASE WHEN year = 2024 THEN population END) AS population_end,
+           avg(CASE WHEN year BETWEEN 1969 AND 1979 THEN income_index END) AS index_start,
+           avg(CASE WHEN year BETWEEN 2020 AND 2024 THEN income_index END) AS index_end,
+           avg(CASE WHEN year BETWEEN 1969 AND 1979 THEN income_per_head END) AS income_start,
+           avg(CASE WHEN year BETWEEN 2020 AND 2024 THEN income_per_head END) AS income_end,
+           stddev_samp(CASE WHEN year BETWEEN 1969 AND 2024 THEN income_index END) AS volatility
+    FROM panel GROUP BY area_key),
+  q AS (SELECT * FROM per WHERE has_first IS NOT NULL AND population_end IS NOT NULL),
+  r AS (SELECT *,
+          CASE WHEN index_start IS NOT NULL THEN rank() OVER (PARTITION BY index_start IS NULL ORDER BY index_start DESC) END AS rank_start,
+          CASE WHEN index_end IS NOT NULL THEN rank() OVER (PARTITION BY index_end IS NULL ORDER BY index_end DESC) END AS rank_end
+        FROM q),
+  p75 AS (SELECT quantile_cont(volatility, 0.75) AS p75 FROM q)
+SELECT area_key, area_name, parent_name, population_start, population_end, index_start, index_end, income_start, income_end,
+       CAST(rank_start AS BIGINT) AS rank_start, CAST(rank_end AS BIGINT) AS rank_end,
+       index_end - index_start AS change, index_end / nullif(index_start, 0) AS ratio,
+       (population_end / nullif(population_start, 0) - 1) * 100 AS population_change_pct,
+       CAST(rank_start - rank_end AS BIGINT) AS rank_gain, volatility,
+       coalesce(volatility > p75, false) AS high_volatility, '1969-1979 to 2020-2024' AS period
+FROM r, p75
+"""
+
+ENDPOINT_BREAKOUTS_SQL = f"""
+WITH {_POOLED},
+  per AS (SELECT area_key, max(CASE WHEN year = 2001 THEN gdp_index END) AS index_start,
+                 max(CASE WHEN year = 2024 THEN gdp_index END) AS index_end
+          FROM pooled WHERE year IN (2001, 2024) GROUP BY area_key),
+  q AS (SELECT *, rank() OVER (ORDER BY index_start DESC) AS rank_start, rank() OVER (ORDER BY index_end DESC) AS rank_end
+        FROM per WHERE index_start IS NOT NULL AND index_end IS NOT NULL)
+SELECT area_key, index_start, index_end, index_end - index_start AS change, index_end / nullif(index_start, 0) AS ratio,
+       CAST(rank_start AS BIGINT) AS rank_start, CAST(rank_end AS BIGINT) AS rank_end,
+       CAST(rank_start - rank_end AS BIGINT) AS rank_gain, '2001 to 2024' AS period
+FROM q
+"""
+
+URBAN_CLASSES_SQL = f"""
+WITH k AS (SELECT {_key('FIPS')} AS area_key, * FROM urban_codes),
+  w AS (SELECT area_key, min(State) AS parent_abbr, min(County_Name) AS area_name,
+               min(CASE WHEN Attribute = 'RUCC_2023' THEN Value END) AS code,
+               min(CASE WHEN Attribute = 'Description' THEN Value END) AS urban_label,
+               min(CASE WHEN Attribute = 'Population_2020' THEN Value END) AS pop
+        FROM k GROUP BY area_key)
+SELECT area_key, parent_abbr, area_name, CAST(trim(code) AS INTEGER) AS urban_code, urban_label,
+       {_num('trim(pop)')} AS population_2020, CAST(trim(code) AS INTEGER) <= 3 AS metro
+FROM w WHERE regexp_full_match(trim(code), '[0-9]+') AND CAST(trim(code) AS INTEGER) BETWEEN 1 AND 9
+"""
+
+OUTPUT_CONCENTRATION_SQL = f"""
+WITH panel AS ({AREA_OUTPUT_PANEL_SQL}),
+  r AS (SELECT year, gdp, row_number() OVER (PARTITION BY year ORDER BY gdp DESC) AS rn, count(*) OVER (PARTITION BY year) AS n FROM panel)
+SELECT year, CAST(max(n) AS BIGINT) AS area_count,
+       sum(CASE WHEN rn <= greatest(1, ceil(0.01 * n)) THEN gdp END) / sum(gdp) AS top_1pct_share,
+       sum(CASE WHEN rn <= 1 THEN gdp END) / sum(gdp) AS top_1_share,
+       sum(CASE WHEN rn <= 25 THEN gdp END) / sum(gdp) AS top_25_share,
+       sum(CASE WHEN rn <= 100 THEN gdp END) / sum(gdp) AS top_100_share
+FROM r GROUP BY year
+"""
+
+LEADER_SHARE_SQL = f"""
+WITH panel AS ({AREA_OUTPUT_PANEL_SQL}),
+  p AS (SELECT substr(area_key, 1, 2) AS parent_code, arg_min(area_key, (-gdp, area_key)) AS leader_key, max(gdp) / sum(gdp) AS leader_share
+        FROM panel WHERE year = 2024 AND gdp IS NOT NULL GROUP BY 1)
+SELECT parent_code, leader_key, leader_share, CAST(row_number() OVER (ORDER BY leader_share DESC, parent_code) AS INTEGER) AS rank
+FROM p QUALIFY rank <= 14
+"""
+
+PARENT_LEADERBOARD_SQL = f"""
+WITH rows AS (SELECT {_key('GeoFIPS', 5)} AS k, GeoName, * EXCLUDE (GeoFIPS, GeoName) FROM state_gdp WHERE LineCode = 3),
+  parents AS (SELECT * FROM rows WHERE regexp_full_match(k, '[0-9]{{2}}000') AND k <> '00000' AND k NOT LIKE '9%'),
+  long AS (SELECT GeoName, CAST(substr(yc, 2) AS INTEGER) AS year, {_num('raw')} AS v
+           FROM (UNPIVOT parents ON COLUMNS('^y[0-9]{{4}}$') INTO NAME yc VALUE raw)),
+  latest AS (SELECT max(year) AS y FROM long WHERE v IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY v DESC, GeoName) AS INTEGER) AS rank, GeoName AS name, v / 1000 AS gdp_billions
+FROM long, latest WHERE year = y AND v IS NOT NULL
+"""
+
+_SURVEY = f"""
+  sk AS (SELECT {_key('state || county')} AS area_key, * FROM county_profile),
+  survey AS (SELECT * FROM sk QUALIFY row_number() OVER (PARTITION BY area_key ORDER BY NAME) = 1)
+"""
+
+SURVEY_COVERAGE_SQL = f"""
+WITH {_SURVEY},
+  uni AS (SELECT DISTINCT {_key('GeoFIPS')} AS area_key FROM income_extract),
+  u AS (SELECT area_key FROM uni WHERE regexp_full_match(area_key, '[0-9]{{8}}') AND area_key NOT LIKE '%000000' AND area_key NOT LIKE '9%'),
+  s AS (SELECT DISTINCT area_key FROM survey),
+  b AS (SELECT coalesce(u.area_key, s.area_key) AS area_key, u.area_key IS NOT NULL AS in_u, s.area_key IS NOT NULL AS in_s
+        FROM u FULL OUTER JOIN s ON u.area_key = s.area_key),
+  g AS (SELECT substr(area_key, 1, 2) AS parent_code, count(*) FILTER (WHERE in_u) AS universe_areas,
+               count(*) FILTER (WHERE in_s) AS surveyed_areas, count(*) FILTER (WHERE in_u AND in_s) AS in_universe FROM b GROUP BY 1)
+SELECT parent_code, CAST(universe_areas AS BIGINT) AS universe_areas, CAST(surveyed_areas AS BIGINT) AS surveyed_areas,
+       CAST(in_universe AS BIGINT) AS in_universe, CASE WHEN universe_areas > 0 THEN in_universe / universe_areas END AS coverage,
+       surveyed_areas / (SELECT count(*) FROM s) AS share
+FROM g
+"""
+
+EXTREMES_BY_YEAR_SQL = f"""
+WITH {_INCOME_PANEL},
+  r AS (SELECT year, area_key, income_index,
+               row_number() OVER (PARTITION BY year ORDER BY income_index DESC, area_key) AS t,
+               row_number() OVER (PARTITION BY year ORDER BY income_index ASC, area_key) AS b
+        FROM panel WHERE income_index IS NOT NULL)
+SELECT year, 'top' AS side, CAST(t AS INTEGER) AS position, area_key, income_index FROM r WHERE t <= 10
+UNION ALL
+SELECT year, 'bottom' AS side, CAST(b AS INTEGER) AS position, area_key, income_index FROM r WHERE b <= 10
+"""
+
+JOBS_GROWTH_TARGET_SQL = f"""
+WITH rows AS ({_extract_rows('jobs_extract', '10')}),
+  k AS (SELECT area_key, {_num('y2001')} AS jobs_2001, {_num('y2022')} AS jobs_2022 FROM rows),
+  q AS (SELECT *, (ln(jobs_2022) - ln(jobs_2001)) / 21 AS raw_growth FROM k WHERE jobs_2001 > 0 AND jobs_2022 > 0 AND jobs_2001 >= 5000),
+  b AS (SELECT quantile_cont(raw_growth, 0.01) AS lo, quantile_cont(raw_growth, 0.99) AS hi FROM q)
+SELECT area_key, jobs_2001, jobs_2022, raw_growth, least(greatest(raw_growth, lo), hi) AS growth FROM q, b
+"""
+
+_MOBILITY = f"""
+  {_INCOME_PANEL},
+  mob AS (
+    SELECT * FROM (
+      SELECT area_key, min(parent_code) AS parent_code,
+             avg(CASE WHEN year BETWEEN 2020 AND 2024 THEN income_index END) - avg(CASE WHEN year BETWEEN 1969 AND 1973 THEN income_index END) AS mobility,
+             avg(CASE WHEN year BETWEEN 1969 AND 1973 THEN income_index END) AS start_index,
+             max(CASE WHEN year = 2024 THEN population END) AS pop
+      FROM panel GROUP BY area_key)
+    WHERE pop >= 50000 AND mobility IS NOT NULL)
+"""
+
+MOBILITY_VARIANCE_EXPLAINED_SQL = f"""
+WITH {_MOBILITY},
+  m AS (SELECT *, greatest(pop, 1) AS w FROM mob),
+  g AS (SELECT avg(mobility) AS mu, sum(w * mobility) / sum(w) AS wmu FROM m),
+  grp AS (SELECT parent_code, count(*) AS n, avg(mobility) AS gm, sum(w) AS gw, sum(w * mobility) / sum(w) AS gwm FROM m GROUP BY parent_code),
+  tot AS (SELECT sum((mobility - mu) ^ 2) AS sst, sum(w * (mobility - wmu) ^ 2) AS wsst FROM m, g),
+  bet AS (SELECT sum(n * (gm - mu) ^ 2) AS ssb, sum(gw * (gwm - wmu) ^ 2) AS wssb FROM grp, g)
+SELECT CAST((SELECT count(*) FROM grp) AS BIGINT) AS groups, CAST((SELECT count(*) FROM m) AS BIGINT) AS areas,
+       CASE WHEN sst > 0 THEN ssb / sst END AS eta_squared, CASE WHEN wsst > 0 THEN wssb / wsst END AS weighted_eta_squared
+FROM tot, bet
+"""
+
+INDEX_QUANTILE_BINS_SQL = f"""
+WITH {_INCOME_PANEL},
+  s AS (SELECT area_key, avg(CASE WHEN year BETWEEN 1969 AND 1973 THEN income_index END) AS start_index FROM panel GROUP BY area_key),
+  v AS (SELECT * FROM s WHERE start_index IS NOT NULL),
+  e AS (SELECT list_sort(list_distinct(quantile_cont(start_index, [0, 1/6, 2/6, 3/6, 4/6, 5/6, 1]))) AS edges FROM v),
+  b AS (SELECT v.*, edges, greatest(1, len(list_filter(edges, lambda x: x < start_index))) AS bin FROM v, e)
+SELECT area_key, start_index, CAST(bin AS INTEGER) AS bin, edges[bin] AS bin_lo, coalesce(edges[bin + 1], edges[bin]) AS bin_hi FROM b
+"""
+
+TOP_AREAS_WITH_OTHER_SQL = f"""
+WITH {_POOLED},
+  r AS (SELECT area_key, substr(area_key, 1, 2) AS parent_code, gdp FROM pooled
+        WHERE year = 2024 AND gdp > 0 AND population IS NOT NULL AND substr(area_key, 1, 2) <> '11'),
+  sh AS (SELECT *, gdp / sum(gdp) OVER (PARTITION BY parent_code) * 100 AS share FROM r),
+  s AS (SELECT *, row_number() OVER (PARTITION BY parent_code ORDER BY share DESC, area_key) AS position FROM sh),
+  t AS (SELECT parent_code, CAST(position AS INTEGER) AS position, area_key AS label, share FROM s WHERE position <= 10)
+SELECT * FROM t
+UNION ALL
+SELECT parent_code, 11 AS position, 'other' AS label, greatest(0, 100 - sum(share)) AS share FROM t GROUP BY parent_code
+"""
+
+PREMIUM_DECOMPOSITION_SQL = f"""
+WITH {_POOLED},
+  r AS (SELECT area_key, substr(area_key, 1, 2) AS parent_code, gdp, population FROM pooled WHERE year = 2024 AND gdp IS NOT NULL AND population > 0),
+  pooled_rate AS (SELECT sum(gdp) / sum(population) AS rate FROM r),
+  par AS (SELECT parent_code, sum(gdp) AS pg, sum(population) AS pp FROM r GROUP BY parent_code),
+  c AS (SELECT r.area_key, r.parent_code, (gdp - population * rate) / pp AS contribution, pg / pp - rate AS parent_premium
+        FROM r JOIN par USING (parent_code), pooled_rate)
+SELECT area_key, parent_code, contribution, parent_premium,
+       CASE WHEN contribution > 0 THEN contribution / sum(CASE WHEN contribution > 0 THEN contribution END) OVER (PARTITION BY parent_code) END AS positive_share
+FROM c
+"""
+
+BASELINE_TRAJECTORY_SQL = f"""
+WITH {_INCOME_PANEL},
+  per AS (SELECT area_key, max(CASE WHEN year = 1969 THEN 1 END) AS has_first, max(CASE WHEN year = 2024 THEN population END) AS pop,
+                 avg(CASE WHEN year BETWEEN 1969 AND 1979 THEN income_index END) AS baseline FROM panel GROUP BY area_key),
+  q AS (SELECT area_key, baseline FROM per WHERE has_first IS NOT NULL AND pop >= 75000),
+  rows AS (SELECT p.area_key, p.year, p.income_index, q.baseline, p.income_index - q.baseline AS gap
+           FROM panel p JOIN q USING (area_key) WHERE p.year >= 1979 AND p.income_index IS NOT NULL),
+  fin AS (SELECT area_key, row_number() OVER (ORDER BY gap DESC, area_key) AS t, row_number() OVER (ORDER BY gap ASC, area_key) AS b
+          FROM rows WHERE year = 2024 AND gap IS NOT NULL)
+SELECT rows.*, CASE WHEN fin.t <= 8 THEN 'top' WHEN fin.b <= 8 THEN 'bottom' END AS final_group
+FROM rows LEFT JOIN fin USING (area_key)
+"""
+
+ORACLES: dict[str, str] = {
+    "area_output_panel": AREA_OUTPUT_PANEL_SQL,
+    "benchmark_index_panel": BENCHMARK_INDEX_PANEL_SQL,
+    "pooled_index_panel": POOLED_INDEX_PANEL_SQL,
+    "window_breakouts": WINDOW_BREAKOUTS_SQL,
+    "endpoint_breakouts": ENDPOINT_BREAKOUTS_SQL,
+    "baseline_trajectory": BASELINE_TRAJECTORY_SQL,
+    "urban_classes": URBAN_CLASSES_SQL,
+    "output_concentration": OUTPUT_CONCENTRATION_SQL,
+    "leader_share": LEADER_SHARE_SQL,
+    "parent_leaderboard": PARENT_LEADERBOARD_SQL,
+    "survey_coverage": SURVEY_COVERAGE_SQL,
+    "extremes_by_year": EXTREMES_BY_YEAR_SQL,
+    "jobs_growth_target": JOBS_GROWTH_TARGET_SQL,
+    "mobility_variance_explained": MOBILITY_VARIANCE_EXPLAINED_SQL,
+    "index_quantile_bins": INDEX_QUANTILE_BINS_SQL,
+    "top_areas_with_other": TOP_AREAS_WITH_OTHER_SQL,
+    "premium_decomposition": PREMIUM_DECOMPOSITION_SQL,
+}
