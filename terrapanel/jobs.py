@@ -565,3 +565,15 @@ def mobility_study_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         "mobility_variance_explained": lambda: mobility.mobility_variance(mob),
     }
     return write_study_tables(spark, steps, out_dir or run_folder(spark, "mobility-study"))
+
+
+def match_area_names_table(spark: SparkSession, data_dir: str, patterns) -> DataFrame:
+    """Leaf areas of the income extract matched by ``(parent_code, pattern)`` pairs.
+
+    ``patterns`` is a DataFrame with ``parent_code, pattern`` or a list of such pairs.
+    """
+    from terrapanel.plans.names import leaf_area_names, match_area_names
+
+    if not isinstance(patterns, DataFrame):
+        patterns = spark.createDataFrame(list(patterns), "parent_code string, pattern string")
+    return match_area_names(leaf_area_names(_extract(spark, data_dir, "income_extract")), patterns)
