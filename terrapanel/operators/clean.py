@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrapanel.functions.numeric import clamp
+from terrapanel.operators.stats import join_groups, melt, quantile_table
 
 
 def complete_cases(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -21,12 +22,15 @@ def complete_cases(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def quantile_bounds(df: DataFrame, cols: list[str], lo: float, hi: float) -> DataFrame:
-    """One row with ``{c}__lo`` and ``{c}__hi`` exact interpolated quantiles."""
+    """One row with ``{c}__lo`` and ``{c}__hi`` exact interpolated quantiles.
+
+    The columns are stacked and ranked together, one group per column.
+    """
+    qs = quantile_table(melt(df, [], cols, "_m", "_x"), "_x", {"lo": lo, "hi": hi}, ["_m"])
     aggs = []
     for c in cols:
-        q = F.percentile(F.col(c), F.array(F.lit(lo), F.lit(hi)))
-        aggs += [q[0].alias(f"{c}__lo"), q[1].alias(f"{c}__hi")]
-    return df.agg(*aggs)
+        aggs += [F.max(F.when(F.col("_m") == c, F.col("lo"))).alias(f"{c}__lo"), F.max(F.when(F.col("_m") == c, F.col("hi"))).alias(f"{c}__hi")]
+    return qs.agg(*aggs)
 
 
 def winsorize(df: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99) -> DataFrame:
@@ -57,7 +61,9 @@ def standardize(df: DataFrame, cols: list[str], fit_on: DataFrame | None = None)
 
 def impute_median(df: DataFrame, cols: list[str], by: list[str] | None = None, fallback: float | None = None) -> DataFrame:
     """Fill gaps with the global (or group) median; ``fallback`` when a group has none."""
-    meds = (df.groupBy(*by) if by else df).agg(*[F.median(c).alias(f"{c}__med") for c in cols])
+    by = list(by or [])
+    qs = quantile_table(melt(df, by, cols, "_m", "_x"), "_x", {"_med": 0.5}, [*by, "_m"])
+    meds = qs.groupBy(*by).agg(*[F.max(F.when(F.col("_m") == c, F.col("_med"))).alias(f"{c}__med") for c in cols])
     joined = df.join(F.broadcast(meds), on=by, how="left") if by else df.crossJoin(F.broadcast(meds))
     for c in cols:
         fill = F.col(f"{c}__med") if fallback is None else F.coalesce(F.col(f"{c}__med"), F.lit(fallback))
@@ -70,9 +76,11 @@ def trim_rare_outliers(df: DataFrame, by: str, value: str, fence: float = 3.0, s
     when IQR > 0 and they number at most max(floor_cap, floor(share * n)); otherwise
     keep the whole group. Rows with a null value are kept as they are.
     """
-    q = F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.75)))
-    stats = df.where(F.col(value).isNotNull()).groupBy(by).agg(q[0].alias("_q1"), q[1].alias("_q3"), F.count(value).alias("_n"))
-    marked = df.join(stats, on=by, how="left")
+    present = df.where(F.col(value).isNotNull())
+    stats = join_groups(
+        present.groupBy(by).agg(F.count(value).alias("_n")), quantile_table(present, value, {"_q1": 0.25, "_q3": 0.75}, [by]), [by]
+    )
+    marked = join_groups(df, stats, [by])
     iqr = F.col("_q3") - F.col("_q1")
     outside = (F.col(value) < F.col("_q1") - fence * iqr) | (F.col(value) > F.col("_q3") + fence * iqr)
     marked = marked.withColumn("_out", F.coalesce(outside, F.lit(False)))
@@ -81,4 +89,4 @@ def trim_rare_outliers(df: DataFrame, by: str, value: str, fence: float = 3.0, s
     cap = F.greatest(F.lit(floor_cap), F.floor(F.col("_n") * share).cast("int"))
     drop_group = (iqr > 0) & (F.col("_k") <= cap)
     keep = ~(F.col("_out") & F.coalesce(drop_group, F.lit(False)))
-    return marked.where(keep).drop("_q1", "_q3", "_n", "_out", "_k")
+    return marked.where(keep).select(*df.columns)

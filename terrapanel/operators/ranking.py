@@ -51,9 +51,11 @@ def rank_table(df: DataFrame, col: str, by: list[str] | None = None) -> DataFram
         (F.sum("_bt").over(running) - F.col("_bt")).alias("_off"),
         F.sum("_bt").over(Window.partitionBy(*by)).alias("n_total"),
     )
-    keys = [*by, "_bucket"]
-    return counts.join(offsets, keys).select(
-        *by,
+    # Null-safe on the group keys, so a null group keeps its ranks.
+    off = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in by], F.col("_bucket").alias("_o_bucket"), "_off", "n_total")
+    cond = [counts[c].eqNullSafe(off[f"_o_{c}"]) for c in by] + [counts["_bucket"] == off["_o_bucket"]]
+    return counts.join(off, cond).select(
+        *[counts[c] for c in by],
         col,
         (F.col("_off") + F.col("_cum") - F.col("_eq")).alias("n_below"),
         F.col("_eq").alias("n_equal"),

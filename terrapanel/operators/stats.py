@@ -1,7 +1,10 @@
 """Aggregate statistics, computed in one pass per table where possible.
 
-Quantiles are exact (linear interpolation between order statistics), like the
-``percentile`` aggregate; its memory per group is the number of distinct values.
+Quantiles are exact (linear interpolation between order statistics, as the
+``percentile`` aggregate gives) but come from the distributed rank table, so no
+group's values are ever gathered in one task: a value holding a third of the
+rows is one count, and a group holding a third of the rows is spread over the
+ordered buckets of its values.
 Correlations use the ``regr_*`` aggregates, which skip rows where either side
 is null and give null instead of an error for a constant side.
 """
@@ -13,6 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrapanel.operators.ranking import rank_table
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -25,25 +30,61 @@ def pearson(x: Column | str, y: Column | str, min_n: int = 2) -> Column:
     return F.when(F.regr_count(yc, xc) >= min_n, r)
 
 
-def weighted_summary_aggs(value: str, weight: str) -> list[Column]:
-    """areas, total_weight, weighted mean, and unweighted quantiles, range and sd."""
+def quantile_table(df: DataFrame, value: str, probs: dict[str, float], by: list[str] | None = None) -> DataFrame:
+    """Exact quantiles of ``value`` per ``by`` group: one row per group, one column per name in ``probs``.
+
+    The q-quantile of n sorted values sits at position h = (n - 1) * q; it is the
+    value at floor(h) moved towards the value at ceil(h) by h - floor(h). The
+    rank table tells, for every distinct value, the positions it occupies
+    (n_below up to n_below + n_equal - 1), so each needed order statistic is a
+    filtered maximum over that table, a map-side combined aggregate. Nulls are
+    ignored; a group without values has no row.
+    """
+    by = list(by or [])
+    rt = rank_table(df.select(*by, F.col(value).cast("double").alias("_v")), "_v", by)
+    n = F.col("n_total")
+    aggs = [F.max("n_total").alias("_n")]
+    for name, q in probs.items():
+        pos = (n - 1) * F.lit(float(q))
+        for side, idx in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            hit = (F.col("n_below") <= idx) & (idx < F.col("n_below") + F.col("n_equal"))
+            aggs.append(F.max(F.when(hit, F.col("_v"))).alias(f"_{name}__{side}"))
+    picked = rt.groupBy(*by).agg(*aggs)
+    out = []
+    for name, q in probs.items():
+        pos = (F.col("_n") - 1) * F.lit(float(q))
+        lo, hi = F.col(f"_{name}__lo"), F.col(f"_{name}__hi")
+        lo_i, hi_i = F.floor(pos), F.ceil(pos)
+        out.append(F.when(hi_i == lo_i, lo).otherwise((hi_i - pos) * lo + (pos - lo_i) * hi).alias(name))
+    return picked.select(*by, *out)
+
+
+def join_groups(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+    """Join two per-group results on ``by``, a null group key matching a null key.
+
+    With no ``by`` both sides are single rows and are paired directly.
+    """
+    if not by:
+        return left.crossJoin(right)
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in by], *[c for c in right.columns if c not in by])
+    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in by]
+    return left.join(r, cond, "left").drop(*[f"_r_{c}" for c in by])
+
+
+def weighted_summary(df: DataFrame, by: list[str], value: str, weight: str) -> DataFrame:
+    """Per group: areas, total_weight, weighted mean, and unweighted median, quartiles, range and sd."""
+    rows = df.where(F.col(value).isNotNull())
     v, w = F.col(value), F.col(weight)
-    q = F.percentile(v, F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75)))
-    return [
+    moments = rows.groupBy(*by).agg(
         F.count(v).alias("areas"),
         F.sum(w).alias("total_weight"),
         F.try_divide(F.sum(w * v), F.sum(w)).alias("weighted_mean"),
-        q[0].alias("median"),
-        q[1].alias("p25"),
-        q[2].alias("p75"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
         F.stddev_samp(v).alias("sd"),
-    ]
-
-
-def weighted_summary(df: DataFrame, by: list[str], value: str, weight: str) -> DataFrame:
-    return df.where(F.col(value).isNotNull()).groupBy(*by).agg(*weighted_summary_aggs(value, weight))
+    )
+    qs = quantile_table(rows, value, {"median": 0.5, "p25": 0.25, "p75": 0.75}, by)
+    return join_groups(moments, qs, by).select(*by, "areas", "total_weight", "weighted_mean", "median", "p25", "p75", "min", "max", "sd")
 
 
 def weighted_corr(df: DataFrame, x: str, y: str, w: str) -> DataFrame:
@@ -106,14 +147,9 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per column: n, mean, median, sample sd and the 2/98 and 5/95 percentiles."""
     long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("x")) for c in cols])).alias("m")).select("m.*")
     long = long.where(F.col("x").isNotNull())
-    q = F.percentile("x", F.array(*[F.lit(p) for p in (0.5, 0.02, 0.98, 0.05, 0.95)]))
-    return long.groupBy("measure").agg(
-        F.count("x").alias("n"), F.avg("x").alias("mean"), q.alias("_q"), F.stddev_samp("x").alias("sd")
-    ).select(
-        "measure", "n", "mean", F.col("_q")[0].alias("median"), "sd",
-        F.col("_q")[1].alias("p02"), F.col("_q")[2].alias("p98"),
-        F.col("_q")[3].alias("p05"), F.col("_q")[4].alias("p95"),
-    )
+    moments = long.groupBy("measure").agg(F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd"))
+    qs = quantile_table(long, "x", {"median": 0.5, "p02": 0.02, "p98": 0.98, "p05": 0.05, "p95": 0.95}, ["measure"])
+    return moments.join(qs, "measure").select("measure", "n", "mean", "median", "sd", "p02", "p98", "p05", "p95")
 
 
 def melt(df: DataFrame, ids: list[str], cols: list[str], name: str = "measure", value: str = "x") -> DataFrame:
@@ -134,6 +170,6 @@ def gaussian_kernel_density_norm() -> float:
 
 
 __all__ = [
-    "pearson", "weighted_summary", "weighted_summary_aggs", "weighted_corr", "variance_explained",
+    "pearson", "quantile_table", "join_groups", "weighted_summary", "weighted_corr", "variance_explained",
     "describe", "melt", "equal_width_bin", "Window",
 ]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from terrapanel.functions.numeric import safe_div
 from terrapanel.operators.ranking import top_k, with_ranks
+from terrapanel.operators.stats import quantile_table
 from terrapanel.session import materialize
 
 
@@ -48,7 +49,7 @@ def window_breakouts(
     )
     q = materialize(agg.where(F.col("_has_first").isNotNull() & F.col("population_end").isNotNull()).drop("_has_first"))
     q = with_ranks(q, ["area_key"], {"index_start": "rank_start", "index_end": "rank_end"})
-    p75 = q.agg(F.percentile("volatility", 0.75).alias("_p75"))
+    p75 = quantile_table(q, "volatility", {"_p75": 0.75})
     q = q.crossJoin(F.broadcast(p75))
     return q.select(
         "area_key", "area_name", "parent_name", "population_start", "population_end",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from terrapanel.functions.numeric import clamp
 from terrapanel.operators.clean import trim_rare_outliers
 from terrapanel.operators.ranking import top_k
-from terrapanel.operators.stats import equal_width_bin, variance_explained, weighted_summary_aggs
+from terrapanel.operators.stats import equal_width_bin, join_groups, quantile_table, variance_explained, weighted_summary
 
 BASELINE = (1969, 1973)
 RECENT = (2020, 2024)
@@ -51,18 +51,17 @@ def mobility_table(panel: DataFrame, min_population: float = MIN_POPULATION, **k
 
 
 def _summary(df: DataFrame, by: list[str]) -> DataFrame:
-    return df.groupBy(*by).agg(*weighted_summary_aggs("mobility", "weight"))
+    return weighted_summary(df, by, "mobility", "weight")
 
 
 def class_mobility_summary(mob: DataFrame, classes: DataFrame, top: int = 100) -> DataFrame:
     """Per urban class: weighted and unweighted mobility summary and members of the global top ``top``."""
     leaders = top_k(mob, [F.col("mobility").desc(), F.col("area_key").asc()], top).select("area_key", F.lit(1).alias("_top"))
     rows = mob.join(classes.select("area_key", "urban_code", "urban_label"), "area_key").join(F.broadcast(leaders), "area_key", "left")
-    out = rows.groupBy("urban_code").agg(
-        F.min("urban_label").alias("urban_label"),
-        *weighted_summary_aggs("mobility", "weight"),
-        F.count("_top").alias("top100_members"),
+    extra = rows.where(F.col("mobility").isNotNull()).groupBy("urban_code").agg(
+        F.min("urban_label").alias("urban_label"), F.count("_top").alias("top100_members")
     )
+    out = join_groups(weighted_summary(rows, ["urban_code"], "mobility", "weight"), extra, ["urban_code"])
     return out.select("urban_code", "urban_label", *SUMMARY_COLUMNS, F.col("top100_members").cast("long"))
 
 
@@ -70,12 +69,12 @@ def engine_mobility_summary(mob: DataFrame, composition: DataFrame, year: int =
     """Per engine group of ``year``: mobility summary and the weighted mean engine share."""
     comp = composition.where(F.col("year") == year).select("area_key", "engine", "engine_share")
     rows = mob.join(comp, "area_key")
-    out = rows.groupBy("engine").agg(
-        *weighted_summary_aggs("mobility", "weight"),
+    extra = rows.where(F.col("mobility").isNotNull()).groupBy("engine").agg(
         F.try_divide(F.sum(F.col("weight") * F.col("engine_share")), F.sum(F.when(F.col("engine_share").isNotNull(), F.col("weight")))).alias(
             "weighted_engine_share"
         ),
     )
+    out = join_groups(weighted_summary(rows, ["engine"], "mobility", "weight"), extra, ["engine"])
     return out.select("engine", *SUMMARY_COLUMNS, "weighted_engine_share")
 
 
@@ -88,7 +87,7 @@ def parent_distributions(mob: DataFrame, gdp_rows: DataFrame) -> DataFrame:
     m = mob.select("parent_code", F.col("mobility").alias("x"), F.col("weight").alias("w"), F.lit("mobility").alias("measure"))
     g = gdp_rows.select("parent_code", F.col("gdp_per_head").alias("x"), F.col("population").alias("w"), F.lit("gdp_per_head_2023").alias("measure"))
     rows = m.unionByName(g).where(F.col("x").isNotNull())
-    out = rows.groupBy("measure", "parent_code").agg(*weighted_summary_aggs("x", "w"))
+    out = weighted_summary(rows, ["measure", "parent_code"], "x", "w")
     return out.select(
         "measure", "parent_code", "areas", F.col("total_weight").alias("population"), "weighted_mean",
         "median", "p25", "p75", "min", "max", F.col("sd").alias("within_sd"),
@@ -144,7 +143,8 @@ def trend_line(df: DataFrame, x: str, y: str, points: int = 80) -> DataFrame:
 def quantile_bins(df: DataFrame, col: str, q: int = 6) -> DataFrame:
     """Right-closed bins at the 0, 1/q, ..., 1 quantiles, repeated edges merged, minimum in bin 1."""
     rows = df.where(F.col(col).isNotNull())
-    edges = rows.agg(F.array_distinct(F.percentile(F.col(col), F.array(*[F.lit(i / q) for i in range(q + 1)]))).alias("_e"))
+    qs = quantile_table(rows, col, {f"_q{i}": i / q for i in range(q + 1)})
+    edges = qs.select(F.array_distinct(F.array(*[F.col(f"_q{i}") for i in range(q + 1)])).alias("_e"))
     j = rows.crossJoin(F.broadcast(edges))
     bin_no = F.greatest(F.lit(1), F.size(F.filter("_e", lambda e: e < F.col(col))))
     j = j.withColumn("bin", bin_no.cast("int"))
@@ -174,10 +174,9 @@ def grouped_density(
     """
     rows = mob.join(classes.select("area_key", "urban_code"), "area_key").select("urban_code", "mobility")
     kept = trim_rare_outliers(rows, "urban_code", "mobility").where(F.col("mobility").isNotNull())
-    q = F.percentile("mobility", F.array(F.lit(grid_q[0]), F.lit(grid_q[1])))
-    g = kept.agg(q.alias("_q"), F.stddev_pop("mobility").alias("_sd"))
+    g = quantile_table(kept, "mobility", {"_p1": grid_q[0], "_p99": grid_q[1]}).crossJoin(kept.agg(F.stddev_pop("mobility").alias("_sd")))
     g = g.select(
-        F.col("_q")[0].alias("_p1"), F.col("_q")[1].alias("_p99"),
+        "_p1", "_p99",
         clamp(F.col("_sd") * bw_scale, bw_clamp[0], bw_clamp[1]).alias("_h"),
     )
     g = g.withColumn("_pad", F.greatest(F.lit(pad_min), (F.col("_p99") - F.col("_p1")) * pad_share))
