@@ -104,9 +104,15 @@ def specialization_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- mobility
 
 def mobility_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per larger area with its mobility, written once to the shared work folder.
+
+    Every mobility result reads it several times (moments, rank tables, joins);
+    materializing it keeps the extract pipeline from running once per use.
+    """
     from terrapanel.plans.mobility import mobility_table
+    from terrapanel.session import materialize
 
-    return mobility_table(benchmark_index_panel_table(spark, data_dir))
+    return materialize(mobility_table(benchmark_index_panel_table(spark, data_dir)))
 
 
 def class_mobility_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
