@@ -176,6 +176,83 @@ SELECT parent_code, CAST(universe_areas AS BIGINT) AS universe_areas, CAST(surve
 FROM g
 """
 
+# Survey variable codes and the measure names they become.
+_SURVEY_MEASURES = [
+    ("DP02_0066PE", "graduate_degree_pct"),
+    ("DP02_0067PE", "high_school_or_higher_pct"),
+    ("DP02_0068PE", "bachelors_or_higher_pct"),
+    ("DP02_0084PE", "moved_from_different_area_pct"),
+    ("DP02_0094PE", "foreign_born_pct"),
+    ("DP02_0154PE", "broadband_pct"),
+    ("DP03_0009PE", "unemployment_pct"),
+    ("DP03_0024PE", "worked_from_home_pct"),
+    ("DP03_0025E", "mean_commute_minutes"),
+    ("DP03_0027PE", "management_science_arts_occupation_pct"),
+    ("DP03_0041PE", "professional_scientific_industry_pct"),
+    ("DP03_0062E", "median_household_income"),
+    ("DP03_0128PE", "poverty_pct"),
+    ("DP04_0089E", "median_home_value"),
+    ("DP05_0018E", "median_age"),
+    ("DP05_0001E", "survey_population"),
+]
+_MEASURE_LIST = ", ".join(name for _, name in _SURVEY_MEASURES)
+
+_TYPED = f"""
+  {_SURVEY},
+  typed AS (SELECT area_key, NAME AS name,
+                   {", ".join(f"CASE WHEN ({_num(code)}) >= 0 THEN {_num(code)} END AS {name}" for code, name in _SURVEY_MEASURES)}
+            FROM survey),
+  long AS (SELECT area_key, measure, x FROM (UNPIVOT typed ON {_MEASURE_LIST} INTO NAME measure VALUE x) WHERE x IS NOT NULL)
+"""
+
+INGEST_SURVEY_PROFILES_SQL = f"WITH {_TYPED} SELECT * FROM typed"
+
+DESCRIBE_MEASURES_SQL = f"""
+WITH {_TYPED}
+SELECT measure, count(x) AS n, avg(x) AS mean, quantile_cont(x, 0.5) AS median,
+       CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS sd,
+       quantile_cont(x, 0.02) AS p02, quantile_cont(x, 0.98) AS p98,
+       quantile_cont(x, 0.05) AS p05, quantile_cont(x, 0.95) AS p95
+FROM long GROUP BY measure
+"""
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH {_TYPED},
+  m AS (SELECT measure, avg(x) AS mu, stddev_pop(x) AS sd FROM long GROUP BY measure)
+SELECT area_key, measure, (x - mu) / CASE WHEN sd = 0 THEN 1 ELSE sd END AS z FROM long JOIN m USING (measure)
+"""
+
+WINSORIZE_FEATURES_SQL = f"""
+WITH {_TYPED},
+  b AS (SELECT measure, quantile_cont(x, 0.01) AS lo, quantile_cont(x, 0.99) AS hi FROM long GROUP BY measure)
+SELECT area_key, measure, least(greatest(x, lo), hi) AS clipped FROM long JOIN b USING (measure)
+"""
+
+SURVEY_CORRELATION_MATRIX_SQL = f"""
+WITH {_TYPED},
+  names AS (SELECT DISTINCT measure FROM (UNPIVOT (SELECT * FROM typed LIMIT 0) ON {_MEASURE_LIST} INTO NAME measure VALUE x)
+            UNION SELECT unnest([{", ".join(f"'{name}'" for _, name in _SURVEY_MEASURES)}])),
+  pairs AS (SELECT a.measure AS measure_a, b.measure AS measure_b, a.x AS xa, b.x AS xb
+            FROM long a JOIN long b USING (area_key)),
+  agg AS (SELECT measure_a, measure_b, count(*) AS n,
+                 CASE WHEN count(*) >= 3 AND var_pop(xa) > 0 AND var_pop(xb) > 0 THEN corr(xa, xb) END AS r
+          FROM pairs GROUP BY measure_a, measure_b)
+SELECT na.measure AS measure_a, nb.measure AS measure_b, coalesce(agg.n, 0) AS n, agg.r
+FROM names na CROSS JOIN names nb
+LEFT JOIN agg ON agg.measure_a = na.measure AND agg.measure_b = nb.measure
+"""
+
+EDUCATION_INCOME_WEIGHTED_CORR_SQL = f"""
+WITH {_TYPED},
+  r AS (SELECT bachelors_or_higher_pct AS x, median_household_income AS y, survey_population AS w FROM typed
+        WHERE bachelors_or_higher_pct IS NOT NULL AND median_household_income IS NOT NULL
+          AND survey_population IS NOT NULL AND survey_population > 0),
+  m AS (SELECT count(*) AS n, sum(w * x) / sum(w) AS mx, sum(w * y) / sum(w) AS my,
+               CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS raw_corr FROM r),
+  s AS (SELECT sum(w * (x - mx) * (y - my)) AS sxy, sum(w * (x - mx) * (x - mx)) AS sxx, sum(w * (y - my) * (y - my)) AS syy FROM r, m)
+SELECT n, raw_corr, CASE WHEN raw_corr IS NOT NULL THEN sxy / sqrt(sxx * syy) END AS weighted_corr FROM m, s
+"""
+
 EXTREMES_BY_YEAR_SQL = f"""
 WITH {_INCOME_PANEL},
   r AS (SELECT year, area_key, income_index,
@@ -283,4 +360,10 @@ ORACLES: dict[str, str] = {
     "index_quantile_bins": INDEX_QUANTILE_BINS_SQL,
     "top_areas_with_other": TOP_AREAS_WITH_OTHER_SQL,
     "premium_decomposition": PREMIUM_DECOMPOSITION_SQL,
+    "ingest_survey_profiles": INGEST_SURVEY_PROFILES_SQL,
+    "describe_measures": DESCRIBE_MEASURES_SQL,
+    "standardize_features": STANDARDIZE_FEATURES_SQL,
+    "winsorize_features": WINSORIZE_FEATURES_SQL,
+    "survey_correlation_matrix": SURVEY_CORRELATION_MATRIX_SQL,
+    "education_income_weighted_corr": EDUCATION_INCOME_WEIGHTED_CORR_SQL,
 }

@@ -25,6 +25,12 @@ CASES = {
     "index_quantile_bins": (jobs.index_quantile_bins_table, [0]),
     "top_areas_with_other": (jobs.top_areas_with_other_table, [0, 1]),
     "premium_decomposition": (jobs.premium_decomposition_table, [0]),
+    "ingest_survey_profiles": (jobs.survey_profiles_table, [0]),
+    "describe_measures": (jobs.describe_measures_table, [0]),
+    "standardize_features": (jobs.standardize_features_table, [0, 1]),
+    "winsorize_features": (jobs.winsorize_features_table, [0, 1]),
+    "survey_correlation_matrix": (jobs.survey_correlation_matrix_table, [0, 1]),
+    "education_income_weighted_corr": (jobs.education_income_weighted_corr_table, None),
 }
 
 
@@ -47,7 +53,8 @@ def test_odd_tables(spark):
     import os
 
     data_dir = os.path.join(data_root(), "odd")
-    for name in ("area_output_panel", "window_breakouts", "urban_classes", "output_concentration", "extremes_by_year"):
+    for name in ("area_output_panel", "window_breakouts", "urban_classes", "output_concentration", "extremes_by_year",
+                 "ingest_survey_profiles", "describe_measures", "winsorize_features", "survey_correlation_matrix"):
         job, key = CASES[name]
         cols, got = rows_of_spark(job(spark, data_dir))
         want = rows_of_sql(duck(data_dir), ORACLES[name], cols)
