@@ -197,14 +197,16 @@ _SURVEY_MEASURES = [
 ]
 _MEASURE_LIST = ", ".join(name for _, name in _SURVEY_MEASURES)
 
-_TYPED = f"""
-  {_SURVEY},
+_TYPED_ROWS = f"""
   typed AS (SELECT area_key, NAME AS name,
                    {", ".join(f"CASE WHEN ({_num(code)}) >= 0 THEN {_num(code)} END AS {name}" for code, name in _SURVEY_MEASURES)}
             FROM survey),
   long AS (SELECT area_key, measure, x FROM (UNPIVOT typed ON {_MEASURE_LIST} INTO NAME measure VALUE x) WHERE x IS NOT NULL)
 """
 
+# The typed survey and its long form: one row per area and non-null measure.
+_TYPED = f"{_SURVEY}, {_TYPED_ROWS}"
+
 INGEST_SURVEY_PROFILES_SQL = f"WITH {_TYPED} SELECT * FROM typed"
 
 DESCRIBE_MEASURES_SQL = f"""
@@ -342,6 +344,55 @@ SELECT rows.*, CASE WHEN fin.t <= 8 THEN 'top' WHEN fin.b <= 8 THEN 'bottom' END
 FROM rows LEFT JOIN fin USING (area_key)
 """
 
+CLASS_MOBILITY_SUMMARY_SQL = f"""
+WITH {_MOBILITY},
+  classes AS ({URBAN_CLASSES_SQL}),
+  ranked AS (SELECT *, greatest(pop, 1) AS w, row_number() OVER (ORDER BY mobility DESC, area_key) AS pos FROM mob)
+SELECT c.urban_code, min(c.urban_label) AS urban_label, count(*) AS areas, sum(w) AS total_weight,
+       sum(w * mobility) / sum(w) AS weighted_mean, quantile_cont(mobility, 0.5) AS median,
+       quantile_cont(mobility, 0.25) AS p25, quantile_cont(mobility, 0.75) AS p75,
+       min(mobility) AS min, max(mobility) AS max, stddev_samp(mobility) AS sd,
+       count(*) FILTER (WHERE pos <= 100) AS top100_members
+FROM ranked JOIN classes c USING (area_key)
+GROUP BY c.urban_code
+"""
+
+MOBILITY_TREND_LINE_SQL = f"""
+WITH {_MOBILITY},
+  r AS (SELECT * FROM mob WHERE start_index IS NOT NULL),
+  fit AS (SELECT regr_slope(mobility, start_index) AS slope, regr_intercept(mobility, start_index) AS intercept,
+                 min(start_index) AS lo, max(start_index) AS hi FROM r),
+  grid AS (SELECT CAST(point AS INTEGER) AS point, lo + (point - 1) * (hi - lo) / 79.0 AS x, slope, intercept
+           FROM fit, generate_series(1, 80) g(point))
+SELECT point, x, intercept + slope * x AS y, slope, intercept FROM grid
+"""
+
+_MOBILITY_SURVEY = f"""
+  {_MOBILITY},
+  {_TYPED_ROWS},
+  pairs AS (SELECT l.measure, m.mobility AS y, l.x FROM long l JOIN mob m USING (area_key))
+"""
+
+SURVEY_TARGET_CORRELATIONS_SQL = f"""
+WITH {_SURVEY}, {_MOBILITY_SURVEY},
+  c AS (SELECT measure, count(*) AS n,
+               CASE WHEN count(*) >= 3 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS r
+        FROM pairs GROUP BY measure)
+SELECT measure, n, r, CAST(row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, measure) AS INTEGER) AS abs_rank FROM c
+"""
+
+SPEARMAN_SCREEN_SQL = f"""
+WITH {_SURVEY}, {_MOBILITY_SURVEY},
+  ranked AS (SELECT measure,
+                    rank() OVER (PARTITION BY measure ORDER BY x) + (count(*) OVER (PARTITION BY measure, x) - 1) / 2.0 AS rx,
+                    rank() OVER (PARTITION BY measure ORDER BY y) + (count(*) OVER (PARTITION BY measure, y) - 1) / 2.0 AS ry
+             FROM pairs),
+  c AS (SELECT measure, count(*) AS n,
+               CASE WHEN count(*) >= 3 AND var_pop(rx) > 0 AND var_pop(ry) > 0 THEN corr(rx, ry) END AS rho
+        FROM ranked GROUP BY measure)
+SELECT measure, n, rho, CASE WHEN rho > 0 THEN 'positive' WHEN rho < 0 THEN 'negative' ELSE 'none' END AS direction FROM c
+"""
+
 ORACLES: dict[str, str] = {
     "area_output_panel": AREA_OUTPUT_PANEL_SQL,
     "benchmark_index_panel": BENCHMARK_INDEX_PANEL_SQL,
@@ -366,4 +417,8 @@ ORACLES: dict[str, str] = {
     "winsorize_features": WINSORIZE_FEATURES_SQL,
     "survey_correlation_matrix": SURVEY_CORRELATION_MATRIX_SQL,
     "education_income_weighted_corr": EDUCATION_INCOME_WEIGHTED_CORR_SQL,
+    "class_mobility_summary": CLASS_MOBILITY_SUMMARY_SQL,
+    "mobility_trend_line": MOBILITY_TREND_LINE_SQL,
+    "survey_target_correlations": SURVEY_TARGET_CORRELATIONS_SQL,
+    "spearman_screen": SPEARMAN_SCREEN_SQL,
 }

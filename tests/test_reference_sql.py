@@ -31,6 +31,10 @@ CASES = {
     "winsorize_features": (jobs.winsorize_features_table, [0, 1]),
     "survey_correlation_matrix": (jobs.survey_correlation_matrix_table, [0, 1]),
     "education_income_weighted_corr": (jobs.education_income_weighted_corr_table, None),
+    "class_mobility_summary": (jobs.class_mobility_summary_table, [0]),
+    "mobility_trend_line": (jobs.mobility_trend_line_table, [0]),
+    "survey_target_correlations": (jobs.survey_target_correlations_table, [0]),
+    "spearman_screen": (jobs.spearman_screen_table, [0]),
 }
 
 
