@@ -52,11 +52,17 @@ def choose_c(rows: DataFrame, folds: int = 5, grid=C_GRID) -> tuple[float, DataF
         return (fold[:, None] != fold_of[None, :]).astype(float)
 
     betas = logistic.fit_replicates(rows, LOGISTIC_FEATURES, "label", weights, inv_c, extra=("fold",))
-    scored = None
-    for i, (c, f) in enumerate(reps):
-        s = rows.where(F.col("fold") == f).select("area_key", "label", logistic.probability(LOGISTIC_FEATURES, betas[i]).alias("prob"),
-                                                   F.lit(i).alias("rep"))
-        scored = s if scored is None else scored.unionByName(s)
+    # Each row is scored once per C, by the replicate that held its fold out: one
+    # scan emits (rep, prob) for every C instead of a union of per-replicate scans.
+    held_out = []
+    for j in range(len(grid)):
+        prob = None
+        for f in range(folds):
+            i = j * folds + f
+            p = logistic.probability(LOGISTIC_FEATURES, betas[i])
+            prob = F.when(F.col("fold") == f, p) if prob is None else prob.when(F.col("fold") == f, p)
+        held_out.append(F.struct(prob.alias("prob"), (F.lit(j * folds) + F.col("fold")).alias("rep")))
+    scored = rows.select("area_key", "label", F.inline(F.array(*held_out)))
     auc = auc_by_group(scored, ["rep"]).collect()
     per_rep = {r["rep"]: r["auc"] for r in auc}
     means = {c: np.nanmean([per_rep.get(i) if per_rep.get(i) is not None else np.nan for i, (cc, _) in enumerate(reps) if cc == c]) for c in grid}
