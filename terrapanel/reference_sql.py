@@ -274,8 +274,7 @@ WITH rows AS ({_extract_rows('jobs_extract', '10')}),
 SELECT area_key, jobs_2001, jobs_2022, raw_growth, least(greatest(raw_growth, lo), hi) AS growth FROM q, b
 """
 
-_MOBILITY = f"""
-  {_INCOME_PANEL},
+_MOB_ROWS = f"""
   mob AS (
     SELECT * FROM (
       SELECT area_key, min(parent_code) AS parent_code,
@@ -286,6 +285,10 @@ _MOBILITY = f"""
     WHERE pop >= 50000 AND mobility IS NOT NULL)
 """
 
+# Larger areas with their smoothed mobility, start index and 2024 population.
+_MOBILITY = f"{_INCOME_PANEL}, {_MOB_ROWS}"
+
+
 MOBILITY_VARIANCE_EXPLAINED_SQL = f"""
 WITH {_MOBILITY},
   m AS (SELECT *, greatest(pop, 1) AS w FROM mob),
@@ -393,6 +396,18 @@ WITH {_SURVEY}, {_MOBILITY_SURVEY},
 SELECT measure, n, rho, CASE WHEN rho > 0 THEN 'positive' WHEN rho < 0 THEN 'negative' ELSE 'none' END AS direction FROM c
 """
 
+PARENT_DISTRIBUTIONS_SQL = f"""
+WITH {_POOLED}, {_MOB_ROWS},
+  r AS (SELECT 'mobility' AS measure, parent_code, mobility AS x, greatest(pop, 1) AS w FROM mob
+        UNION ALL
+        SELECT 'gdp_per_head_2023', substr(area_key, 1, 2), gdp_per_head, population FROM pooled
+        WHERE year = 2023 AND population >= 20000 AND substr(area_key, 1, 2) <> '11' AND gdp_per_head IS NOT NULL)
+SELECT measure, parent_code, count(*) AS areas, sum(w) AS population, sum(w * x) / sum(w) AS weighted_mean,
+       quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.75) AS p75,
+       min(x) AS min, max(x) AS max, stddev_samp(x) AS within_sd
+FROM r GROUP BY measure, parent_code
+"""
+
 ORACLES: dict[str, str] = {
     "area_output_panel": AREA_OUTPUT_PANEL_SQL,
     "benchmark_index_panel": BENCHMARK_INDEX_PANEL_SQL,
@@ -421,4 +436,5 @@ ORACLES: dict[str, str] = {
     "mobility_trend_line": MOBILITY_TREND_LINE_SQL,
     "survey_target_correlations": SURVEY_TARGET_CORRELATIONS_SQL,
     "spearman_screen": SPEARMAN_SCREEN_SQL,
+    "parent_distributions": PARENT_DISTRIBUTIONS_SQL,
 }

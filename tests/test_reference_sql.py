@@ -35,6 +35,7 @@ CASES = {
     "mobility_trend_line": (jobs.mobility_trend_line_table, [0]),
     "survey_target_correlations": (jobs.survey_target_correlations_table, [0]),
     "spearman_screen": (jobs.spearman_screen_table, [0]),
+    "parent_distributions": (jobs.parent_distributions_table, [0, 1]),
 }
 
 
