@@ -78,6 +78,13 @@ def rank_expr(kind: str):
     raise ValueError(f"unknown rank kind {kind}")
 
 
+def _left_join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys`` where a null key matches a null key (a null group keeps its ranks)."""
+    r = right.select(*[F.col(c).alias(f"_k_{c}") for c in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[c].eqNullSafe(r[f"_k_{c}"]) for c in keys]
+    return left.join(r, cond, "left").drop(*[f"_k_{c}" for c in keys])
+
+
 def with_rank(df: DataFrame, col: str, out: str, kind: str = "desc_competition", by: list[str] | None = None) -> DataFrame:
     """Attach a rank of ``col`` (within ``by`` groups); null values get a null rank.
 
@@ -87,7 +94,7 @@ def with_rank(df: DataFrame, col: str, out: str, kind: str = "desc_competition",
     """
     by = list(by or [])
     rt = rank_table(df, col, by).select(*by, col, rank_expr(kind).alias(out))
-    return df.join(rt, on=[*by, col], how="left")
+    return _left_join_keys(df, rt, [*by, col])
 
 
 def with_ranks(df: DataFrame, key: list[str], cols: dict[str, str], kind: str = "desc_competition", by: list[str] | None = None) -> DataFrame:
@@ -103,9 +110,9 @@ def with_ranks(df: DataFrame, key: list[str], cols: dict[str, str], kind: str =
         F.inline(F.array(*[F.struct(F.lit(c).alias("_which"), F.col(c).cast("double").alias("_v")) for c in names])),
     )
     rt = rank_table(stacked, "_v", [*by, "_which"]).select(*by, "_which", "_v", rank_expr(kind).alias("_r"))
-    ranked = stacked.join(rt, [*by, "_which", "_v"], "left")
+    ranked = _left_join_keys(stacked, rt, [*by, "_which", "_v"])
     wide = ranked.groupBy(*key, *by).agg(*[F.max(F.when(F.col("_which") == c, F.col("_r"))).alias(cols[c]) for c in names])
-    return df.join(wide, [*key, *by], "left")
+    return _left_join_keys(df, wide, [*key, *by])
 
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
