@@ -408,6 +408,15 @@ SELECT measure, parent_code, count(*) AS areas, sum(w) AS population, sum(w * x)
 FROM r GROUP BY measure, parent_code
 """
 
+NEAREST_PEERS_SQL = f"""
+WITH lb AS ({PARENT_LEADERBOARD_SQL}),
+  pairs AS (SELECT a.name, b.name AS peer, a.gdp_billions, b.gdp_billions AS peer_gdp_billions,
+                   abs(a.gdp_billions - b.gdp_billions) AS abs_diff,
+                   row_number() OVER (PARTITION BY a.name ORDER BY abs(a.gdp_billions - b.gdp_billions), b.name) AS r
+            FROM lb a JOIN lb b ON a.name <> b.name)
+SELECT name, peer, gdp_billions, peer_gdp_billions, abs_diff, r = 1 AS closest FROM pairs WHERE r <= 3
+"""
+
 ORACLES: dict[str, str] = {
     "area_output_panel": AREA_OUTPUT_PANEL_SQL,
     "benchmark_index_panel": BENCHMARK_INDEX_PANEL_SQL,
@@ -437,4 +446,5 @@ ORACLES: dict[str, str] = {
     "survey_target_correlations": SURVEY_TARGET_CORRELATIONS_SQL,
     "spearman_screen": SPEARMAN_SCREEN_SQL,
     "parent_distributions": PARENT_DISTRIBUTIONS_SQL,
+    "nearest_peers": NEAREST_PEERS_SQL,
 }

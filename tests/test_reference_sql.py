@@ -36,6 +36,7 @@ CASES = {
     "survey_target_correlations": (jobs.survey_target_correlations_table, [0]),
     "spearman_screen": (jobs.spearman_screen_table, [0]),
     "parent_distributions": (jobs.parent_distributions_table, [0, 1]),
+    "nearest_peers": (jobs.nearest_peers_table, [0, 1]),
 }
 
 
