@@ -80,6 +80,7 @@ def rank_expr(kind: str):
 
 def _left_join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Left join on ``keys`` where a null key matches a null key (a null group keeps its ranks)."""
+    keys = list(dict.fromkeys(keys))
     r = right.select(*[F.col(c).alias(f"_k_{c}") for c in keys], *[c for c in right.columns if c not in keys])
     cond = [left[c].eqNullSafe(r[f"_k_{c}"]) for c in keys]
     return left.join(r, cond, "left").drop(*[f"_k_{c}" for c in keys])

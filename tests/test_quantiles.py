@@ -35,3 +35,11 @@ def test_ranks_within_a_null_group(spark):
     df = spark.createDataFrame([(None, 3.0), (None, 1.0), (None, 3.0), ("g", 2.0), ("g", None)], "g string, v double")
     got = sorted((r["g"] or "", r["v"] if r["v"] is not None else -1.0, r["r"]) for r in with_rank(df, "v", "r", by=["g"]).collect())
     assert got == [("", 1.0, 3), ("", 3.0, 1), ("", 3.0, 1), ("g", -1.0, None), ("g", 2.0, 1)]
+
+
+def test_ranks_when_the_key_repeats_a_group_column(spark):
+    from terrapanel.operators.ranking import with_ranks
+
+    df = spark.createDataFrame([(1, "a", 0.2), (2, "a", 0.9), (3, "b", 0.5), (4, "b", 0.5)], "id int, g string, p double")
+    got = {r["id"]: r["r"] for r in with_ranks(df, ["id", "g"], {"p": "r"}, kind="asc_average", by=["g"]).collect()}
+    assert got == {1: 1.0, 2: 2.0, 3: 1.5, 4: 1.5}
