@@ -111,3 +111,21 @@ def test_hashed_split_is_stable(spark):
     a = sorted(r.key for r in trees.hashed_split(df, "key")[1].collect())
     b = sorted(r.key for r in trees.hashed_split(df.repartition(5), "key")[1].collect())
     assert a == b and 20 < len(a) < 80
+
+
+def test_sparse_logistic_end_to_end_on_built_features(spark):
+    from terrapanel.plans.classification import LOGISTIC_FEATURES, sparse_logistic
+
+    rng = np.random.default_rng(11)
+    n = 240
+    x = rng.normal(size=(n, len(LOGISTIC_FEATURES)))
+    mobility = 3.0 * x[:, 0] - 2.0 * x[:, 2] + rng.normal(size=n)
+    rows = [(f"k{i:04d}", float(m), *[float(v) for v in xi]) for i, (m, xi) in enumerate(zip(mobility, x))]
+    schema = "area_key string, mobility double, " + ", ".join(f"{c} double" for c in LOGISTIC_FEATURES)
+    out = {r["feature"]: r for r in sparse_logistic(spark, spark.createDataFrame(rows, schema)).collect()}
+    assert set(out) == {"intercept", *LOGISTIC_FEATURES}
+    first = out[LOGISTIC_FEATURES[0]]
+    assert first["coefficient"] > 0 and out[LOGISTIC_FEATURES[2]]["coefficient"] < 0
+    assert np.isclose(first["odds_ratio"], np.exp(first["coefficient"]))
+    assert first["n"] == n and first["auc"] > 0.85 and first["cv_auc"] > 0.8
+    assert 0.01 <= first["c"] <= 100
