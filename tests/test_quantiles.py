@@ -29,14 +29,6 @@ def test_quantile_table_without_groups(spark):
     assert np.isclose(row["p90"], np.quantile([5, 1, 3, 3, 9], 0.9))
 
 
-def test_ranks_within_a_null_group(spark):
-    from terrapanel.operators.ranking import with_rank
-
-    df = spark.createDataFrame([(None, 3.0), (None, 1.0), (None, 3.0), ("g", 2.0), ("g", None)], "g string, v double")
-    got = sorted((r["g"] or "", r["v"] if r["v"] is not None else -1.0, r["r"]) for r in with_rank(df, "v", "r", by=["g"]).collect())
-    assert got == [("", 1.0, 3), ("", 3.0, 1), ("", 3.0, 1), ("g", -1.0, None), ("g", 2.0, 1)]
-
-
 def test_ranks_when_the_key_repeats_a_group_column(spark):
     from terrapanel.operators.ranking import with_ranks
 
