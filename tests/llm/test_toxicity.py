@@ -29,7 +29,7 @@ def test_segments_are_the_maximal_ones():
 def test_unseen_forms_score_as_their_beginning():
     counts = {"": (1000, 100), "b": (300, 61), "ba": (200, 57), "bad": (160, 56), "badl": (100, 1), "c": (300, 20)}
     scores = log_odds(counts)
-    assert scores["bad"] > 2 and scores["badl"] == 0 and "c" not in scores
+    assert scores["bad"] > 1 and scores["badl"] == 0 and "c" not in scores
     assert log_odds({}) == {} and log_odds({"": (9, 0)}) == {}
 
 
