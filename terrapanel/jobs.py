@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from terrapanel.catalog import read_table
 from terrapanel.plans import breakouts, panels
 from terrapanel.sources.extracts import REQUIRED_COLUMNS as EXTRACT_COLUMNS
-from terrapanel.sources.sheets import abbreviation_sources, parent_abbreviations
 
 
 def _t(spark: SparkSession, data_dir: str, name: str, required: list[str] | None = None) -> DataFrame:
@@ -23,20 +22,13 @@ def _extract(spark, data_dir, name):
     return _t(spark, data_dir, name, EXTRACT_COLUMNS)
 
 
-def _abbreviations(spark, data_dir):
-    return parent_abbreviations(
-        *abbreviation_sources(_t(spark, data_dir, "urban_codes"), _extract(spark, data_dir, "income_extract"))
-    )
-
-
 def parent_panel_table(spark: SparkSession, data_dir: str, keep_codes: bool = False) -> DataFrame:
     return panels.parent_panel(
         _t(spark, data_dir, "state_gdp"),
         _t(spark, data_dir, "state_population"),
         _t(spark, data_dir, "state_research"),
         _t(spark, data_dir, "firm_counts"),
-        _t(spark, data_dir, "state_profile"),
-        _abbreviations(spark, data_dir),
+        _t(spark, data_dir, "parent_links"),
         keep_codes=keep_codes,
     )
 
@@ -444,11 +436,11 @@ def composite_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_association_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from terrapanel.plans.score import score_association
+    from terrapanel.plans.score import RESIDENT_WEIGHTS, composite_score, score_association
 
-    return score_association(
-        composite_score_table(spark, data_dir), endpoint_breakouts_table(spark, data_dir), pooled_index_panel_table(spark, data_dir)
-    )
+    measures = survey_profiles_table(spark, data_dir)
+    areas = measures.join(area_snapshot_table(spark, data_dir).select("area_key", "gdp_per_resident"), "area_key")
+    return score_association(composite_score(areas, RESIDENT_WEIGHTS), endpoint_breakouts_table(spark, data_dir), pooled_index_panel_table(spark, data_dir))
 
 
 def export_atlas_records_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -583,3 +575,51 @@ def match_area_names_table(spark: SparkSession, data_dir: str, patterns) -> Data
     if not isinstance(patterns, DataFrame):
         patterns = spark.createDataFrame(list(patterns), "parent_code string, pattern string")
     return match_area_names(leaf_area_names(_extract(spark, data_dir, "income_extract")), patterns)
+
+
+# ---------------------------------------------------------------- profiles and audits
+
+def segment_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.profiles import segment_profile
+    from terrapanel.plans.segments import kmeans_segments
+
+    features = mobility_features_table(spark, data_dir)
+    return segment_profile(features, kmeans_segments(features), window_breakouts_table(spark, data_dir).count())
+
+
+def mobility_transitions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.profiles import mobility_transitions
+
+    return mobility_transitions(mobility_features_table(spark, data_dir))
+
+
+def residual_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.forests import forest_residuals
+    from terrapanel.plans.profiles import residual_profile
+    from terrapanel.session import materialize
+
+    features = mobility_features_table(spark, data_dir)
+    snapshot = area_snapshot_table(spark, data_dir).select("area_key", "gdp_per_resident")
+    return residual_profile(materialize(forest_residuals(features)), features.join(snapshot, "area_key", "left"))
+
+
+def gap_endpoints_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.profiles import first_and_last
+
+    gaps = first_and_last(tail_gap_table(spark, data_dir), "tail_gap")
+    return gaps.unionByName(first_and_last(output_concentration_table(spark, data_dir), "output_concentration"))
+
+
+def combined_leaderboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.profiles import combined_leaderboard
+
+    return combined_leaderboard(_t(spark, data_dir, "state_gdp"), _t(spark, data_dir, "country_gdp", ["country", "gdp_billions"]))
+
+
+def extract_completeness_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from functools import reduce
+
+    from terrapanel.plans.profiles import extract_completeness
+
+    names = ("income_extract", "gdp_extract", "industry_extract", "jobs_extract")
+    return reduce(DataFrame.unionByName, [extract_completeness(_extract(spark, data_dir, name)) for name in names])

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from terrapanel.models.partials import summed
+
 _ARR = StructType([StructField("v", ArrayType(DoubleType()))])
 
 
@@ -69,8 +71,7 @@ def fit_replicates(df: DataFrame, cols: list[str], label: str, weight_fn, inv_c:
                 b += np.einsum("ir,ij,ir->rj", vw, x, z)
             yield pd.DataFrame({"v": [np.concatenate([g.ravel(), b.ravel()]).tolist()]})
 
-        parts = [np.array(r["v"]) for r in sel.mapInPandas(fn, _ARR).collect()]
-        tot = np.sum(parts, axis=0)
+        tot = summed(sel.mapInPandas(fn, _ARR))
         g = tot[: r_n * q * q].reshape(r_n, q, q)
         b = tot[r_n * q * q:].reshape(r_n, q)
         for r in range(r_n):
@@ -101,6 +102,5 @@ def class_totals(df: DataFrame, label: str, weight_fn, reps: int) -> tuple[np.nd
             neg += (v * (1 - y)[:, None]).sum(axis=0)
         yield pd.DataFrame({"v": [np.concatenate([pos, neg]).tolist()]})
 
-    parts = [np.array(r["v"]) for r in df.mapInPandas(fn, _ARR).collect()]
-    tot = np.sum(parts, axis=0)
+    tot = summed(df.mapInPandas(fn, _ARR))
     return tot[:reps], tot[reps:]

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from terrapanel.models.partials import summed
+
 REG = 1e-6
-_STATS = StructType([StructField("stats", ArrayType(DoubleType()))])
+_STATS = StructType([StructField("v", ArrayType(DoubleType()))])
 
 
 def _log_dens(x, means, covs, kind):
@@ -55,7 +57,7 @@ def _e_step(cols, weights, means, covs, kind):
             acc[k:k + k * p] += (r.T @ x).ravel()
             acc[k + k * p:-1] += np.einsum("ic,ij,il->cjl", r, x, x).ravel()
             acc[-1] += lse.sum()
-        yield pd.DataFrame({"stats": [acc.tolist()]})
+        yield pd.DataFrame({"v": [acc.tolist()]})
 
     return fn
 
@@ -91,14 +93,13 @@ def fit_mixture(df: DataFrame, cols: list[str], k: int, kind: str, init_means: n
     covs = {"full": np.array([np.eye(p)] * k), "diag": np.ones((k, p)), "spherical": np.ones(k), "tied": np.eye(p)}[kind]
     history = []
     for _ in range(max_iter):
-        rows = df.mapInPandas(_e_step(cols, weights, means, covs, kind), _STATS).collect()
-        acc = np.sum([np.array(r["stats"]) for r in rows], axis=0)
+        acc = summed(df.mapInPandas(_e_step(cols, weights, means, covs, kind), _STATS))
         history.append(acc[-1])
         weights, means, covs = _m_step(acc, n, k, p, kind)
         if len(history) > 1 and abs(history[-1] - history[-2]) < tol:
             break
-    rows = df.mapInPandas(_e_step(cols, weights, means, covs, kind), _STATS).collect()
-    ll = float(np.sum([np.array(r["stats"]) for r in rows], axis=0)[-1])
+    acc = summed(df.mapInPandas(_e_step(cols, weights, means, covs, kind), _STATS))
+    ll = float(acc[-1])
     history.append(ll)
     return weights, means, covs, ll, history
 

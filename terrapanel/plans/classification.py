@@ -21,7 +21,6 @@ LOGISTIC_FEATURES = [
     "gdp_per_head_2023", "broadband_pct", "mean_commute_minutes",
 ]
 C_GRID = np.logspace(-2, 2, 16)
-MIN_ROWS = 120
 
 
 def logistic_rows(features: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
@@ -70,18 +69,38 @@ def choose_c(rows: DataFrame, folds: int = 5, grid=C_GRID) -> tuple[float, DataF
     return float(best), means
 
 
+def both_classes(rows: DataFrame) -> bool:
+    """Whether positive and negative rows occur; no model is defined otherwise."""
+    return rows.select("label").distinct().count() == 2
+
+
+def held_out_scores(rows: DataFrame, c: float, folds: int = 5) -> DataFrame:
+    """``area_key``, ``label`` and ``prob``, each row scored by the model that was fitted without its fold."""
+    def weights(pdf):
+        return (pdf["fold"].to_numpy()[:, None] != np.arange(folds)[None, :]).astype(float)
+
+    betas = logistic.fit_replicates(rows, LOGISTIC_FEATURES, "label", weights, np.full(folds, 1.0 / c), extra=("fold",))
+    prob = F.when(F.lit(False), F.lit(0.0))
+    for f in range(folds):
+        prob = prob.when(F.col("fold") == f, logistic.probability(LOGISTIC_FEATURES, betas[f]))
+    return materialize(rows.select("area_key", "label", prob.alias("prob")))
+
+
 def sparse_logistic(spark: SparkSession, features: DataFrame) -> DataFrame:
-    """Coefficients and odds ratios of the L1 logistic model at the chosen C, with AUC, accuracy and base rate."""
+    """Coefficients and odds ratios of the L1 logistic model at the chosen C.
+
+    AUC and accuracy come from held-out folds. Empty if only one class occurs.
+    """
     rows = logistic_rows(features)
     n = rows.count()
     schema = StructType([StructField("feature", StringType()), StructField("coefficient", DoubleType()), StructField("odds_ratio", DoubleType()),
                          StructField("c", DoubleType()), StructField("cv_auc", DoubleType()), StructField("auc", DoubleType()),
                          StructField("accuracy", DoubleType()), StructField("base_rate", DoubleType()), StructField("n", LongType())])
-    if n < MIN_ROWS:
+    if not both_classes(rows):
         return spark.createDataFrame([], schema)
     c, means = choose_c(rows)
     beta = logistic.fit_replicates(rows, LOGISTIC_FEATURES, "label", lambda pdf: np.ones((len(pdf), 1)), np.array([1.0 / c]))[0]
-    scored = rows.select("area_key", "label", logistic.probability(LOGISTIC_FEATURES, beta).alias("prob"))
+    scored = held_out_scores(rows, c)
     auc = auc_by_group(scored, []).collect()[0]["auc"]
     acc = scored.agg(F.avg(((F.col("prob") >= 0.5).cast("double") == F.col("label")).cast("double")).alias("a"), F.avg("label").alias("b")).collect()[0]
     data = [(f, float(b), float(np.exp(b)), c, float(means[c]), auc, acc["a"], acc["b"], n) for f, b in zip(["intercept"] + LOGISTIC_FEATURES, beta)]
@@ -95,10 +114,9 @@ def bootstrap_coefficients(spark: SparkSession, features: DataFrame, reps: int =
     A resample with one class only counts as all-zero coefficients.
     """
     rows = logistic_rows(features)
-    n = rows.count()
     schema = StructType([StructField("feature", StringType()), StructField("p5", DoubleType()), StructField("p50", DoubleType()),
                          StructField("p95", DoubleType()), StructField("pct_nonzero", DoubleType()), StructField("c", DoubleType())])
-    if n < MIN_ROWS:
+    if not both_classes(rows):
         return spark.createDataFrame([], schema)
     if c is None:
         c, _ = choose_c(rows)
@@ -126,14 +144,11 @@ def bootstrap_coefficients(spark: SparkSession, features: DataFrame, reps: int =
 
 
 def probability_calibration(features: DataFrame, c: float | None = None, q: int = 6) -> DataFrame:
-    """Per predicted-probability sextile: mean prediction, observed rate, count and a percent-range label."""
+    """Per sextile of held-out predicted probability: mean prediction, observed rate, count and a percent-range label."""
     rows = logistic_rows(features)
     if c is None:
-        c = 1.0
-        if rows.count() >= MIN_ROWS:
-            c, _ = choose_c(rows)
-    beta = logistic.fit_replicates(rows, LOGISTIC_FEATURES, "label", lambda pdf: np.ones((len(pdf), 1)), np.array([1.0 / c]))[0]
-    scored = rows.select("area_key", "label", logistic.probability(LOGISTIC_FEATURES, beta).alias("prob"))
+        c, _ = choose_c(rows)
+    scored = held_out_scores(rows, c)
     binned = quantile_bins(scored.withColumnRenamed("prob", "p").join(scored.select("area_key", "label"), "area_key"), "p", q)
     binned = binned.join(scored.select("area_key", "label"), "area_key")
     out = binned.groupBy("bin", "bin_lo", "bin_hi").agg(F.avg("p").alias("mean_prediction"), F.avg("label").alias("observed_rate"),

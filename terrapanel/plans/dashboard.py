@@ -12,20 +12,20 @@ from terrapanel.catalog import read_table
 from terrapanel.plans import breakouts, panels
 from terrapanel.plans.areas import output_concentration
 from terrapanel.plans.parents import tail_gap, without_capital
+from terrapanel.session import materialize
 from terrapanel.sources.extracts import REQUIRED_COLUMNS as EXTRACT_COLUMNS
-from terrapanel.sources.sheets import abbreviation_sources, parent_abbreviations
-from terrapanel.sources.survey import survey_profiles
+from terrapanel.sources.survey import AREA_MEASURES, survey_profiles
 
 INPUTS = {
     "income_extract": EXTRACT_COLUMNS + ["y1969", "y2024"],
     "gdp_extract": EXTRACT_COLUMNS + ["y2001", "y2024"],
-    "county_profile": ["NAME", "state", "county", "DP05_0001E"],
+    "county_profile": ["NAME", "state", "county", *AREA_MEASURES],
     "state_gdp": ["GeoFIPS", "GeoName", "LineCode"],
     "state_population": ["state_abbr", "year", "population"],
     "state_research": ["State"],
     "firm_counts": ["state", "year", "f500_count"],
-    "state_profile": ["NAME", "state"],
-    "urban_codes": ["FIPS", "State"],
+    "state_profile": ["NAME", "DP02_0068PE", "DP03_0062E", "DP03_0128PE", "DP05_0001E", "state"],
+    "parent_links": ["parent_code", "parent_name", "parent_abbr"],
 }
 
 TABLES = [
@@ -42,7 +42,6 @@ def build_dashboard_tables(spark: SparkSession, data_dir: str, out_dir: str) ->
     the shared panels are computed once. Returns ``(table_name, row_count)``.
     """
     t = {name: read_table(spark, data_dir, name, cols) for name, cols in INPUTS.items()}
-    abbr = parent_abbreviations(*abbreviation_sources(t["urban_codes"], t["income_extract"]))
     counts: list[tuple[str, int]] = []
 
     def write(name: str, df: DataFrame) -> DataFrame:
@@ -52,10 +51,9 @@ def build_dashboard_tables(spark: SparkSession, data_dir: str, out_dir: str) ->
         counts.append((name, back.count()))
         return back
 
-    panel = write("parent_panel_full", panels.parent_panel(
-        t["state_gdp"], t["state_population"], t["state_research"], t["firm_counts"], t["state_profile"], abbr, keep_codes=True
+    panel = materialize(panels.parent_panel(
+        t["state_gdp"], t["state_population"], t["state_research"], t["firm_counts"], t["parent_links"], keep_codes=True
     ))
-    counts.pop()
     write("parent_panel", panel.drop("parent_code", "parent_abbr"))
     write("parent_snapshot", panels.parent_snapshot(panel, t["state_profile"]).drop("parent_code"))
     write("tail_gap", tail_gap(without_capital(panel)))

@@ -36,16 +36,15 @@ def parent_panel(
     state_population: DataFrame,
     state_research: DataFrame,
     firm_counts: DataFrame,
-    state_profile: DataFrame,
-    abbreviations: DataFrame,
+    links: DataFrame,
     keep_codes: bool = False,
 ) -> DataFrame:
     """Parent x year: real GDP, population, research spending and large-firm counts.
 
-    Inner join of the four sheets on parent and year. ``abbreviations`` maps
-    parent codes to the abbreviations used by the population and firm sheets.
+    Inner join of the four sheets on parent and year. ``links`` ties each
+    parent's code and name to the abbreviation that the population and firm sheets use.
     """
-    directory = parent_directory(state_profile, abbreviations)
+    directory = parent_directory(links)
     gdp = parent_gdp_long(state_gdp, 1).join(
         F.broadcast(directory.select(F.col("parent_name").alias("geo_name"), "parent_code", "parent_name")), "geo_name"
     ).select("parent_code", "parent_name", "year", F.col("value").alias("gdp"))
@@ -54,7 +53,7 @@ def parent_panel(
     ).dropDuplicates(["parent_abbr", "year"])
     pop = pop.join(F.broadcast(directory.select("parent_abbr", F.col("parent_name").alias("pop_name"))), "parent_abbr")
     research = research_long(state_research, directory)
-    firms = firm_counts_dense(firm_counts).join(
+    firms = firm_counts_dense(firm_counts, directory).join(
         F.broadcast(directory.select("parent_abbr", F.col("parent_name").alias("firm_name"))), "parent_abbr"
     )
     panel = (

@@ -60,12 +60,12 @@ def rank_shift(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def latest_parent_gdp(state_gdp: DataFrame, line: int = 3) -> DataFrame:
-    """``(name, gdp_billions)``: each parent's value in the latest year column with any number."""
+def latest_parent_gdp(state_gdp: DataFrame, line: int = 3, left_out: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """``(name, gdp_billions)``: each parent's value in the latest year column with any number, but for the keys ``left_out``."""
     long = parent_gdp_long(state_gdp, line)
     latest = long.where(F.col("value").isNotNull()).agg(F.max("year").alias("_y"))
     rows = long.join(F.broadcast(latest), F.col("year") == F.col("_y"))
-    return rows.where(F.col("value").isNotNull()).select(F.col("geo_name").alias("name"), (F.col("value") / 1000.0).alias("gdp_billions"))
+    return rows.where(F.col("value").isNotNull() & ~F.col("parent_key5").isin(*left_out)).select(F.col("geo_name").alias("name"), (F.col("value") / 1000.0).alias("gdp_billions"))
 
 
 def parent_leaderboard(state_gdp: DataFrame) -> DataFrame:

@@ -60,17 +60,16 @@ def parent_segments(snapshot: DataFrame, k: int = 4, starts: int = 10, seed: int
     return number_segments(assigned, "gdp_per_capita_z").select("state", "segment")
 
 
-def k_sweep(spark: SparkSession, features: DataFrame, ks=range(2, 11), starts: int = 30, seed: int = 42, min_rows: int = 50) -> DataFrame:
-    """Inertia and silhouette per k; ``best`` marks the k with the largest silhouette."""
+def k_sweep(spark: SparkSession, features: DataFrame, ks=range(2, 11), starts: int = 30, seed: int = 42) -> DataFrame:
+    """Inertia and silhouette for every k below the number of areas; ``best`` marks the k with the largest silhouette."""
     z = segment_matrix(features)
     n = z.count()
     rows = []
-    if n >= min_rows:
-        for k in ks:
-            cents, sse, _ = clustering.kmeans_multi_start(z, "area_key", SEGMENT_FEATURES, k, starts, seed)
-            lab = clustering.assign(z, SEGMENT_FEATURES, cents)
-            sil = clustering.silhouette(lab, "area_key", SEGMENT_FEATURES, "cluster").collect()[0]["silhouette"]
-            rows.append((int(k), float(sse), None if sil is None else float(sil)))
+    for k in (k for k in ks if k < n):
+        cents, sse, _ = clustering.kmeans_multi_start(z, "area_key", SEGMENT_FEATURES, k, starts, seed)
+        lab = clustering.assign(z, SEGMENT_FEATURES, cents)
+        sil = clustering.silhouette(lab, "area_key", SEGMENT_FEATURES, "cluster").collect()[0]["silhouette"]
+        rows.append((int(k), float(sse), None if sil is None else float(sil)))
     best = max((r for r in rows if r[2] is not None), key=lambda r: r[2], default=None)
     schema = StructType([StructField("k", LongType()), StructField("inertia", DoubleType()), StructField("silhouette", DoubleType()),
                          StructField("best", StringType())])

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrapanel.catalog import require_columns
-from terrapanel.functions.keys import clean_area_key, is_good_key, is_leaf, parent_of
+from terrapanel.functions.keys import clean_area_key
 from terrapanel.functions.numeric import to_number
-from terrapanel.functions.text import name_suffix
-from terrapanel.operators.reshape import densify, unpivot_years, year_columns
+from terrapanel.operators.reshape import unpivot_years, year_columns
 
 NATION_KEY5 = "00000"
 TOTAL_ROW = "Total"
@@ -31,40 +30,10 @@ def is_parent_row5(key) -> object:
     return k.rlike(r"^[0-9]{2}000$") & (k != NATION_KEY5) & ~k.startswith("9")
 
 
-def parent_abbreviations(*sources: DataFrame) -> DataFrame:
-    """``(parent_code, parent_abbr)`` from tables pairing area keys with abbreviations.
-
-    Each source has ``area_key`` and ``abbr``; the most frequent abbreviation per
-    parent code wins (ties by abbreviation). The result has at most 100 rows.
-    """
-    pairs = None
-    for s in sources:
-        p = s.where(is_good_key("area_key") & F.col("abbr").isNotNull() & (F.col("abbr") != "")).select(
-            parent_of("area_key").alias("parent_code"), "abbr"
-        )
-        pairs = p if pairs is None else pairs.unionByName(p)
-    counts = pairs.groupBy("parent_code", "abbr").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy("parent_code").agg(
-        F.max_by("abbr", F.struct(F.col("_n"), F.col("abbr"))).alias("parent_abbr")
-    )
-
-
-def abbreviation_sources(urban_codes: DataFrame | None = None, extract: DataFrame | None = None) -> list[DataFrame]:
-    """Area-key/abbreviation pairs: urban code rows and the suffix of leaf area names."""
-    out = []
-    if urban_codes is not None:
-        out.append(urban_codes.select(clean_area_key("FIPS").alias("area_key"), F.col("State").alias("abbr")))
-    if extract is not None:
-        k = extract.select(clean_area_key("GeoFIPS").alias("area_key"), name_suffix("GeoName").alias("abbr"))
-        out.append(k.where(is_good_key("area_key") & is_leaf("area_key") & F.col("abbr").rlike("^[A-Z]{2}$")))
-    return out
-
-
-def parent_directory(state_profile: DataFrame, abbreviations: DataFrame) -> DataFrame:
-    """``parent_code, parent_name, parent_abbr`` for every surveyed parent."""
-    require_columns(state_profile, ["NAME", "state"], "state_profile")
-    names = state_profile.select(F.col("state").alias("parent_code"), F.col("NAME").alias("parent_name")).dropDuplicates(["parent_code"])
-    return names.join(F.broadcast(abbreviations), "parent_code", "left")
+def parent_directory(parent_links: DataFrame) -> DataFrame:
+    """``parent_code, parent_name, parent_abbr`` for every linked parent, one row each."""
+    require_columns(parent_links, ["parent_code", "parent_name", "parent_abbr"], "parent_links")
+    return parent_links.select("parent_code", "parent_name", "parent_abbr").dropDuplicates(["parent_code"])
 
 
 def parent_gdp_long(state_gdp: DataFrame, line: int) -> DataFrame:
@@ -105,15 +74,17 @@ def research_long(state_research: DataFrame, directory: DataFrame, interpolate_y
     return long.unionByName(filled)
 
 
-def firm_counts_dense(firm_counts: DataFrame) -> DataFrame:
-    """Every abbreviation with a firm row times every year of the firm table's span.
+def firm_counts_dense(firm_counts: DataFrame, directory: DataFrame) -> DataFrame:
+    """Every linked parent times every year of the firm table's span.
 
     Absent counts are 0; ``f500_pct_change`` is the change from the previous year,
     null on the first year or after a zero.
     """
     require_columns(firm_counts, ["state", "year", "f500_count"], "firm_counts")
-    base = firm_counts.groupBy(F.col("state").alias("parent_abbr"), "year").agg(F.max("f500_count").cast("int").alias("f500_count"))
-    dense = densify(base, "parent_abbr", "year", {"f500_count": 0})
-    w = Window.partitionBy("parent_abbr").orderBy("year")
-    prev = F.lag("f500_count").over(w)
+    base = firm_counts.groupBy(F.col("state").alias("parent_abbr"), F.col("year").cast("int").alias("year")).agg(F.max("f500_count").cast("int").alias("f500_count"))
+    years = base.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).where("lo IS NOT NULL").select(F.explode(F.sequence("lo", "hi")).alias("year"))
+    # At most 100 parents, and one row per year.
+    grid = directory.select("parent_abbr").distinct().crossJoin(F.broadcast(years))
+    dense = grid.join(base, ["parent_abbr", "year"], "left").withColumn("f500_count", F.coalesce("f500_count", F.lit(0)))
+    prev = F.lag("f500_count").over(Window.partitionBy("parent_abbr").orderBy("year"))
     return dense.withColumn("f500_pct_change", F.try_divide(F.col("f500_count").cast("double"), prev.cast("double")) - 1.0)

@@ -118,7 +118,7 @@ def test_research_interpolation(spark):
 
 def test_firm_counts_densified_and_changes(spark):
     df = spark.createDataFrame([("AA", 2001, 0), ("AA", 2002, 2), ("AA", 2003, 3), ("AA", 2005, 3), ("BB", 2003, 1)], "state string, year int, f500_count int")
-    rows = {(r.parent_abbr, r.year): (r.f500_count, r.f500_pct_change) for r in firm_counts_dense(df).collect()}
+    rows = {(r.parent_abbr, r.year): (r.f500_count, r.f500_pct_change) for r in firm_counts_dense(df, spark.createDataFrame([("AA",), ("BB",)], "parent_abbr string")).collect()}
     assert rows[("AA", 2001)] == (0, None) and rows[("AA", 2002)] == (2, None)
     assert rows[("AA", 2003)] == (3, 0.5) and rows[("AA", 2004)] == (0, -1.0)
     assert rows[("BB", 2001)] == (0, None) and len(rows) == 10
