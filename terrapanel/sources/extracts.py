@@ -80,7 +80,8 @@ def ingest_extract(df: DataFrame, name: str = "extract") -> tuple[DataFrame, Dat
 
     Series: one row per source, good key, line code and year column, nulls
     kept; ``note`` keeps the raw text of cells that are not numbers.
-    Quarantine: rows whose key is not 8 digits after cleaning, with the reason.
+    Quarantine: rows whose key is not 8 digits after cleaning, with the reason
+    and the whole raw row as JSON.
     """
     check_extract(df, name)
     cols = year_columns(df)
@@ -95,6 +96,7 @@ def ingest_extract(df: DataFrame, name: str = "extract") -> tuple[DataFrame, Dat
         F.when(F.col("GeoFIPS").isNull(), F.lit("missing key"))
         .otherwise(F.lit("key is not 8 digits after removing quotes and spaces and padding"))
         .alias("reason"),
+        F.to_json(F.struct(*df.columns)).alias("raw_row"),
     ).distinct()
     rows = good.groupBy("TableName", "area_key", "LineCode").agg(F.min(F.struct(*cols)).alias("r"))
     items = F.array(*[F.struct(F.lit(year_of(c)).alias("year"), F.col("r")[c].alias("raw")) for c in cols])

@@ -48,6 +48,7 @@ def _stream_rows(spark: SparkSession, path: str, name: str, max_files: int) -> t
         "source", "area_key", "parent_code", "line_code", "year", value.alias("value"),
         F.when(value.isNull(), F.col("raw")).alias("note"), F.lit("series").alias("_kind"),
         F.lit(None).cast("string").alias("raw_key"), F.lit(None).cast("string").alias("reason"),
+        F.lit(None).cast("string").alias("raw_row"),
     )
     bad = keyed.where(~is_good_key("area_key")).select(
         F.col("TableName").alias("source"), F.col("area_key"), F.lit(None).cast("string").alias("parent_code"),
@@ -55,6 +56,7 @@ def _stream_rows(spark: SparkSession, path: str, name: str, max_files: int) -> t
         F.lit(None).cast("double").alias("value"), F.lit(None).cast("string").alias("note"), F.lit("quarantine").alias("_kind"),
         F.col("GeoFIPS").alias("raw_key"),
         F.lit("key is not 8 digits after removing quotes and spaces and padding").alias("reason"),
+        F.to_json(F.struct(*[c for c in keyed.columns if c != "area_key"])).alias("raw_row"),
     )
     return series, bad
 
@@ -89,7 +91,7 @@ def start_ingest_stream(
             os.path.join(series_root, part)
         )
         batch.where(F.col("_kind") == "quarantine").select(
-            "source", "raw_key", F.col("area_key").alias("cleaned_key"), "line_code", "reason"
+            "source", "raw_key", F.col("area_key").alias("cleaned_key"), "line_code", "reason", "raw_row"
         ).write.mode("overwrite").parquet(os.path.join(quarantine_root, part))
         batch.unpersist()
 

@@ -81,3 +81,12 @@ def test_random_labels_are_not_predicted_on_held_out_rows(spark):
     table = spark.createDataFrame(rows, f"area_key string, label double, fold int, {', '.join(f'{c} double' for c in LOGISTIC_FEATURES)}")
     auc = auc_by_group(held_out_scores(table, 10.0), []).first().auc
     assert 0.15 < auc < 0.8
+
+
+def test_quarantined_rows_keep_their_cells(spark):
+    from terrapanel.sources.extracts import ingest_extract
+
+    rows = [("x1", "Nowhere", "T", 1, "5", "(NA)"), ("x1", "Nowhere", "T", 1, "6", "(NA)"), ("01000001", "A", "T", 1, "5", "7")]
+    extract = spark.createDataFrame(rows, "GeoFIPS string, GeoName string, TableName string, LineCode int, y2001 string, y2002 string")
+    series, bad = ingest_extract(extract)
+    assert series.count() == 2 and sorted('"y2001":"5"' in r.raw_row for r in bad.collect()) == [False, True]
