@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
-POOL_WORDS = 1_000_000
+BLOCK_BYTES = 2 << 20
+#: Words whose ids a task remembers at once; their memory stays with a worker, so this bounds it to about 60 MB.
+POOL_WORDS = 200_000
 
 #: Characters whose Unicode classes are settled, so that a plain regular expression splits them as the tokenizer does.
 LETTERS = "A-Za-zªµºÀ-ÖØ-öø-įı-ɏ"

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapanel.catalog import read_table
-from terrapanel.llm.subwords import blocks, distinct_words
+from terrapanel.llm.subwords import POOL_WORDS, blocks, distinct_words
 from terrapanel.session import run_folder
 
 #: At most about so many labelled documents train the model.
@@ -81,7 +81,7 @@ class Scanner:
         """The highest score of the words in a piece of text without white space; 0 for words that don't score."""
         score = self.known.get(word)
         if score is None:
-            if len(self.known) >= 1_000_000:
+            if len(self.known) >= POOL_WORDS:
                 self.known.clear()
             best = 0.0
             for part in WORDS.findall(word.lower()):
