@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapanel.catalog import read_table
-from terrapanel.llm.subwords import blocks, distinct_words
+from terrapanel.llm.subwords import blocks, bound_batches, distinct_words
 from terrapanel.session import materialize, run_folder
 
 WORDS = 5
@@ -238,6 +238,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, block: int
     their class. Repeated rows get the same class.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
 
     def written(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(path := run_folder(spark, name))

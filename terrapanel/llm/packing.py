@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapanel.catalog import read_table
-from terrapanel.llm.subwords import Pool, blocks, encode_block, tokenizer_file, word_subwords
+from terrapanel.llm.subwords import Pool, blocks, bound_batches, encode_block, tokenizer_file, word_subwords
 from terrapanel.session import run_folder
 
 SEQUENCE_TOKENS = 2048
@@ -144,6 +144,7 @@ def pack(pieces: DataFrame, capacities: Capacities = Capacities(), group_pieces:
 def pack_documents(docs: DataFrame, tokenizer: str, capacities: Capacities = Capacities()) -> DataFrame:
     """One row per piece with its checksum, sequence and place there; see ``cut_documents`` for the pieces."""
     spark = docs.sparkSession
+    bound_batches(spark)
     pieces = cut_documents(docs, tokenizer, capacities.tokens)
     written = run_folder(spark, "pieces")
     pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).write.parquet(written)

@@ -16,8 +16,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 #: Words whose ids a task remembers at once; their memory stays with a worker, so this bounds it to about 60 MB.
 POOL_WORDS = 200_000
 
@@ -139,3 +142,12 @@ def encode_block(texts: pa.Array, pool: Pool) -> tuple[np.ndarray, np.ndarray]:
     words, codes, offsets = distinct_words(pc.ascii_split_whitespace(texts))
     ids, lengths = pool.slices(pool.rows(words.to_pylist())[codes])
     return ids, np.concatenate([[0], np.cumsum(lengths)])[offsets]
+
+
+def bound_batches(spark: SparkSession, most: int = BATCH_BYTES) -> None:
+    """Lets tasks hand over about ``most`` bytes of texts at once, whatever their number, unless the session has its own limit.
+
+    Both sides of a task hold a whole batch, and long texts make batches of the usual number of rows large.
+    """
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, str(most))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapanel.catalog import read_table
-from terrapanel.llm.subwords import POOL_WORDS, blocks, distinct_words
+from terrapanel.llm.subwords import POOL_WORDS, blocks, bound_batches, distinct_words
 from terrapanel.session import run_folder
 
 #: At most about so many labelled documents train the model.
@@ -246,6 +246,7 @@ def held_out(doc_id: Column | str) -> Column:
 
 def learn_from_tables(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Trains on the labelled documents that are not held out, written once for the passes over them."""
+    bound_batches(docs.sparkSession)
     written = run_folder(docs.sparkSession, "toxicity-training")
     labelled_documents(docs, labels.filter(~held_out("doc_id"))).write.parquet(written)
     return train_toxicity(docs.sparkSession.read.parquet(written))
