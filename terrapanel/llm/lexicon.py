@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapanel.catalog import read_table
-from terrapanel.llm.subwords import POOL_WORDS, Pool, blocks, distinct_words, gather, tokenizer_file, word_subwords
+from terrapanel.llm.subwords import Pool, blocks, distinct_words, gather, tokenizer_file, word_subwords
 
 LEXICON_WORDS = 50_000
 LONGEST_WORD = 64
@@ -121,16 +121,13 @@ class LexiconEncoder:
         """The ids of each text."""
         words, codes, offsets = distinct_words(pc.ascii_split_whitespace(texts))
         place = self.lexicon.places(words)
-        if len(self.unseen.row) >= POOL_WORDS:
-            self.unseen.clear()
         missing = np.flatnonzero(place < 0)
-        rows = self.unseen.rows(words.take(pa.array(missing)).to_pylist())
         ends = self.lexicon.arrays["ends"]
         starts = np.empty(len(words), np.int64)
         lengths = np.empty(len(words), np.int64)
         known = place >= 0
         starts[known], lengths[known] = ends[place[known]], np.diff(ends)[place[known]]
-        more, lengths[missing] = self.unseen.slices(rows)
+        more, lengths[missing] = self.unseen(words.take(pa.array(missing)))
         starts[missing] = len(self.lexicon.arrays["ids"]) + np.cumsum(lengths[missing]) - lengths[missing]
         ids = gather(np.concatenate([self.lexicon.arrays["ids"], more]), starts[codes], lengths[codes])
         upto = np.concatenate([[0], np.cumsum(lengths[codes])])[offsets]

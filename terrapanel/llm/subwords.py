@@ -1,7 +1,8 @@
 """Subword encoding of Arrow text columns, one encoding per distinct word.
 
 Byte pair encoding never merges across white space, so a text's ids are the ids
-of its words in a row. A task therefore encodes each distinct word once and puts
+of its words in a row, and a word's ids are those of its parts (letters, digits,
+punctuation). A task therefore encodes each distinct part once and puts words and
 documents together from a flat pool of ids with numpy. Words outside plain Latin
 text, and words holding special-token strings, go to the tokenizer itself.
 """
@@ -21,14 +22,17 @@ from pyspark.sql import SparkSession
 BLOCK_BYTES = 2 << 20
 BATCH_BYTES = 4 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-#: Words whose ids a task remembers at once; their memory stays with a worker, so this bounds it to about 60 MB.
+#: Words or parts whose ids a task remembers at once; their memory stays with a worker, so this bounds it to some tens of MB.
 POOL_WORDS = 200_000
 
 #: Characters whose Unicode classes are settled, so that a plain regular expression splits them as the tokenizer does.
 LETTERS = "A-Za-zªµºÀ-ÖØ-öø-įı-ɏ"
 NUMBERS = "0-9²³¹¼-¾"
 SPACES = r" \t\n\v\f\r"
-PLAIN = re.compile("[\t-\r -~¡-įı-ɏ–—‘’“”…€]*")
+#: Without the two letters (Ⱥ, Ⱦ) whose lower case lies outside this range.
+_PLAIN = r"\t-\r -~¡-įı-ȹȻ-Ƚȿ-ɏ–—‘’“”…€"
+PLAIN = re.compile(f"[{_PLAIN}]*")
+ODD = rf"[^{_PLAIN}]|<\|"
 WORD_PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
 BYTE_PARTS = re.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^{SPACES}{LETTERS}{NUMBERS}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
@@ -61,15 +65,18 @@ class Subwords:
         if not PLAIN.fullmatch(word) or "<|" in word:
             return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         known = self.known
-        return b"".join([known.get(part) or self.merge(part) for part in self.parts.findall(word.lower() if self.lower else word)])
+        return b"".join([known.get(part) or self.remember(part) for part in self.parts.findall(word.lower() if self.lower else word)])
 
-    def merge(self, part: str) -> bytes:
+    def remember(self, part: str) -> bytes:
         if len(self.known) >= POOL_WORDS:
             self.known.clear()
-        ids = array("I", [t.id for t in self.model.tokenize(part.translate(self.alphabet))]).tobytes()
-        self.known[part] = ids
+        ids = self.known[part] = self.merge(part)
         return ids
 
+    def merge(self, part: str) -> bytes:
+        """The ids of a single part of a plain word."""
+        return array("I", [t.id for t in self.model.tokenize(part.translate(self.alphabet))]).tobytes()
+
 
 def word_subwords(path: str) -> Subwords:
     """For vocabularies of lower-cased words that drop white space."""
@@ -82,33 +89,39 @@ def byte_subwords(path: str) -> Subwords:
 
 
 class Pool:
-    """Grows by the ids of every new word; a word is a row number of the pool."""
+    """The ids of all parts of words that a task has met, one after the other; a part is a row number of the pool."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
+    def __init__(self, subwords: Subwords):
+        self.subwords = subwords
         self.clear()
 
     def clear(self) -> None:
         self.row: dict[str, int] = {}
         self.ids, self.ends = array("I"), array("q", [0])
 
-    def rows(self, words: list[str]) -> np.ndarray:
-        out = np.empty(len(words), np.int64)
-        for i, word in enumerate(words):
-            row = self.row.get(word)
-            if row is None:
-                row = self.row[word] = len(self.row)
-                self.ids.frombytes(self.encode(word))
+    def rows(self, parts: list[str], encode: Callable[[str], bytes]) -> np.ndarray:
+        row = self.row
+        for part in parts:
+            if part not in row:
+                row[part] = len(row)
+                self.ids.frombytes(encode(part))
                 self.ends.append(len(self.ids))
-            out[i] = row
-        return out
-
-    def slices(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the given rows after each other, and how many each row has."""
+        return np.fromiter(map(row.__getitem__, parts), np.int64, len(parts))
+
+    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the given words after each other, and how many each word has."""
+        if len(self.row) >= POOL_WORDS:
+            self.clear()
+        odd = pc.match_substring_regex(words, ODD)
+        plain = pc.if_else(odd, "", words)
+        marked = pc.replace_substring_regex(pc.utf8_lower(plain) if self.subwords.lower else plain, self.subwords.parts.pattern, "\x1f\\0")
+        parts, codes, offsets = distinct_words(pc.split_pattern(pc.ascii_ltrim(marked, "\x1f"), "\x1f"))
+        rows = self.rows(parts.to_pylist(), self.subwords.merge)[codes]
+        rows[offsets[:-1][odd.to_numpy(zero_copy_only=False)]] = self.rows(words.filter(odd).to_pylist(), self.subwords)
         ends = np.frombuffer(self.ends, np.int64)
-        starts = ends[rows]
-        lengths = ends[rows + 1] - starts
-        return gather(np.frombuffer(self.ids, np.uint32) if self.ids else np.empty(0, np.uint32), starts, lengths), lengths
+        lengths = ends[rows + 1] - ends[rows]
+        ids = gather(np.frombuffer(self.ids, np.uint32) if self.ids else np.empty(0, np.uint32), ends[rows], lengths)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(lengths)])[offsets])
 
 
 def gather(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -137,11 +150,10 @@ def distinct_words(lists: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def encode_block(texts: pa.Array, pool: Pool) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts of a block after each other, and the offsets of the texts in them."""
-    if len(pool.row) >= POOL_WORDS:
-        pool.clear()
     words, codes, offsets = distinct_words(pc.ascii_split_whitespace(texts))
-    ids, lengths = pool.slices(pool.rows(words.to_pylist())[codes])
-    return ids, np.concatenate([[0], np.cumsum(lengths)])[offsets]
+    ids, lengths = pool(words)
+    starts = np.cumsum(lengths) - lengths
+    return gather(ids, starts[codes], lengths[codes]), np.concatenate([[0], np.cumsum(lengths[codes])])[offsets]
 
 
 def bound_batches(spark: SparkSession, most: int = BATCH_BYTES) -> None:
