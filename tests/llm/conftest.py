@@ -4,7 +4,7 @@ import pytest
 ODD = [
     None, "", " ", "  a  b ", "<|endoftext|> hello<|ENDOFTEXT|>x <|startoftext|>", "a\n <|endoftext|> b",
     "İstanbul ΣΑΣ ς 汉字 🙂 x y\x85z\x1cq é it's IT'S ''s 12½ ²3", "x" * 5000, "\n\n", "don't  \t we'll", "a\n  b \n c\t ",
-    "a \nb\n c", "same text", "same text", "tab\tand\x1funit \x1f sep", "word " * 3000, "l'été — “quoted” text… 3€", "a   b",
+    "a \nb\n c", "same text", "same text", "tab\tand\x1funit \x1f sep", "word " * 3000, "l'été — “quoted” text… 3€", "a   b", "Ⱥb aȾ ȺȾ",
 ]
 
 
