@@ -502,6 +502,12 @@ def growth_forest_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth_forest(spark, growth_features_table(spark, data_dir))
 
 
+def growth_importance_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.forests import growth_importance
+
+    return growth_importance(growth_features_table(spark, data_dir))
+
+
 def _boosting_rows(spark, data_dir):
     from terrapanel.plans.forests import boosting_panel
     from terrapanel.sources.survey import parent_survey

@@ -2,8 +2,8 @@
 
 Splits use a seeded hash of the row key, so a row lands on the same side on
 every run and every executor. Out-of-bag scores come from ensembles fitted on
-hashed Poisson bags; permutation importance stacks all (feature, repeat)
-variants into one table scored by one ``transform``; SHAP values are computed
+hashed Poisson bags; permutation importance moves values between numbered rows
+by an equi-join and scores all variants by one ``transform``; SHAP values are computed
 inside the tasks from the fitted trees, which are small.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from itertools import combinations
 
 import numpy as np
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from terrapanel.session import materialize
+
 MASK = 2**53
 
 
@@ -90,35 +93,55 @@ def out_of_bag_predictions(df: DataFrame, key: str, label: str, bags: int = 8, t
     return preds.groupBy(key).agg(F.avg("_p").alias("oob_prediction"))
 
 
-def permutation_importance(model, df: DataFrame, key: str, cols: list[str], label: str, repeats: int = 20, seed: int = 42) -> DataFrame:
-    """Mean and population sd of the MAE increase when one column is shuffled.
-
-    Every (feature, repeat) variant is a copy of the rows with that column
-    taken from a seeded random permutation of the rows; all variants are
-    stacked and scored by one ``transform``.
+def numbered_rows(df: DataFrame, key: str, seed: int, out: str = "_row") -> DataFrame:
+    """``df``, written once in the order of a seeded hash of its key, with numbers from 0 in column ``out``."""
+    placed = materialize(df.orderBy(F.xxhash64(key, F.lit(seed)), key).withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftright("_place", 33))
+    # One row per partition: running totals over these rows are cheap.
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    number = F.col("_before") + F.col("_place").bitwiseAND(F.lit(2**33 - 1))
+    return placed.join(F.broadcast(before), "_part").withColumn(out, number).drop("_part", "_place", "_before")
+
+
+def one_to_one_maps(n: int, count: int, seed: str) -> list[tuple[int, int]]:
+    """Pairs (a, b) for which ``i -> (a * i + b) % n`` rearranges the numbers below ``n``, within 64 bits."""
+    rng = random.Random(seed)
+    most = max(1, min(n - 1, 2**62 // n))
+    maps = []
+    while len(maps) < count:
+        a = rng.randint(1, most)
+        if math.gcd(a, n) == 1:
+            maps.append((a, rng.randrange(n)))
+    return maps
+
+
+def permutation_importance(model, df: DataFrame, key: str, cols: list[str], label: str, repeats: int = 20, seed: int = 42, measure: str = "mae") -> DataFrame:
+    """Mean and population sd of how much worse the model gets when one column is shuffled.
+
+    ``measure`` is ``mae`` (increase of the mean absolute error) or ``r2`` (loss
+    of R-squared; null if the label is constant). Rows are numbered once; each
+    value then goes to another row by a seeded one-to-one map of the numbers, so
+    a shuffle is an equi-join on row numbers. No rows give no features.
     """
-    base = df.select(key, label, *cols)
-    variants = base.select(
-        "*", F.explode(F.array(*[F.struct(F.lit(c).alias("_feature"), F.lit(r).alias("_rep")) for c in cols for r in range(repeats)])).alias("_v")
-    ).select("*", "_v._feature", "_v._rep").drop("_v")
-    # Within each variant, the row at key-order position i takes the value of the
-    # row at position i of a seeded random order: a permutation, one task per variant.
-    by_key = Window.partitionBy("_feature", "_rep").orderBy(key)
-    by_hash = Window.partitionBy("_feature", "_rep").orderBy(F.xxhash64(key, "_feature", "_rep", F.lit(seed)), key)
-    chosen = F.coalesce(*[F.when(F.col("_feature") == c, F.col(c)) for c in cols])
-    a = variants.withColumn("_pos", F.row_number().over(by_key))
-    b = variants.select("_feature", "_rep", F.row_number().over(by_hash).alias("_pos"), chosen.alias("_donor"))
-    mixed = a.join(b, ["_feature", "_rep", "_pos"])
+    rows = materialize(numbered_rows(df.select(key, label, *cols), key, seed))
+    n = rows.count()
+    given = []
     for c in cols:
-        mixed = mixed.withColumn(c, F.when(F.col("_feature") == c, F.col("_donor")).otherwise(F.col(c)))
-    mixed = assemble(mixed.drop("_donor", "_pos"), cols)
-    scored = model.transform(mixed)
-    mae = scored.groupBy("_feature", "_rep").agg(F.avg(F.abs(F.col(label) - F.col("prediction"))).alias("_mae"))
-    ref = model.transform(assemble(base, cols)).agg(F.avg(F.abs(F.col(label) - F.col("prediction"))).alias("_ref"))
-    out = mae.crossJoin(F.broadcast(ref)).groupBy(F.col("_feature").alias("feature")).agg(
-        F.avg(F.col("_mae") - F.col("_ref")).alias("importance"), F.stddev_pop(F.col("_mae") - F.col("_ref")).alias("importance_sd")
-    )
-    return out
+        maps = [F.struct(F.lit(r).alias("rep"), F.lit(a).cast("long").alias("a"), F.lit(b).cast("long").alias("b")) for r, (a, b) in enumerate(one_to_one_maps(max(n, 1), repeats, f"{seed} {c}"))]
+        given.append(F.struct(F.lit(c).alias("_feature"), F.col(c).cast("double").alias("_value"), F.array(*maps).alias("_maps")))
+    values = rows.select("_row", F.inline(F.array(*given))).select("_row", "_feature", "_value", F.explode("_maps").alias("_map"))
+    target = (F.col("_row") * F.col("_map.a") + F.col("_map.b")) % F.lit(max(n, 1))
+    mixed = rows.join(values.select(target.alias("_row"), "_feature", F.col("_map.rep").alias("_rep"), "_value"), "_row")
+    for c in cols:
+        mixed = mixed.withColumn(c, F.when(F.col("_feature") == c, F.col("_value")).otherwise(F.col(c)))
+
+    miss = F.col(label) - F.col("prediction")
+    error = {"mae": F.avg(F.abs(miss)), "r2": F.try_divide(F.avg(miss * miss), F.var_pop(label))}[measure]
+    whole = model.transform(assemble(rows, cols)).agg(error.alias("_whole"))
+    worse = model.transform(assemble(mixed, cols)).groupBy("_feature", "_rep").agg(error.alias("_error")).crossJoin(F.broadcast(whole))
+    increase = F.col("_error") - F.col("_whole")
+    return worse.groupBy(F.col("_feature").alias("feature")).agg(F.avg(increase).alias("importance"), F.stddev_pop(increase).alias("importance_sd"))
 
 
 # ---------------------------------------------------------------- SHAP

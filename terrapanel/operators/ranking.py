@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_RESOLUTION = 64
+BUCKET_RESOLUTION = 512
+SMALLEST_SCALE = 1e-6
 
 
 def _spread(v: Column) -> Column:
-    """A non-decreasing map that evens out heavy tails: sign(v) * ln(1 + |v|)."""
-    return F.signum(v) * F.log1p(F.abs(v))
+    """A non-decreasing map that is logarithmic down to values of about ``SMALLEST_SCALE``, and linear around zero."""
+    return F.signum(v) * F.log1p(F.abs(v) / SMALLEST_SCALE)
 
 
 def value_bucket(v: Column, resolution: int = BUCKET_RESOLUTION) -> Column:
@@ -25,8 +26,9 @@ def value_bucket(v: Column, resolution: int = BUCKET_RESOLUTION) -> Column:
 
     A non-decreasing function of the value alone, so equal values share a
     bucket, buckets are ordered like their values, and the result is the same
-    in every branch of a plan and on every recomputation. Between 0.01 and 1e12
-    there are about ``28 * resolution`` buckets.
+    in every branch of a plan and on every recomputation. A bucket spans about
+    0.2% of its values' size, so shares and rates near zero spread as well as
+    large amounts do. There are about ``41 * resolution`` buckets up to 1e12.
     """
     return F.floor(_spread(v.cast("double")) * resolution).cast("long")
 

@@ -129,3 +129,29 @@ def test_sparse_logistic_end_to_end_on_built_features(spark):
     assert np.isclose(first["odds_ratio"], np.exp(first["coefficient"]))
     assert first["n"] == n and first["auc"] > 0.85 and first["cv_auc"] > 0.8
     assert 0.01 <= first["c"] <= 100
+
+
+class _Linear:
+    """Predicts 3a + b, whatever the fit."""
+
+    def transform(self, df):
+        return df.withColumn("prediction", 3 * F.col("a") + F.col("b"))
+
+
+def test_shuffled_values_keep_the_column_and_rank_the_planted_feature_first(spark):
+    rng = np.random.default_rng(4)
+    rows = [(f"k{i}", float(a), float(b), float(c), float(3 * a + b)) for i, (a, b, c) in enumerate(rng.normal(size=(300, 3)))]
+    df = spark.createDataFrame(rows, "key string, a double, b double, c double, y double").repartition(5)
+    numbers = sorted(r["_row"] for r in trees.numbered_rows(df, "key", 1).collect())
+    assert numbers == list(range(300))
+    for n in (1, 2, 12, 300):
+        for a, b in trees.one_to_one_maps(n, 5, "s"):
+            assert sorted((a * i + b) % n for i in range(n)) == list(range(n))
+    x = np.array([r[1:4] for r in rows])
+    for measure in ("mae", "r2"):
+        got = {r["feature"]: r for r in trees.permutation_importance(_Linear(), df, "key", ["a", "b", "c"], "y", 10, 1, measure).collect()}
+        assert got["a"]["importance"] > got["b"]["importance"] > 0 and abs(got["c"]["importance"]) < 1e-9
+    # The mean squared difference of two independent draws is twice the variance.
+    expected = 2 * 9 * x[:, 0].var() / np.var([r[4] for r in rows])
+    assert abs(got["a"]["importance"] / expected - 1) < 0.15
+    assert trees.permutation_importance(_Linear(), df.limit(0), "key", ["a", "b"], "y", 2, 1).count() == 0

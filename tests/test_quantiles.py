@@ -35,3 +35,15 @@ def test_ranks_when_the_key_repeats_a_group_column(spark):
     df = spark.createDataFrame([(1, "a", 0.2), (2, "a", 0.9), (3, "b", 0.5), (4, "b", 0.5)], "id int, g string, p double")
     got = {r["id"]: r["r"] for r in with_ranks(df, ["id", "g"], {"p": "r"}, kind="asc_average", by=["g"]).collect()}
     assert got == {1: 1.0, 2: 2.0, 3: 1.5, 4: 1.5}
+
+
+def test_small_values_spread_over_many_rank_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from terrapanel.operators.ranking import value_bucket
+
+    values = spark.range(10_000).select((F.col("id") / 1e6).alias("v"))
+    sizes = [r["count"] for r in values.groupBy(value_bucket(F.col("v")).alias("b")).count().collect()]
+    assert len(sizes) > 1000 and max(sizes) <= 25
+    ordered = [r["b"] for r in spark.range(-500, 500).select((F.col("id") / 7).alias("v")).select("v", value_bucket(F.col("v")).alias("b")).orderBy("v").collect()]
+    assert ordered == sorted(ordered)
