@@ -3,9 +3,11 @@
 A text is the weighted set of its word shingles, the weight being how often a
 shingle occurs. Its signature estimates the probability Jaccard similarity: each
 register holds the shingle that arrives there first in a Poisson process whose
-rates are the weights. Texts that agree in all registers of a band share a
-bucket. Within a bucket the whole shingle sets are compared, and texts that are
-similar enough, directly or through others, form a class.
+rates are the weights. A second signature gives all shingles the weight 1 and so
+estimates the plain Jaccard similarity of the sets, however often a passage
+repeats. Texts that agree in all registers of a band share a bucket. Within a
+bucket the whole shingle sets are compared, and texts that are similar enough,
+directly or through others, form a class.
 
 Equal texts count once throughout. Buckets with the same members in several bands
 are compared once. Large buckets are split into blocks that share a central text;
@@ -112,7 +114,10 @@ def band_hashes(signature: np.ndarray) -> np.ndarray:
 
 
 def sketch(text: Column | str) -> Column:
-    """The band hashes of each text, an empty array for texts without words."""
+    """The distinct band hashes of each text, by weighted and by plain shingles; an empty array for texts without words.
+
+    Both signatures number their bands alike: they are the same for a text in which no shingle repeats.
+    """
 
     @F.arrow_udf("array<long>")
     def bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -121,13 +126,17 @@ def sketch(text: Column | str) -> Column:
             for block in blocks(texts):
                 number, shingle, count = weighted_shingles(block)
                 filled, number = np.unique(number, return_inverse=True)
-                hashes = band_hashes(signatures(len(filled), number, shingle, count.astype(float))).view(np.int64)
-                sizes = np.zeros(len(block) + 1, np.int32)
-                sizes[filled + 1] = BANDS
-                out.append(pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(hashes.ravel())))
+                plain = band_hashes(signatures(len(filled), number, shingle, np.ones(len(number))))
+                again = np.isin(number, number[count > 1])
+                repeating, place = np.unique(number[again], return_inverse=True)
+                weighted = band_hashes(signatures(len(repeating), place, shingle[again], count[again].astype(float)))
+                owner = np.repeat(np.concatenate([filled, filled[repeating]]), BANDS)
+                hashes = np.concatenate([plain, weighted]).ravel().view(np.int64)[np.argsort(owner, kind="stable")]
+                ends = np.cumsum(np.bincount(owner + 1, minlength=len(block) + 1))
+                out.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes)))
             yield pa.concat_arrays(out or [pa.array([], pa.list_(pa.int64()))])
 
-    return bands(text)
+    return F.array_distinct(bands(text))
 
 
 def shingle_set(text: Column | str) -> Column:

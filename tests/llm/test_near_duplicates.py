@@ -38,6 +38,9 @@ def test_classes_equal_brute_force(spark):
     rng = random.Random(7)
     texts = [*copies(rng, 60, 200, 3), *copies(rng, 10, 150, 1), *copies(rng, 2, 400, 2), *(" ".join(f"u{rng.randrange(999)}" for _ in range(60)) for _ in range(40))]
     texts += [None, None, "", " \n", "one two", "One  two", "one", "same five words are here", "same five words are here", "line " * 3000, "line " * 2000]
+    for _ in range(12):
+        body, line = (" ".join(f"r{rng.randrange(10**6)}" for _ in range(n)) for n in (500, 20))
+        texts += [f"{body} {line}", f"{body}{f' {line}' * 50}"]
     rng.shuffle(texts)
     docs = list(enumerate(texts))
     table = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, class_id int").repartition(4)
