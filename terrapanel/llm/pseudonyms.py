@@ -5,12 +5,19 @@ dates, ...) is read as a number within the set of all values of its format, move
 by a keyed permutation of that set, and written back in the same format. Equal
 values get equal pseudonyms in every document, different ones stay different,
 and no value stays as it is. Whoever holds the key can undo it.
+
+Dates have a year of four digits, first or last. With the year last, slashes mean
+month first, dots and hyphens day first, and the other order is read where that is
+no date. Dates with one-digit parts or in the other order have a smaller set of
+values, so their pseudonyms differ from those of the same day in a full format.
+Account numbers may be printed with single spaces.
 """
 
 from __future__ import annotations
 
 import re
 import secrets
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date
 from hashlib import blake2b
@@ -26,6 +33,13 @@ from terrapanel.llm.subwords import blocks
 ROUNDS = 8
 KEY_SETTING = "spark.terrapanel.pseudonyms.key"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+#: The countries whose international bank account numbers have so many characters: where a printed number ends.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
 
 
 class Feistel:
@@ -78,6 +92,7 @@ class Pseudonyms:
     def __init__(self, key: bytes, step: int = 1):
         self.key, self.step = key, step
         self.known: dict[tuple[str, str], str | None] = {}
+        self.calendars: dict[tuple[int, int, int], list[int]] = {}
 
     def number(self, x: int, size: int, kind: str) -> int:
         return Feistel(self.key, kind, size).next(x, self.step)
@@ -112,11 +127,13 @@ class Pseudonyms:
         return self.digits(m[0], "card", lambda d: (p := self.characters(d[:-1], "card")) + luhn_digit(p))
 
     def account(self, m: re.Match) -> str | None:
-        country, check, account = m[0][:2], m[0][2:4], m[0][4:]
+        whole = m[0].replace(" ", "")
+        country, check, account = whole[:2], whole[2:4], whole[4:]
         if account_check(country, account) != check:
             return None
         account = self.characters(account, "account")
-        return country + account_check(country, account) + account
+        new = iter(country + account_check(country, account) + account)
+        return "".join(c if c == " " else next(new) for c in m[0])
 
     def address(self, m: re.Match) -> str | None:
         parts = m[0].split(".")
@@ -147,23 +164,39 @@ class Pseudonyms:
         area, group = divmod(x, 99)
         return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
 
+    def calendar(self, last_month: int, first_day: int, last_day: int) -> list[int]:
+        """All dates up to this month of their year and between these days of their month, in order."""
+        key = (last_month, first_day, last_day)
+        if key not in self.calendars:
+            dates = ((x, date.fromordinal(x)) for x in range(FIRST_DAY, LAST_DAY + 1))
+            self.calendars[key] = [x for x, d in dates if d.month <= last_month and first_day <= d.day <= last_day]
+        return self.calendars[key]
+
     def day(self, m: re.Match) -> str | None:
-        a, b, c = re.split("[-./]", m[0])
-        year, month, day = (a, b, c) if len(a) == 4 else (c, a, b) if "/" in m[0] else (c, b, a)
+        """Each part keeps its length. A date in the less usual order has a day after the 12th and keeps one, so that it is read alike again."""
+        parts = re.split("[-./]", m[0])
+        year, month, day = (0, 1, 2) if len(parts[0]) == 4 else (2, 0, 1) if "/" in m[0] else (2, 1, 0)
+        swapped = year == 2 and int(parts[month]) > 12
+        if swapped:
+            month, day = day, month
         try:
-            old = date(int(year), int(month), int(day)).toordinal()
+            old = date(*(int(parts[i]) for i in (year, month, day))).toordinal()
         except ValueError:
             return None
         if not FIRST_DAY <= old <= LAST_DAY:
             return None
-        new = date.fromordinal(FIRST_DAY + self.number(old - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "day"))
-        return new.strftime("%Y-%m-%d" if len(a) == 4 else "%m/%d/%Y" if "/" in m[0] else "%d.%m.%Y").replace("-", m[0][4] if len(a) == 4 else "-")
+        dates = self.calendar(9 if len(parts[month]) == 1 else 12, 13 if swapped else 1, 9 if len(parts[day]) == 1 else 31)
+        new = date.fromordinal(dates[self.number(bisect_left(dates, old), len(dates), "day")])
+        for i, x in ((year, new.year), (month, new.month), (day, new.day)):
+            parts[i] = f"{x:0{len(parts[i])}d}"
+        return m[0][len(parts[0])].join(parts)
 
     def replace(self, text: str) -> tuple[str, list[dict]]:
         """The text with pseudonyms, and the ``kind``, ``start`` and ``end`` of each in it."""
         found: list[dict] = []
         out, at, length = [], 0, 0
-        for m in PERSONAL.finditer(text):
+        m = PERSONAL.search(text)
+        while m:
             key = (m.lastgroup, m[0])
             if key not in self.known:
                 if len(self.known) >= 100_000:
@@ -174,14 +207,19 @@ class Pseudonyms:
                 found.append({"kind": m.lastgroup, "start": length, "end": length + len(new)})
                 out += [text[at : m.start()], new]
                 at, length = m.end(), length + len(new)
+            # What only looks like a spaced account number may hold other values.
+            m = PERSONAL.search(text, m.start() + 4 if new is None and m.lastgroup == "account" and " " in m[0] else m.end())
         return "".join([*out, text[at:]]), found
 
 
+PRINTED_ACCOUNT = "|".join(rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:\ ?[A-Z0-9]){{{n - 4}}}\b" for n, countries in ACCOUNT_LENGTHS.items())
 #: Candidates; each kind's method checks them.
 PERSONAL = re.compile(
     r"""(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
-    |(?P<account>\b[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}\b)
-    |(?P<day>(?<![\w./-])(?:[0-9]{4}(?P<s>[-./])[0-9]{2}(?P=s)[0-9]{2}|[0-9]{2}(?P<t>[./])[0-9]{2}(?P=t)[0-9]{4})(?![\w/-]))
+    |(?P<account>\b(?=[A-Z]{2}[0-9]{2})(?:"""
+    + PRINTED_ACCOUNT
+    + r"""|[A-Z0-9]{15,34})\b)
+    |(?P<day>(?<![\w./-])(?:[0-9]{4}(?P<s>[-./])[0-9]{1,2}(?P=s)[0-9]{1,2}|[0-9]{1,2}(?P<t>[-./])[0-9]{1,2}(?P=t)[0-9]{4})(?![\w/-]))
     |(?P<address>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9]))
     |(?P<person>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))
     |(?P<card>(?<![\w.+])(?:[0-9]{13,19}|[0-9]{4}(?P<u>[\ -])[0-9]{4}(?P=u)[0-9]{4}(?P=u)[0-9]{1,7}|[0-9]{4}(?P<v>[\ -])[0-9]{6}(?P=v)[0-9]{5})(?!\w))
@@ -189,7 +227,7 @@ PERSONAL = re.compile(
     re.VERBOSE,
 )
 #: Every text with a candidate matches this.
-HINT = r"@[A-Za-z0-9]|[0-9][0-9./ ()-]{5,}[0-9]|[A-Z]{2}[0-9]{2}[A-Z0-9]{11}"
+HINT = r"@[A-Za-z0-9]|[0-9][0-9./ ()-]{5,}[0-9]|[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11}"
 
 
 def pseudonymize(text: Column | str, key: bytes, step: int = 1) -> Column:

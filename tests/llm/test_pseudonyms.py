@@ -33,6 +33,24 @@ def test_values_change_within_their_format_and_come_back():
     assert Pseudonyms(b"other").replace(TEXT)[0] != new
 
 
+def test_common_forms_of_dates_and_accounts():
+    # Made-up personal values.
+    old = ["25/12/1990", "3/7/1990", "17/3/1990", "25-12-1990", "12-25-1990", "1.2.1990", "1990-3-7", "DE89 3704 0044 0532 0130 00", "ES91 2100 0418 4502 0005 1332", "DE89370400440532013000"]
+    text = " AND 2024 ".join(old)
+    new, found = Pseudonyms(KEY).replace(text)
+    parts = [new[f["start"] : f["end"]] for f in found]
+    assert " AND 2024 ".join(parts) == new and all(a != b for a, b in zip(old, parts, strict=True))
+    assert [re.sub("[0-9]", "9", p) for p in parts] == [re.sub("[0-9]", "9", p) for p in old]
+    assert parts[7].replace(" ", "") == parts[9] and account_check(parts[9][:2], parts[9][4:]) == parts[9][2:4]
+    assert Pseudonyms(KEY, -1).replace(new)[0] == text
+    days = [f"{d}/{m}/{y}" for y in (1990, 2024) for m in range(1, 13) for d in range(1, 29)]
+    there, back = Pseudonyms(KEY), Pseudonyms(KEY, -1)
+    changed = [there.replace(d)[0] for d in days]
+    assert len({*changed}) == len(days) and [back.replace(d)[0] for d in changed] == days
+    assert Pseudonyms(KEY).replace("31/4/1990 30-02-1990 0/7/1990 DE88 3704 0044 0532 0130 00")[1] == []
+    assert [f["kind"] for f in Pseudonyms(KEY).replace("order DE12 4539578763621486 17")[1]] == ["card"]
+
+
 def test_what_fails_its_check_stays(spark):
     assert Pseudonyms(KEY).replace(KEPT) == (KEPT, [])
     docs = spark.createDataFrame([(1, TEXT, "a"), (2, KEPT, "b"), (3, None, "c"), (4, "", "d"), (1, TEXT, "a"), (5, "é 🙂 " * 9000 + TEXT, None)], "doc_id long, text string, found string")
