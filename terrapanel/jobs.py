@@ -451,8 +451,11 @@ def export_atlas_records_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_atlas_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from terrapanel.plans.atlas import outlier_atlas
+    from terrapanel.plans.forests import forest_residuals
+    from terrapanel.session import materialize
 
-    return outlier_atlas(mobility_features_table(spark, data_dir))
+    features = materialize(mobility_features_table(spark, data_dir))
+    return outlier_atlas(features, materialize(forest_residuals(features)))
 
 
 # ---------------------------------------------------------------- forests and boosting

@@ -68,12 +68,12 @@ def export_records(mob: DataFrame, overrides: DataFrame | None = None, n: int =
     return rows.select("area_key", "side", "parent_name", "area_name", record.alias("record")).withColumn("order", order.cast("int"))
 
 
-def outlier_atlas(features: DataFrame, n: int = 18) -> DataFrame:
-    """Tagged records of the mobility tails and the tails of the residual from the mobility trend line."""
-    fit = features.where(F.col("start_index").isNotNull()).agg(
-        F.regr_slope(F.col("mobility"), F.col("start_index")).alias("_b"), F.regr_intercept(F.col("mobility"), F.col("start_index")).alias("_a")
-    )
-    rows = features.crossJoin(F.broadcast(fit)).withColumn("residual", F.col("mobility") - (F.col("_a") + F.col("_b") * F.col("start_index")))
+def outlier_atlas(features: DataFrame, residuals: DataFrame, n: int = 18) -> DataFrame:
+    """Tagged records of the mobility tails and the tails of the model's ``residual`` by ``area_key``.
+
+    Areas that the model could not use have no residual and appear by mobility only.
+    """
+    rows = features.join(residuals.select("area_key", "residual"), "area_key", "left")
     mob = extremes(rows, "mobility", "area_key", n, "mobility_top", "mobility_bottom")
     res = extremes(rows, "residual", "area_key", n, "residual_top", "residual_bottom")
     picked = mob.unionByName(res)

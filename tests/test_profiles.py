@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrapanel.models.partials import summed
+from terrapanel.plans.atlas import outlier_atlas
 from terrapanel.plans.classification import held_out_scores
 from terrapanel.plans.panels import parent_panel
 from terrapanel.plans.profiles import combined_leaderboard, extract_completeness, first_and_last, mobility_transitions, residual_profile
@@ -61,6 +62,17 @@ def test_transitions_and_residual_groups(spark):
     assert got["middle"].areas == 12 and got["middle"].avg_residual == 59.5
 
 
+def test_atlas_lists_the_largest_model_residuals(spark):
+    measures = ("bachelors_or_higher_pct", "gdp_per_head_2023", "population_growth_pct", "poverty_pct")
+    features = spark.range(9).select(
+        F.format_string("%08d", "id").alias("area_key"), F.lit("Area").alias("area_name"), F.col("id").cast("double").alias("mobility"), F.col("id").cast("double").alias("start_index"),
+        F.lit("mixed").alias("engine"), *[F.lit(1.0).alias(c) for c in measures],
+    )
+    residuals = spark.createDataFrame([(f"{i:08d}", r) for i, r in enumerate([0.0, 3.0, -40.0, 1.0, 50.0, 2.0, -1.0, 0.5])], "area_key string, residual double")
+    got = {r.list: (r.area_key, r.residual) for r in outlier_atlas(features, residuals, 1).collect()}
+    assert got == {"mobility_top": ("00000008", None), "mobility_bottom": ("00000000", 0.0), "residual_top": ("00000004", 50.0), "residual_bottom": ("00000002", -40.0)}
+
+
 def test_every_measure_has_a_spearman_row(spark):
     rows = spark.createDataFrame([("a", 1.0, 2.0, None), ("b", 2.0, 3.0, None), ("c", 3.0, 9.0, 1.0)], "area_key string, mobility double, x1 double, x2 double")
     got = {r.measure: (r.n, r.rho, r.direction) for r in spearman_screen(rows, "mobility", ["x1", "x2"]).collect()}
