@@ -62,8 +62,10 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 5, block: i
     """Per query its ``k`` candidates of largest inner product: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``values`` (array of long). Vectors meet
-    only those of as many components, and never one of their own id.
+    only those of as many components, and never one of their own id. A query id
+    that is repeated is asked once, with the least of its vectors.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("values").alias("values"))
     n_blocks = max(1, math.ceil(candidates.count() / block))
     n_groups = max(1, math.ceil(queries.count() / group))
 

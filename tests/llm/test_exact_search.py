@@ -24,6 +24,13 @@ def test_equals_brute_force_with_ties_and_odd_vectors(spark):
     assert top_products(vectors.limit(0), vectors).count() == 0
 
 
+def test_repeated_queries_get_all_their_matches(spark):
+    rows = [(i, [i, 1]) for i in range(9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, values array<long>")
+    asked = vectors.unionByName(vectors.filter("vec_id < 3"))
+    assert sorted(map(tuple, top_products(asked, vectors, 5).collect())) == brute(rows, 5)
+
+
 def test_large_values_stay_exact(spark):
     rows = [(0, [2**30 + 1, 1]), (1, [2**30 + 1, 2]), (2, [2**30 + 1, 3])]
     vectors = spark.createDataFrame(rows, "vec_id long, values array<long>")
