@@ -25,10 +25,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents with nearly the same text the one with the smallest id stays."""
-    copies = near_duplicates(docs).filter("doc_id != class_id").select("doc_id").distinct()
-    copies.write.parquet(path := run_folder(spark, "copies"))
-    return docs.join(checked_broadcast(spark.read.parquet(path)), "doc_id", "left_anti").select(docs.columns)
+    """Of documents with nearly the same text the one with the smallest id stays.
+
+    Rows are told apart by a written number, since ids may be null or repeated. A row without an id stays only if none of its class has one.
+    """
+    docs.withColumn("copy_row", F.monotonically_increasing_id()).write.parquet(path := run_folder(spark, "numbered"))
+    numbered = spark.read.parquet(path)
+    classes = near_duplicates(numbered.select(F.col("copy_row").alias("doc_id"), "text"))
+    classes.filter("doc_id != class_id").selectExpr("doc_id AS copy_row", "class_id").write.parquet(path := run_folder(spark, "copies"))
+    others = spark.read.parquet(path)
+    members = others.unionByName(others.select(F.col("class_id").alias("copy_row"), "class_id").distinct())
+    members = members.join(numbered.select("copy_row", "doc_id"), "copy_row")
+    kept = members.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "copy_row"))["copy_row"].alias("copy_row"))
+    members.join(kept, "copy_row", "left_anti").select("copy_row").write.parquet(path := run_folder(spark, "dropped"))
+    return numbered.join(checked_broadcast(spark.read.parquet(path)), "copy_row", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
