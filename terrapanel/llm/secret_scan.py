@@ -93,8 +93,18 @@ def secret_digests(findings: DataFrame, path: str = "doc_id") -> DataFrame:
     return findings.select(path, *(count(kind) for kind, *_ in RULES), F.sha2(spelled, 256).alias("base_sha256"), spelled.alias("spans"))
 
 
-def document_secrets_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_secrets_table(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """The secrets of every document.
+
+    ``ledger`` names a lasting folder: contents that it knows are not scanned again, new ones are added. Only one
+    run at a time may use it. Without it all contents are scanned.
+    """
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    ledger = run_folder(spark, "secret-ledger")
-    scan_unseen(docs).write.parquet(ledger)
+    known = None
+    if ledger is None:
+        ledger = run_folder(spark, "secret-ledger")
+    else:
+        spark.createDataFrame([], f"blob binary, rules string, spans {SPANS}").write.mode("append").parquet(ledger)  # so that it exists
+        known = spark.read.parquet(ledger)
+    scan_unseen(docs, known).write.mode("append").parquet(ledger)
     return secret_digests(findings_by_path(docs, spark.read.parquet(ledger), "doc_id"))

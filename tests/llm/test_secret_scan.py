@@ -1,6 +1,6 @@
 import re
 
-from terrapanel.llm.secret_scan import findings_by_path, scan_unseen, secret_digests
+from terrapanel.llm.secret_scan import document_secrets_table, findings_by_path, scan_unseen, secret_digests
 
 #: Made-up credentials.
 TEXTS = [
@@ -27,3 +27,13 @@ def test_findings_reach_every_path_and_known_blobs_are_skipped(spark):
     more = docs.unionByName(spark.createDataFrame([(99, "token: newnewnew", "")], docs.schema))
     assert scan_unseen(more, ledger).count() == 1
     assert scan_unseen(more, ledger, rules="2").count() == ledger.count() + 1
+
+
+def test_a_lasting_ledger_grows_by_new_contents_only(spark, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    for n in (4, 7, 7):
+        docs = spark.createDataFrame([*enumerate(TEXTS[:n])], "doc_id long, text string")
+        docs.write.mode("overwrite").parquet(str(tmp_path / "documents.parquet"))
+        got = document_secrets_table(spark, str(tmp_path), ledger).collect()
+        assert {r.doc_id: r.spans for r in got} == {i: base(t) for i, t in enumerate(TEXTS[:n])}
+        assert spark.read.parquet(ledger).count() == len({t or "" for t in TEXTS[:n]})
