@@ -1,8 +1,10 @@
 """Spark jobs against independent DuckDB SQL on the same tables."""
 
+import os
+
 import pytest
 
-from helpers import assert_same_rows, duck, rows_of_spark, rows_of_sql
+from helpers import assert_same_rows, data_root, duck, rows_of_spark, rows_of_sql
 from terrapanel import jobs
 from terrapanel.reference_sql import ORACLES
 
@@ -43,9 +45,6 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_matches_reference_sql(spark, name, scale):
-    from conftest import data_root
-    import os
-
     data_dir = os.path.join(data_root(), scale)
     job, key = CASES[name]
     cols, got = rows_of_spark(job(spark, data_dir))
@@ -55,9 +54,6 @@ def test_matches_reference_sql(spark, name, scale):
 
 def test_odd_tables(spark):
     """The small copy with nulls, repeated rows and repeated keys."""
-    from conftest import data_root
-    import os
-
     data_dir = os.path.join(data_root(), "odd")
     for name in ("area_output_panel", "window_breakouts", "urban_classes", "output_concentration", "extremes_by_year",
                  "ingest_survey_profiles", "describe_measures", "winsorize_features", "survey_correlation_matrix"):
