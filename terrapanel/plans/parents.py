@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrapanel.functions.numeric import safe_div
+from terrapanel.models.cells import CELL_ROWS, nearest_rows
 from terrapanel.operators.ranking import top_k_per_group, with_ranks
 from terrapanel.session import materialize
 from terrapanel.sources.sheets import CAPITAL_CODE, parent_gdp_long
@@ -74,32 +75,16 @@ def parent_leaderboard(state_gdp: DataFrame) -> DataFrame:
     return vals.select(F.row_number().over(w).cast("int").alias("rank"), "name", "gdp_billions")
 
 
-def nearest_by_value(df: DataFrame, key: str, value: str, k: int = 3) -> DataFrame:
-    """For each row, the ``k`` other rows with the smallest absolute difference in ``value``.
+def nearest_by_value(df: DataFrame, key: str, value: str, k: int = 3, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """For each row, the ``k`` other rows with the smallest absolute difference in ``value``; ties go to the smaller peer key.
 
-    The nearest rows lie among the ``k`` + ties neighbours on each side of a row
-    in value order, so candidates come from lag/lead over that order, not from
-    all pairs. Ties in distance go to the smaller peer key.
+    Values are cut into ranges of about ``cell_rows`` rows, each searched by itself; a row also asks the ranges beside
+    its own that could hold nearer ones.
     """
-    rows = df.where(F.col(value).isNotNull()).select(key, value)
-    ties = rows.groupBy(value).count().agg(F.max("count").alias("t")).collect()[0]["t"] or 1
-    reach = k + int(ties) - 1
-    w = Window.orderBy(F.col(value), F.col(key))
-    cols = []
-    for off in range(1, reach + 1):
-        for side, fn in (("b", F.lag), ("a", F.lead)):
-            cols.append(fn(key, off).over(w).alias(f"_{side}{off}k"))
-            cols.append(fn(value, off).over(w).alias(f"_{side}{off}v"))
-    near = rows.select(key, value, *cols)
-    cands = [
-        F.struct(F.col(f"_{side}{off}k").alias("peer"), F.col(f"_{side}{off}v").alias("peer_value"))
-        for off in range(1, reach + 1) for side in ("b", "a")
-    ]
-    ex = near.select(key, value, F.explode(F.array(*cands)).alias("c")).select(key, value, "c.peer", "c.peer_value")
-    ex = ex.where(F.col("peer").isNotNull()).withColumn("abs_diff", F.abs(F.col(value) - F.col("peer_value")))
-    pick = Window.partitionBy(key).orderBy(F.col("abs_diff"), F.col("peer"))
-    ex = ex.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") <= k)
-    return ex.withColumn("closest", F.col("_r") == 1).drop("_r")
+    values = df.select(key, value)
+    near = nearest_rows(values, key, [value], k, cell_rows)
+    found = near.join(values, key).join(values.select(F.col(key).alias("peer"), F.col(value).alias("peer_value")), "peer")
+    return found.select(key, value, "peer", "peer_value", F.abs(F.col(value) - F.col("peer_value")).alias("abs_diff"), (F.col("position") == 1).alias("closest"))
 
 
 def nearest_peers(state_gdp: DataFrame, k: int = 3) -> DataFrame:
