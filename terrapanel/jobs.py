@@ -171,6 +171,12 @@ def grouped_density_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped_density(mobility_base(spark, data_dir), urban_classes_table(spark, data_dir))
 
 
+def urban_output_density_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.mobility import urban_output_density
+
+    return urban_output_density(area_snapshot_table(spark, data_dir), urban_classes_table(spark, data_dir))
+
+
 def mobility_with_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return mobility_base(spark, data_dir).select("area_key", "mobility").join(survey_profiles_table(spark, data_dir), "area_key")
 
@@ -358,7 +364,7 @@ def mobility_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(mobility_features(
         benchmark_index_panel_table(spark, data_dir), pooled_index_panel_table(spark, data_dir),
         survey_profiles_table(spark, data_dir), urban_classes_table(spark, data_dir),
-        industry_composition_table(spark, data_dir), specialization_table(spark, data_dir),
+        industry_composition_table(spark, data_dir), specialization_table(spark, data_dir), area_snapshot_table(spark, data_dir),
     ))
 
 
@@ -450,12 +456,34 @@ def export_atlas_records_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_atlas_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from terrapanel.plans.atlas import outlier_atlas
+    from terrapanel.plans.atlas import LONG_WINDOWS, outlier_atlas, overlay
     from terrapanel.plans.forests import forest_residuals
     from terrapanel.session import materialize
 
-    features = materialize(mobility_features_table(spark, data_dir))
-    return outlier_atlas(features, materialize(forest_residuals(features)))
+    features = mobility_features_table(spark, data_dir)
+    shown = overlay(features, window_breakouts_table(spark, data_dir), "area_key", LONG_WINDOWS)
+    return outlier_atlas(materialize(shown), materialize(forest_residuals(features)))
+
+
+def atlas_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.atlas import atlas_base
+    from terrapanel.plans.features import larger_areas
+
+    panel = benchmark_index_panel_table(spark, data_dir)
+    return atlas_base(larger_areas(panel), survey_profiles_table(spark, data_dir), area_snapshot_table(spark, data_dir), breakouts.window_breakouts(panel))
+
+
+def peer_benchmark_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.features import larger_areas
+    from terrapanel.plans.peers import peer_benchmark
+
+    return peer_benchmark(larger_areas(benchmark_index_panel_table(spark, data_dir)), industry_composition_table(spark, data_dir))
+
+
+def inequality_decomposition_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.inequality import inequality_decomposition
+
+    return inequality_decomposition(benchmark_index_panel_table(spark, data_dir))
 
 
 # ---------------------------------------------------------------- forests and boosting
@@ -500,15 +528,28 @@ def growth_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def growth_forest_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from terrapanel.plans.forests import growth_forest
+    from terrapanel.plans.growth_model import growth_forest
+
+    return growth_forest(growth_features_table(spark, data_dir))
+
 
-    return growth_forest(spark, growth_features_table(spark, data_dir))
+def holdout_importance_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.growth_model import growth_drivers, growth_model
+
+    return growth_drivers(growth_model(growth_features_table(spark, data_dir)))
 
 
 def growth_importance_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from terrapanel.plans.forests import growth_importance
+    """The features of the growth forest by importance alone."""
+    return holdout_importance_table(spark, data_dir).select("feature", "importance", "importance_sd", "rank")
+
+
+def jobs_growth_study_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the jobs-growth forest once; write its predictions for unseen areas and its drivers; return its scores."""
+    from terrapanel.plans.growth_model import jobs_growth_study
+    from terrapanel.session import run_folder
 
-    return growth_importance(growth_features_table(spark, data_dir))
+    return jobs_growth_study(spark, growth_features_table(spark, data_dir), out_dir or run_folder(spark, "jobs-growth-study"))
 
 
 def _boosting_rows(spark, data_dir):
@@ -574,6 +615,23 @@ def mobility_study_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_study_tables(spark, steps, out_dir or run_folder(spark, "mobility-study"))
 
 
+def education_income_study_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from terrapanel.plans.education import education_income_study
+    from terrapanel.plans.forests import forest_residuals
+    from terrapanel.session import materialize, run_folder
+
+    features = mobility_features_table(spark, data_dir)
+    return education_income_study(spark, features, materialize(forest_residuals(features)), out_dir or run_folder(spark, "education-study"))
+
+
+def industry_study_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from terrapanel.plans.study import industry_study
+    from terrapanel.session import materialize, run_folder
+
+    composition = materialize(industry_composition_table(spark, data_dir))
+    return industry_study(spark, composition, mobility_base(spark, data_dir), out_dir or run_folder(spark, "industry-study"))
+
+
 def match_area_names_table(spark: SparkSession, data_dir: str, patterns) -> DataFrame:
     """Leaf areas of the income extract matched by ``(parent_code, pattern)`` pairs.
 
@@ -608,8 +666,7 @@ def residual_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from terrapanel.session import materialize
 
     features = mobility_features_table(spark, data_dir)
-    snapshot = area_snapshot_table(spark, data_dir).select("area_key", "gdp_per_resident")
-    return residual_profile(materialize(forest_residuals(features)), features.join(snapshot, "area_key", "left"))
+    return residual_profile(materialize(forest_residuals(features)), features)
 
 
 def gap_endpoints_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -632,3 +689,9 @@ def extract_completeness_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     names = ("income_extract", "gdp_extract", "industry_extract", "jobs_extract")
     return reduce(DataFrame.unionByName, [extract_completeness(_extract(spark, data_dir, name)) for name in names])
+
+
+def parent_total_check_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.audits import parent_total_check
+
+    return parent_total_check(*[_extract(spark, data_dir, name) for name in ("income_extract", "gdp_extract", "industry_extract")])

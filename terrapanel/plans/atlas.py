@@ -38,8 +38,8 @@ def rule_tags(limit: int = 3) -> F.Column:
         (F.col("poverty_pct") >= 18, "high poverty"),
         (F.col("mobility") >= 60, "large gain"),
         (F.col("mobility") <= -35, "large loss"),
-        (F.col("residual") >= 35, "beat the trend"),
-        (F.col("residual") <= -30, "fell short of the trend"),
+        (F.col("residual") >= 35, "gained more than its traits suggest"),
+        (F.col("residual") <= -30, "gained less than its traits suggest"),
     ]
     items = [F.when(F.coalesce(c, F.lit(False)), F.lit(t)) for c, t in rules]
     items.append(F.lower(F.regexp_replace(F.col("engine"), "_", " ")))
@@ -68,6 +68,33 @@ def export_records(mob: DataFrame, overrides: DataFrame | None = None, n: int =
     return rows.select("area_key", "side", "parent_name", "area_name", record.alias("record")).withColumn("order", order.cast("int"))
 
 
+def overlay(base: DataFrame, over: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    """``base`` with the values of ``over`` where it has any, decided for each column by itself.
+
+    ``columns`` maps columns of ``base`` to those of ``over`` that replace them; a name that ``base`` lacks is added.
+    ``key`` must be unique in ``over``, whose other rows play no part.
+    """
+    above = over.select(key, *[F.col(c).alias(f"_over_{name}") for name, c in columns.items()])
+    joined = base.join(above, key, "left")
+    for name in columns:
+        value = F.col(f"_over_{name}")
+        joined = joined.withColumn(name, F.coalesce(value, F.col(name)) if name in base.columns else value)
+    return joined.drop(*[f"_over_{name}" for name in columns])
+
+
+#: Which values of the breakouts between long windows replace those of the features.
+LONG_WINDOWS = {"start_index": "index_start", "recent_index": "index_end", "mobility": "change", "volatility": "volatility", "high_volatility": "high_volatility"}
+
+
+def atlas_base(areas: DataFrame, survey: DataFrame, snapshot: DataFrame, breakouts: DataFrame) -> DataFrame:
+    """Larger areas with the long-window indexes laid over their own, and what the atlas tells about them."""
+    rows = overlay(areas, breakouts, "area_key", LONG_WINDOWS).join(survey.select("area_key", "bachelors_or_higher_pct"), "area_key", "left")
+    return rows.join(snapshot.select("area_key", "gdp_per_resident"), "area_key", "left").select(
+        "area_key", "area_name", "parent_name", "population_2024", "income_per_head_2024", "start_index", F.col("recent_index").alias("end_index"),
+        "mobility", "volatility", "high_volatility", "bachelors_or_higher_pct", "gdp_per_resident",
+    )
+
+
 def outlier_atlas(features: DataFrame, residuals: DataFrame, n: int = 18) -> DataFrame:
     """Tagged records of the mobility tails and the tails of the model's ``residual`` by ``area_key``.
 

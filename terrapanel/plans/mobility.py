@@ -6,15 +6,15 @@ window. All per-area window means come from one aggregate over the panel.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrapanel.functions.numeric import clamp
 from terrapanel.operators.clean import trim_rare_outliers
+from terrapanel.operators.density import kernel_densities
 from terrapanel.operators.ranking import top_k
 from terrapanel.operators.stats import equal_width_bin, join_groups, quantile_table, variance_explained, weighted_summary
+from terrapanel.session import materialize
 
 BASELINE = (1969, 1973)
 RECENT = (2020, 2024)
@@ -158,41 +158,46 @@ def quantile_bins(df: DataFrame, col: str, q: int = 6) -> DataFrame:
 def grouped_density(
     mob: DataFrame,
     classes: DataFrame,
-    points: int = 320,
     grid_q: tuple[float, float] = (0.01, 0.99),
     pad_min: float = 2.5,
     pad_share: float = 0.08,
     bw_scale: float = 0.35,
     bw_clamp: tuple[float, float] = (1.6, 4.0),
-    peak: float = 0.82,
 ) -> DataFrame:
-    """Gaussian kernel density of mobility per urban class on one shared grid.
-
-    Rows are trimmed per class first (rare outliers only). Each row meets every
-    grid point once (rows x points, linear in rows), and the sums are combined
-    map-side per (class, point).
-    """
+    """Gaussian kernel density of mobility per urban class on one shared grid, rare outliers of each class trimmed first."""
     rows = mob.join(classes.select("area_key", "urban_code"), "area_key").select("urban_code", "mobility")
     kept = trim_rare_outliers(rows, "urban_code", "mobility").where(F.col("mobility").isNotNull())
-    g = quantile_table(kept, "mobility", {"_p1": grid_q[0], "_p99": grid_q[1]}).crossJoin(kept.agg(F.stddev_pop("mobility").alias("_sd")))
-    g = g.select(
-        "_p1", "_p99",
-        clamp(F.col("_sd") * bw_scale, bw_clamp[0], bw_clamp[1]).alias("_h"),
-    )
-    g = g.withColumn("_pad", F.greatest(F.lit(pad_min), (F.col("_p99") - F.col("_p1")) * pad_share))
-    g = g.withColumn("_lo", F.col("_p1") - F.col("_pad")).withColumn("_hi", F.col("_p99") + F.col("_pad"))
-    grid = g.select("_h", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"), "_lo", "_hi")
-    grid = grid.withColumn("x", F.col("_lo") + (F.col("point") - 1) * (F.col("_hi") - F.col("_lo")) / float(points - 1))
-    n = kept.groupBy("urban_code").agg(F.count(F.lit(1)).alias("_n"))
-    # The grid has ``points`` rows: a bounded broadcast.
-    pairs = kept.crossJoin(F.broadcast(grid.select("point", "x", "_h")))
-    u = (F.col("x") - F.col("mobility")) / F.col("_h")
-    dens = pairs.groupBy("urban_code", "point", "x", "_h").agg(F.sum(F.exp(-u * u / 2.0)).alias("_k"))
-    dens = dens.join(F.broadcast(n), "urban_code").withColumn(
-        "_d", F.col("_k") / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))
-    )
-    wmax = Window.partitionBy("urban_code")
-    return dens.select(
-        "urban_code", F.col("point").cast("int").alias("point"), "x",
-        (F.col("_d") / F.max("_d").over(wmax) * peak).alias("density"),
-    )
+    stats = quantile_table(kept, "mobility", {"_low": grid_q[0], "_high": grid_q[1]}).crossJoin(kept.agg(F.stddev_pop("mobility").alias("_sd")))
+    pad = F.greatest(F.lit(pad_min), (F.col("_high") - F.col("_low")) * pad_share)
+    grid = stats.select((F.col("_low") - pad).alias("low"), (F.col("_high") + pad).alias("high"), clamp(F.col("_sd") * bw_scale, *bw_clamp).alias("bandwidth"))
+    return kernel_densities(kept, "urban_code", "mobility", grid).withColumn("point", F.col("point") + 1)
+
+
+def urban_output_density(
+    snapshot: DataFrame,
+    classes: DataFrame,
+    min_population: float = 20000.0,
+    grid_q: tuple[float, float] = (0.01, 0.98),
+    pad_min: float = 2000.0,
+    pad_share: float = 0.05,
+    bw_scale: float = 0.35,
+    bw_clamp: tuple[float, float] = (2500.0, 12000.0),
+) -> DataFrame:
+    """Density of GDP per resident per urban class on a shared grid, with the class's size, median and distance to the overall median.
+
+    ``snapshot`` is that of the areas. Rare outliers of each class are trimmed first; classes beyond the grid are left out.
+    """
+    rows = snapshot.where(F.col("survey_population") >= min_population).join(classes.select("area_key", "urban_code"), "area_key").select("urban_code", "gdp_per_resident")
+    value = F.col("gdp_per_resident")
+    kept = materialize(trim_rare_outliers(rows, "urban_code", "gdp_per_resident").where(value.isNotNull()))
+    stats = quantile_table(kept, "gdp_per_resident", {"_p_low": grid_q[0], "_p_high": grid_q[1], "_median": 0.5}).crossJoin(
+        kept.agg(F.stddev_pop(value).alias("_sd"), F.min(value).alias("_min"), F.max(value).alias("_max")))
+    flat = F.col("_p_low") == F.col("_p_high")
+    low, high = F.when(flat, F.col("_min")).otherwise(F.col("_p_low")), F.when(flat, F.col("_max")).otherwise(F.col("_p_high"))
+    pad = F.greatest(F.lit(pad_min), (high - low) * pad_share)
+    grid = stats.select(F.greatest(F.lit(0.0), low - pad).alias("low"), (high + pad).alias("high"), clamp(F.col("_sd") * bw_scale, *bw_clamp).alias("bandwidth"))
+    own = kept.groupBy("urban_code").agg(F.count("*").alias("areas")).join(quantile_table(kept, "gdp_per_resident", {"median": 0.5}, ["urban_code"]), "urban_code")
+    own = own.crossJoin(F.broadcast(stats.select("_median"))).select("urban_code", "areas", "median", (F.col("median") - F.col("_median")).alias("median_gap"))
+    dense = kernel_densities(kept, "urban_code", "gdp_per_resident", grid)
+    seen = F.max("density").over(Window.partitionBy("urban_code")) > 0
+    return dense.withColumn("_seen", seen).where("_seen").drop("_seen").join(own, "urban_code")

@@ -417,7 +417,148 @@ WITH lb AS ({PARENT_LEADERBOARD_SQL}),
 SELECT name, peer, gdp_billions, peer_gdp_billions, abs_diff, r = 1 AS closest FROM pairs WHERE r <= 3
 """
 
+INEQUALITY_DECOMPOSITION_SQL = f"""
+WITH {_INCOME_PANEL},
+  r AS (SELECT *, population * income_per_head AS income FROM panel WHERE population > 0 AND income_per_head > 0),
+  t AS (SELECT year, sum(income) AS total, sum(income) / sum(population) AS m, count(*) AS areas, min(income_per_head) = max(income_per_head) AS alike FROM r GROUP BY year),
+  a AS (SELECT year, sum(income / total * ln(income_per_head / m)) AS theil FROM r JOIN t USING (year) GROUP BY year),
+  p AS (SELECT year, parent_code, sum(income) AS income, sum(population) AS people FROM r GROUP BY ALL),
+  b AS (SELECT year, count(*) AS parents, sum(income / total * ln(income / people / m)) AS between_parents FROM p JOIN t USING (year) GROUP BY year)
+SELECT year, areas, parents, theil, between_parents, theil - between_parents AS within_parents, CASE WHEN NOT alike THEN between_parents / theil END AS between_share
+FROM t JOIN a USING (year) JOIN b USING (year)
+"""
+
+
+def _totals(table: str, lines: str) -> str:
+    cells = f"""SELECT *, {_num('raw')} AS v FROM (
+        SELECT area_key, TableName, LineCode, CAST(substr(yc, 2) AS INTEGER) AS year, raw
+        FROM (UNPIVOT (SELECT area_key, TableName, LineCode, coalesce(COLUMNS('^y[0-9]{{4}}$'), '') FROM ({_extract_rows(table, lines, leaf=False)}))
+              ON COLUMNS('^y[0-9]{{4}}$') INTO NAME yc VALUE raw))"""
+    return f"""
+      SELECT p.TableName AS source, p.LineCode AS line_code, substr(p.area_key, 1, 2) AS parent_code, p.year, p.v AS published,
+             count(a.area_key) AS areas, count(a.area_key) - count(a.v) AS missing_areas, sum(a.v) AS areas_total
+      FROM ({cells}) p LEFT JOIN ({cells}) a
+        ON substr(a.area_key, 1, 2) = substr(p.area_key, 1, 2) AND a.area_key NOT LIKE '%000000' AND a.LineCode = p.LineCode AND a.year = p.year
+      WHERE p.area_key LIKE '%000000' AND p.area_key <> '00000000' AND p.area_key NOT LIKE '9%' AND p.v IS NOT NULL
+      GROUP BY ALL"""
+
+
+PARENT_TOTAL_CHECK_SQL = f"""
+SELECT *, published - areas_total AS gap, (published - areas_total) / nullif(published, 0) * 100 AS gap_pct
+FROM ({_totals('income_extract', '1, 2')} UNION ALL {_totals('gdp_extract', '3')}
+      UNION ALL {_totals('industry_extract', '1, 3, 6, 11, 12, 34, 35, 36, 45, 50, 59, 68, 75, 82, 83')})
+"""
+
+# Industry lines and the groups they form, in the order that settles ties.
+_INDUSTRIES = [3, 6, 11, 12, 34, 35, 36, 45, 50, 59, 68, 75, 82, 83]
+_GROUPS = {"knowledge_command": [45, 50, 59], "resource": [3, 6], "manufacturing": [12], "trade_logistics": [34, 35, 36], "education_health": [68], "leisure_amenity": [75], "government": [83]}
+_FIRST_LARGEST = "CASE " + " ".join(f"WHEN group_{g} = engine_share THEN '{g}'" for g in _GROUPS) + " END"
+_FIRST_INDUSTRY = "CASE " + " ".join(f"WHEN share_{n} = dominant_industry_share THEN {n}" for n in _INDUSTRIES) + " END"
+
+INDUSTRY_COMPOSITION_SQL = f"""
+WITH cells AS (SELECT area_key, year, LineCode, {_num('raw')} AS v FROM ({_long('industry_extract', '1, ' + ', '.join(map(str, _INDUSTRIES)))}) WHERE year IN (2001, 2024)),
+  wide AS (SELECT area_key, year, max(v) FILTER (WHERE LineCode = 1) AS total_gdp_thousands,
+                  {", ".join(f"max(v) FILTER (WHERE LineCode = {n}) AS v{n}" for n in _INDUSTRIES)} FROM cells GROUP BY ALL),
+  shares AS (SELECT area_key, year, total_gdp_thousands, {", ".join(f"v{n} / total_gdp_thousands * 100 AS share_{n}" for n in _INDUSTRIES)} FROM wide WHERE total_gdp_thousands > 0),
+  grouped AS (SELECT *, {", ".join(f"{' + '.join(f'coalesce(share_{n}, 0)' for n in own)} AS group_{g}" for g, own in _GROUPS.items())} FROM shares),
+  best AS (SELECT *, greatest({", ".join(f"group_{g}" for g in _GROUPS)}) AS engine_share, greatest({", ".join(f"share_{n}" for n in _INDUSTRIES)}) AS dominant_industry_share FROM grouped)
+SELECT *, {_FIRST_LARGEST} AS engine, {_FIRST_INDUSTRY} AS dominant_industry FROM best
+"""
+
+SPECIALIZATION_SQL = f"""
+WITH c AS (SELECT * FROM ({INDUSTRY_COMPOSITION_SQL}) WHERE year = 2024),
+  long AS (SELECT area_key, CAST(substr(line, 7) AS INTEGER) AS line, share FROM (UNPIVOT c ON {", ".join(f"share_{n}" for n in _INDUSTRIES)} INTO NAME line VALUE share)),
+  gaps AS (SELECT area_key, line, share - avg(share) OVER (PARTITION BY line) AS gap FROM long)
+SELECT area_key, line AS specialized_industry, gap AS specialization_gap FROM gaps QUALIFY row_number() OVER (PARTITION BY area_key ORDER BY gap DESC, line) = 1
+"""
+
+ENGINE_MOBILITY_SUMMARY_SQL = f"""
+WITH {_MOBILITY}, c AS (SELECT * FROM ({INDUSTRY_COMPOSITION_SQL}) WHERE year = 2024),
+  m AS (SELECT *, greatest(pop, 1) AS w FROM mob JOIN c USING (area_key))
+SELECT engine, count(*) AS areas, sum(w) AS total_weight, sum(w * mobility) / sum(w) AS weighted_mean, quantile_cont(mobility, 0.5) AS median,
+       quantile_cont(mobility, 0.25) AS p25, quantile_cont(mobility, 0.75) AS p75, min(mobility) AS min, max(mobility) AS max, stddev_samp(mobility) AS sd,
+       sum(w * engine_share) / sum(w) AS weighted_engine_share
+FROM m GROUP BY engine
+"""
+
+AREA_SNAPSHOT_SQL = f"""
+WITH {_TYPED}, s AS (SELECT t.*, g.gdp FROM typed t JOIN ({AREA_OUTPUT_PANEL_SQL}) g ON g.area_key = t.area_key AND g.year = 2023 WHERE survey_population > 0),
+  p AS (SELECT substr(area_key, 1, 2) AS parent_code, sum(gdp) / sum(survey_population) AS parent_gdp_per_head FROM s GROUP BY 1)
+SELECT s.area_key, s.name, s.survey_population, s.gdp, s.gdp / s.survey_population AS gdp_per_resident, s.bachelors_or_higher_pct, s.median_household_income, s.poverty_pct,
+       p.parent_gdp_per_head, {_num('f.DP02_0068PE')} AS parent_degree_pct
+FROM s JOIN p ON p.parent_code = substr(s.area_key, 1, 2) LEFT JOIN state_profile f ON f.state = p.parent_code
+"""
+
+ATLAS_BASE_SQL = f"""
+WITH own AS (
+    WITH {_INCOME_PANEL} SELECT area_key, min(area_name) AS area_name, min(parent_name) AS parent_name, max(population) FILTER (WHERE year = 2024) AS population_2024,
+           max(income_per_head) FILTER (WHERE year = 2024) AS income_per_head_2024, avg(income_index) FILTER (WHERE year BETWEEN 1969 AND 1973) AS first_index,
+           avg(income_index) FILTER (WHERE year BETWEEN 2020 AND 2024) AS last_index FROM panel GROUP BY area_key),
+  long_windows AS ({WINDOW_BREAKOUTS_SQL}), survey AS ({INGEST_SURVEY_PROFILES_SQL}), snapshot AS ({AREA_SNAPSHOT_SQL})
+SELECT o.area_key, o.area_name, o.parent_name, o.population_2024, o.income_per_head_2024, coalesce(l.index_start, o.first_index) AS start_index,
+       coalesce(l.index_end, o.last_index) AS end_index, coalesce(l.change, o.last_index - o.first_index) AS mobility, l.volatility, l.high_volatility,
+       s.bachelors_or_higher_pct, n.gdp_per_resident
+FROM own o LEFT JOIN long_windows l USING (area_key) LEFT JOIN survey s USING (area_key) LEFT JOIN snapshot n USING (area_key)
+WHERE o.population_2024 >= 50000 AND o.last_index - o.first_index IS NOT NULL
+"""
+
+_CONDITIONS = ["start_index", "people", *(f"group_{g}" for g in _GROUPS)]
+
+PEER_BENCHMARK_SQL = f"""
+WITH {_MOBILITY},
+  people AS (SELECT area_key, ln(avg(population)) AS people FROM panel WHERE year BETWEEN 1969 AND 1973 GROUP BY area_key HAVING avg(population) > 0),
+  c AS (SELECT * FROM ({INDUSTRY_COMPOSITION_SQL}) WHERE year = 2001),
+  r AS (SELECT area_key, mobility, {", ".join(_CONDITIONS)} FROM mob JOIN people USING (area_key) JOIN c USING (area_key)),
+  z AS (SELECT area_key, mobility, [{", ".join(f"({c} - avg({c}) OVER ()) / coalesce(nullif(stddev_pop({c}) OVER (), 0), 1)" for c in _CONDITIONS)}] AS z FROM r),
+  near AS (SELECT a.area_key, b.area_key AS peer, b.mobility AS m, list_distance(a.z, b.z) AS d FROM z a JOIN z b ON a.area_key <> b.area_key
+           QUALIFY row_number() OVER (PARTITION BY a.area_key ORDER BY d, b.area_key) <= 10),
+  s AS (SELECT area_key, count(*) AS peers, avg(d) AS peer_distance, avg(m) AS peer_mobility, first(peer ORDER BY m DESC, peer) AS best_peer FROM near GROUP BY area_key)
+SELECT z.area_key, z.mobility, coalesce(peers, 0) AS peers, peer_distance, peer_mobility, z.mobility - peer_mobility AS mobility_gap, best_peer FROM z LEFT JOIN s USING (area_key)
+"""
+
+
+def _density(rows: str, value: str, low: str, high: str, bandwidth: str, first: int) -> str:
+    """Trimmed rows per class and their densities on 320 points; ``rows`` has ``urban_code`` and ``value``."""
+    return f"""
+  rows AS ({rows}),
+  q AS (SELECT urban_code, count(*) AS n, quantile_cont({value}, 0.25) AS q1, quantile_cont({value}, 0.75) AS q3 FROM rows GROUP BY urban_code),
+  far AS (SELECT r.*, n, q3 > q1 AS spread, {value} < q1 - 3 * (q3 - q1) OR {value} > q3 + 3 * (q3 - q1) AS far FROM rows r JOIN q USING (urban_code)),
+  kept AS (SELECT urban_code, {value} AS v FROM (SELECT *, count(*) FILTER (WHERE far) OVER (PARTITION BY urban_code) AS k FROM far)
+           WHERE NOT (far AND spread AND k <= greatest(2, floor(0.05 * n)))),
+  g AS (SELECT {low} AS low, {high} AS high, {bandwidth} AS h FROM (
+          SELECT quantile_cont(v, 0.01) AS p01, quantile_cont(v, 0.98) AS p98, quantile_cont(v, 0.99) AS p99, stddev_pop(v) AS sd, min(v) AS least, max(v) AS most FROM kept)),
+  grid AS (SELECT i + {first} AS point, low + i * (high - low) / 319 AS x, h FROM g, range(320) t(i)),
+  d AS (SELECT urban_code, point, x, sum(exp(0 - (x - v) * (x - v) / h / h / 2)) AS d FROM kept, grid GROUP BY ALL),
+  dense AS (SELECT urban_code, point, x, d / nullif(max(d) OVER (PARTITION BY urban_code), 0) * 0.82 AS density FROM d)"""
+
+
+GROUPED_DENSITY_SQL = f"""
+WITH {_MOBILITY}, {_density(f"SELECT urban_code, mobility FROM mob JOIN ({URBAN_CLASSES_SQL}) USING (area_key)", "mobility",
+                            "p01 - greatest(2.5, 0.08 * (p99 - p01))", "p99 + greatest(2.5, 0.08 * (p99 - p01))", "greatest(1.6, least(4, 0.35 * sd))", 1)}
+SELECT urban_code, point, x, coalesce(density, 0) AS density FROM dense
+"""
+
+_LOW, _HIGH = "CASE WHEN p01 = p98 THEN least ELSE p01 END", "CASE WHEN p01 = p98 THEN most ELSE p98 END"
+
+URBAN_OUTPUT_DENSITY_SQL = f"""
+WITH {_density(f"SELECT urban_code, gdp_per_resident FROM ({AREA_SNAPSHOT_SQL}) JOIN ({URBAN_CLASSES_SQL}) USING (area_key) WHERE survey_population >= 20000", "gdp_per_resident",
+               f"greatest(0, {_LOW} - greatest(2000, 0.05 * ({_HIGH} - {_LOW})))", f"{_HIGH} + greatest(2000, 0.05 * ({_HIGH} - {_LOW}))", "greatest(2500, least(12000, 0.35 * sd))", 0)},
+  own AS (SELECT urban_code, count(*) AS areas, quantile_cont(v, 0.5) AS median FROM kept GROUP BY urban_code)
+SELECT urban_code, point, x, density, areas, median, median - (SELECT quantile_cont(v, 0.5) FROM kept) AS median_gap
+FROM dense JOIN own USING (urban_code) WHERE density IS NOT NULL
+"""
+
 ORACLES: dict[str, str] = {
+    "inequality_decomposition": INEQUALITY_DECOMPOSITION_SQL,
+    "parent_total_check": PARENT_TOTAL_CHECK_SQL,
+    "industry_composition": INDUSTRY_COMPOSITION_SQL,
+    "specialization": SPECIALIZATION_SQL,
+    "engine_mobility_summary": ENGINE_MOBILITY_SUMMARY_SQL,
+    "area_snapshot": AREA_SNAPSHOT_SQL,
+    "atlas_base": ATLAS_BASE_SQL,
+    "peer_benchmark": PEER_BENCHMARK_SQL,
+    "grouped_density": GROUPED_DENSITY_SQL,
+    "urban_output_density": URBAN_OUTPUT_DENSITY_SQL,
     "area_output_panel": AREA_OUTPUT_PANEL_SQL,
     "benchmark_index_panel": BENCHMARK_INDEX_PANEL_SQL,
     "pooled_index_panel": POOLED_INDEX_PANEL_SQL,

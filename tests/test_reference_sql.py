@@ -39,6 +39,16 @@ CASES = {
     "spearman_screen": (jobs.spearman_screen_table, [0]),
     "parent_distributions": (jobs.parent_distributions_table, [0, 1]),
     "nearest_peers": (jobs.nearest_peers_table, [0, 1]),
+    "inequality_decomposition": (jobs.inequality_decomposition_table, [0]),
+    "parent_total_check": (jobs.parent_total_check_table, [0, 1, 2, 3]),
+    "industry_composition": (jobs.industry_composition_table, [0, 1]),
+    "specialization": (jobs.specialization_table, [0]),
+    "engine_mobility_summary": (jobs.engine_mobility_summary_table, [0]),
+    "area_snapshot": (jobs.area_snapshot_table, [0]),
+    "atlas_base": (jobs.atlas_base_table, [0]),
+    "peer_benchmark": (jobs.peer_benchmark_table, [0]),
+    "grouped_density": (jobs.grouped_density_table, [0, 1]),
+    "urban_output_density": (jobs.urban_output_density_table, [0, 1]),
 }
 
 
@@ -56,6 +66,7 @@ def test_odd_tables(spark):
     """The small copy with nulls, repeated rows and repeated keys."""
     data_dir = os.path.join(data_root(), "odd")
     for name in ("area_output_panel", "window_breakouts", "urban_classes", "output_concentration", "extremes_by_year",
+                 "inequality_decomposition", "parent_total_check", "industry_composition", "atlas_base", "peer_benchmark", "urban_output_density",
                  "ingest_survey_profiles", "describe_measures", "winsorize_features", "survey_correlation_matrix"):
         job, key = CASES[name]
         cols, got = rows_of_spark(job(spark, data_dir))
