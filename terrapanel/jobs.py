@@ -404,6 +404,18 @@ def mixture_segments_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture_segments(spark, mobility_features_table(spark, data_dir))
 
 
+def mixture_labels_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.segments import mixture_labels
+
+    return mixture_labels(mobility_features_table(spark, data_dir))
+
+
+def stratified_split_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from terrapanel.plans.classification import stratified_split
+
+    return stratified_split(mobility_features_table(spark, data_dir))
+
+
 # ---------------------------------------------------------------- linear models
 
 def parent_growth_attribution_table(spark: SparkSession, data_dir: str) -> DataFrame:

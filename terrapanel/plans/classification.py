@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from terrapanel.models import logistic
+from terrapanel.models.splits import hold_out
 from terrapanel.models.trees import unit_hash
 from terrapanel.operators.clean import standardize
 from terrapanel.operators.ranking import with_ranks
@@ -30,6 +31,12 @@ def logistic_rows(features: DataFrame, folds: int = 5, seed: int = 42) -> DataFr
     return materialize(rows.withColumn("fold", F.floor(unit_hash("area_key", seed, "fold") * folds).cast("int")))
 
 
+def stratified_split(features: DataFrame) -> DataFrame:
+    """The areas of the logistic model in training and test parts: a quarter for the test, of positive and other areas alike."""
+    rows = features.select("area_key", "mobility", *LOGISTIC_FEATURES).na.drop().select("area_key", (F.col("mobility") > 0).alias("positive"))
+    return hold_out(materialize(rows), "area_key", "positive").select("area_key", "positive", F.when(F.col("held_out"), "test").otherwise("train").alias("part"))
+
+
 def auc_by_group(scored: DataFrame, group: list[str], label: str = "label", prob: str = "prob") -> DataFrame:
     """ROC AUC per group from average ranks (rank-sum), ties counted half."""
     ranked = with_ranks(scored, ["area_key", *group], {prob: "_r"}, kind="asc_average", by=group) if group else with_ranks(scored, ["area_key"], {prob: "_r"}, kind="asc_average")
@@ -149,7 +156,7 @@ def probability_calibration(features: DataFrame, c: float | None = None, q: int
     if c is None:
         c, _ = choose_c(rows)
     scored = held_out_scores(rows, c)
-    binned = quantile_bins(scored.withColumnRenamed("prob", "p").join(scored.select("area_key", "label"), "area_key"), "p", q)
+    binned = quantile_bins(scored.withColumnRenamed("prob", "p"), "p", q)
     binned = binned.join(scored.select("area_key", "label"), "area_key")
     out = binned.groupBy("bin", "bin_lo", "bin_hi").agg(F.avg("p").alias("mean_prediction"), F.avg("label").alias("observed_rate"),
                                                         F.count(F.lit(1)).alias("count"))

@@ -77,7 +77,7 @@ def k_sweep(spark: SparkSession, features: DataFrame, ks=range(2, 11), starts: i
     return spark.createDataFrame(data, schema).withColumn("best", F.col("best").isNotNull())
 
 
-def mixture_segments(spark: SparkSession, features: DataFrame, k: int = 3, starts: int = 5, seed: int = 42) -> DataFrame:
+def mixture_segments(spark: SparkSession, features: DataFrame, k: int = 3, starts: int = 50, seed: int = 42) -> DataFrame:
     """K-means against Gaussian mixtures of four covariance forms: silhouette, smallest share, BIC, AIC."""
     z = segment_matrix(features)
     cols = SEGMENT_FEATURES
@@ -87,15 +87,10 @@ def mixture_segments(spark: SparkSession, features: DataFrame, k: int = 3, start
     cents, sse, _ = clustering.kmeans_multi_start(z, "area_key", cols, k, 30, seed)
     km = clustering.assign(z, cols, cents)
     out.append(("kmeans", km, "cluster", None))
-    inits = clustering.initial_centroids(z, "area_key", cols, k, starts, seed + 1)
     for kind in ("full", "diag", "tied", "spherical"):
-        best = None
-        for s in range(starts):
-            fit = mixtures.fit_mixture(z, cols, k, kind, inits[s])
-            if best is None or fit[3] > best[3]:
-                best = fit
-        w, mu, cov, ll, _ = best
-        lab = mixtures.label_rows(z, cols, w, mu, cov, kind)
+        best = mixtures.best_mixture(z, "area_key", cols, k, kind, starts, seed=seed)
+        lab = mixtures.label_rows(z, cols, best)
+        ll = best.history[-1]
         out.append((kind, lab, "component", ll))
     rows = []
     for name, lab, col, ll in out:
@@ -111,3 +106,18 @@ def mixture_segments(spark: SparkSession, features: DataFrame, k: int = 3, start
                          StructField("smallest_share", DoubleType()), StructField("log_likelihood", DoubleType()),
                          StructField("bic", DoubleType()), StructField("aic", DoubleType())])
     return spark.createDataFrame(rows, schema)
+
+
+def mixture_labels(features: DataFrame, k: int = 3) -> DataFrame:
+    """Each area's segment in a mixture with one shared covariance, with its probability and the mean log-likelihood.
+
+    Segments count from 1 by the mean mobility of their areas.
+    """
+    z = segment_matrix(features)
+    best = mixtures.best_mixture(z, "area_key", SEGMENT_FEATURES, k, "tied")
+    if best is None:
+        return z.select("area_key", F.lit(0).alias("segment"), F.lit(0.0).alias("probability"), F.lit(0.0).alias("mean_log_likelihood"))
+    mean = best.history[-1] / z.count()
+    labelled = mixtures.label_rows(z.select("area_key", *SEGMENT_FEATURES), SEGMENT_FEATURES, best).select("area_key", "component", "probability")
+    labelled = materialize(labelled.join(features.select("area_key", "mobility"), "area_key"))
+    return number_segments(labelled, "mobility", "component").select("area_key", "segment", "probability", F.lit(mean).alias("mean_log_likelihood"))

@@ -26,16 +26,18 @@ def read_header_json(spark: SparkSession, paths: str | list[str], columns: list[
     Each file is parsed whole; its first inner array names the columns of the
     rows after it, so files with their columns in different orders line up by
     name. ``columns`` picks the output columns (absent ones are null); without
-    it the header of the first file decides, read from a single small row.
+    it there is one for every name in any header, in the order of its first place
+    and then by name.
     ``source_file`` tells which response a row came from.
     """
     docs = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("source_file"), F.from_json("value", "array<array<string>>").alias("_doc")
     )
-    docs = docs.where(F.size("_doc") > 0).select("source_file", F.col("_doc")[0].alias("_header"), "_doc")
+    docs = docs.where(F.size("_doc") > 0).select("source_file", F.get("_doc", F.lit(0)).alias("_header"), "_doc")
     if columns is None:
-        first = docs.select("_header").limit(1).collect()
-        columns = list(first[0]["_header"]) if first else []
+        # One row per distinct name, however many files there are.
+        names = docs.select(F.posexplode("_header").alias("_at", "_name")).groupBy("_name").agg(F.min("_at").alias("_at"))
+        columns = [r["_name"] for r in names.where("_name IS NOT NULL").orderBy("_at", "_name").collect()]
     rows = docs.select("source_file", "_header", F.posexplode("_doc").alias("_pos", "_row")).where(F.col("_pos") > 0)
     named = rows.select("source_file", F.map_from_arrays("_header", F.slice("_row", 1, F.size("_header"))).alias("_m"))
     return named.select(*[F.col("_m")[c].alias(c) for c in columns], "source_file")

@@ -35,6 +35,16 @@ def test_header_json_header_from_data(spark, tmp_path):
     assert [tuple(r)[:2] for r in df.collect()] == [("Northland", "01")]
 
 
+def test_header_json_keeps_the_columns_of_all_files(spark, tmp_path):
+    # Made-up responses with different columns.
+    (tmp_path / "a.json").write_text(json.dumps([["NAME", "state"], ["Northland", "01"]]))
+    (tmp_path / "b.json").write_text(json.dumps([["NAME", "DP05_0018E", "state", "county"], ["Alpha", "40.1", "02", "000003"]]))
+    (tmp_path / "c.json").write_text("[]")
+    df = read_header_json(spark, str(tmp_path)).drop("source_file")
+    assert df.columns == ["NAME", "DP05_0018E", "state", "county"]
+    assert sorted(tuple(r) for r in df.collect()) == [("Alpha", "40.1", "02", "000003"), ("Northland", None, "01", None)]
+
+
 def test_csv_round_trip_keeps_text_keys_and_nulls(spark, tmp_path):
     df = spark.createDataFrame([("01001", "Ñandú", None), ("48001", None, "7")], "FIPS string, name string, code string")
     out = str(tmp_path / "out")

@@ -83,10 +83,38 @@ def test_shap_values_sum_to_prediction_minus_base(spark, tmp_path):
 
 def test_mixture_likelihood_never_falls(spark):
     df = _planted(spark, n_per=20)
-    init = np.array([[1.0, 1.0], [7.0, 7.0], [1.0, 8.0]])
+    starts = [np.array([[1.0, 1.0], [7.0, 7.0], [1.0, 8.0]]), np.array([[0.0, 1.0], [0.0, 0.0], [1.0, 0.0]])]
     for kind in ("full", "diag", "tied", "spherical"):
-        _, _, _, ll, hist = mixtures.fit_mixture(df, ["a", "b"], 3, kind, init, max_iter=30, tol=1e-9)
-        assert all(b >= a - 1e-6 for a, b in zip(hist, hist[1:])), kind
+        fits = mixtures.fit_mixtures(df, ["a", "b"], [mixtures.first_guess(kind, m) for m in starts], tol=1e-9)
+        assert len(fits) == 2 and fits[0].history[-1] >= fits[1].history[-1]
+        assert all(b >= a - 1e-6 for fit in fits for a, b in zip(fit.history, fit.history[1:])), kind
+
+
+def test_mixture_recovers_planted_groups(spark):
+    df = _planted(spark, n_per=40)
+    best = mixtures.best_mixture(df, "key", ["a", "b"], 3, "tied")
+    got = mixtures.label_rows(df, ["a", "b"], best).toPandas()
+    assert got.groupby("truth")["component"].nunique().max() == 1 and got["component"].nunique() == 3 and got["probability"].min() > 0.99
+    x = got[["a", "b"]].to_numpy()
+    within = sum(np.cov(x[got["truth"] == c].T, bias=True) for c in range(3)) / 3
+    assert np.allclose(best.covs, within, atol=1e-3) and np.allclose(best.weights, 1 / 3, atol=1e-3)
+    again = mixtures.best_mixture(df.repartition(5), "key", ["a", "b"], 3, "tied")
+    assert np.isclose(again.history[-1], best.history[-1])
+    assert mixtures.best_mixture(df.limit(0), "key", ["a", "b"], 3, "tied") is None
+    assert mixtures.best_mixture(df.limit(1), "key", ["a", "b"], 3, "tied") is not None
+
+
+def test_nested_ridge_fits_equal_separate_ones(spark):
+    rng = np.random.default_rng(8)
+    rows = [(*map(float, x), float(x[0] - x[2] + rng.normal()), float(x[1] + rng.normal()), float(w)) for x, w in zip(rng.normal(size=(60, 3)), rng.uniform(0.5, 2, 60))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, y double, z double, w double")
+    sets = {"one": ["b"], "two": ["c", "a"], "all": ["a", "b", "c"]}
+    fits = linear.ridge_sets(df, sets, ["y", "z"], "w")
+    for name, cols in sets.items():
+        for y in ("y", "z"):
+            alpha, beta, _, g = linear.ridge_cv(df, cols, y, "w")
+            assert fits[name, y]["alpha"] == alpha and np.allclose(fits[name, y]["beta"], beta)
+            assert np.isclose(fits[name, y]["r2"], linear.r2_from_gram(g, beta))
 
 
 def test_l1_logistic_extremes(spark):
