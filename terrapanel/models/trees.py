@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 import os
 import random
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -162,45 +161,47 @@ def load_trees(model, path: str, spark) -> tuple[list[dict], list[float]]:
     return [trees[i] for i in sorted(trees)], weights
 
 
-def _subset_values(tree: dict, x: np.ndarray, masks: np.ndarray) -> np.ndarray:
-    """Path-dependent expectation of one tree for every row and feature subset: (rows, subsets)."""
-    def node(i):
-        n = tree[i]
-        if n["left"] < 0:
-            return np.full((len(x), masks.shape[0]), n["value"])
-        left, right = node(n["left"]), node(n["right"])
-        go_left = (x[:, n["feature"]] <= n["threshold"])[:, None]
-        cl, cr = tree[n["left"]]["cover"], tree[n["right"]]["cover"]
-        avg = (cl * left + cr * right) / (cl + cr) if cl + cr > 0 else (left + right) / 2
-        known = masks[:, n["feature"]][None, :]
-        return np.where(known, np.where(go_left, left, right), avg)
-
-    return node(0)
+def leaf_paths(tree: dict) -> list[tuple[float, dict[int, tuple[float, float, float]]]]:
+    """Each leaf's value, and for each feature on its way the share of rows that go on there and the range of values that do."""
+    found, open_nodes = [], [(0, {})]
+    while open_nodes:
+        i, way = open_nodes.pop()
+        node = tree[i]
+        if node["left"] < 0:
+            found.append((node["value"], way))
+            continue
+        covers = [tree[node[side]]["cover"] for side in ("left", "right")]
+        share, low, high = way.get(node["feature"], (1.0, -math.inf, math.inf))
+        for side, cover, bounds in zip(("left", "right"), covers, ((low, min(high, node["threshold"])), (max(low, node["threshold"]), high))):
+            open_nodes.append((node[side], way | {node["feature"]: (share * cover / sum(covers), *bounds)}))
+    return found
 
 
 def shap_values(trees: list[dict], weights: list[float], x: np.ndarray, p: int) -> tuple[np.ndarray, float]:
-    """Exact Shapley values of the ensemble's path-dependent expectation, by all 2^p subsets.
+    """Exact Shapley values of the ensemble's path-dependent expectation.
 
     Returns (rows x p attributions, base value); each row's attributions sum to
-    its prediction minus the base.
+    its prediction minus the base. Given a set of known features, a leaf counts by a
+    product with one factor for each feature on its way: 0 or 1 if it is known, else
+    the share of rows that go on. The mean over all orders of learning the features is
+    then the integral of a polynomial, which a few points give exactly. So the work
+    grows with the leaves and their depth, not with the number of feature sets.
     """
-    subsets = [s for r in range(p + 1) for s in combinations(range(p), r)]
-    index = {s: i for i, s in enumerate(subsets)}
-    masks = np.zeros((len(subsets), p), dtype=bool)
-    for i, s in enumerate(subsets):
-        masks[i, list(s)] = True
-    v = np.zeros((len(x), len(subsets)))
-    for t, w in zip(trees, weights):
-        v += w * _subset_values(t, x, masks)
-    phi = np.zeros((len(x), p))
-    for s in subsets:
-        wgt = math.factorial(len(s)) * math.factorial(p - len(s) - 1) / math.factorial(p) if len(s) < p else 0.0
-        for j in range(p):
-            if j in s:
+    phi, base = np.zeros((len(x), p)), 0.0
+    for tree, weight in zip(trees, weights):
+        for value, way in leaf_paths(tree):
+            share = np.array([s for s, *_ in way.values()])
+            base += weight * value * share.prod()
+            if not way:
                 continue
-            with_j = tuple(sorted(s + (j,)))
-            phi[:, j] += wgt * (v[:, index[with_j]] - v[:, index[s]])
-    return phi, float(v[0, index[()]]) if len(x) else 0.0
+            features = list(way)
+            goes_on = np.stack([(x[:, f] > low) & (x[:, f] <= high) for f, (_, low, high) in way.items()], axis=1).astype(float)
+            at, steps = np.polynomial.legendre.leggauss((len(way) + 1) // 2)
+            known = ((at + 1) / 2)[:, None, None]
+            factors = share * (1 - known) + goes_on * known
+            others = factors.prod(axis=2, keepdims=True) / factors
+            phi[:, features] += weight * value * (goes_on - share) * (steps[:, None, None] / 2 * others).sum(axis=0)
+    return phi, float(base)
 
 
 def shap_frame(df: DataFrame, trees, weights, cols: list[str], keys: list[str]) -> DataFrame:

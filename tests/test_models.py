@@ -1,5 +1,8 @@
 """Invariants of the model jobs on small inputs built here."""
 
+from itertools import combinations
+from math import factorial
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -81,6 +84,55 @@ def test_shap_values_sum_to_prediction_minus_base(spark, tmp_path):
     assert np.allclose(total.to_numpy(), pred.loc[shap["key"]].to_numpy(), atol=1e-6)
 
 
+def _all_feature_sets(tree, x, p):
+    """Shapley values of one tree by every set of known features."""
+    def expected(i, known):
+        node = tree[i]
+        if node["left"] < 0:
+            return node["value"]
+        left, right = node["left"], node["right"]
+        if node["feature"] in known:
+            return expected(left if x[node["feature"]] <= node["threshold"] else right, known)
+        a, b = tree[left]["cover"], tree[right]["cover"]
+        return (a * expected(left, known) + b * expected(right, known)) / (a + b)
+
+    phi = np.zeros(p)
+    for j in range(p):
+        for size in range(p):
+            for known in combinations([i for i in range(p) if i != j], size):
+                phi[j] += factorial(size) * factorial(p - size - 1) / factorial(p) * (expected(0, {*known, j}) - expected(0, set(known)))
+    return phi, expected(0, set())
+
+
+def _grow(rng, p, depth):
+    """A random tree; features repeat along its ways."""
+    tree = {}
+
+    def add(cover, left_over):
+        i = len(tree)
+        tree[i] = {"value": float(rng.normal()), "cover": cover, "left": -1, "right": -1, "feature": 0, "threshold": 0.0}
+        if left_over and cover > 1 and rng.random() < 0.9:
+            a = float(rng.integers(1, cover))
+            tree[i] |= {"feature": int(rng.integers(p)), "threshold": float(rng.normal() * 0.7)}
+            tree[i]["left"] = add(a, left_over - 1)
+            tree[i]["right"] = add(cover - a, left_over - 1)
+        return i
+
+    add(200.0, depth)
+    return tree
+
+
+def test_shap_values_equal_all_feature_sets():
+    rng = np.random.default_rng(12)
+    grown, x = [_grow(rng, 6, 7) for _ in range(6)], rng.normal(size=(5, 6))
+    phi, base = trees.shap_values(grown, [0.5] * 6, x, 6)
+    want = [[_all_feature_sets(t, row, 6) for t in grown] for row in x]
+    assert np.allclose(phi, [0.5 * sum(w for w, _ in row) for row in want]) and np.isclose(base, 0.5 * sum(b for _, b in want[0]))
+    many = [_grow(rng, 27, 12) for _ in range(20)]
+    phi, base = trees.shap_values(many, [1.0] * 20, rng.normal(size=(300, 27)), 27)
+    assert phi.shape == (300, 27) and np.isfinite(phi).all()
+
+
 def test_mixture_likelihood_never_falls(spark):
     df = _planted(spark, n_per=20)
     starts = [np.array([[1.0, 1.0], [7.0, 7.0], [1.0, 8.0]]), np.array([[0.0, 1.0], [0.0, 0.0], [1.0, 0.0]])]
