@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from terrapanel.catalog import read_table
 from terrapanel.llm.near_duplicates import checked_broadcast, near_duplicates
-from terrapanel.llm.packing import pack_documents
+from terrapanel.llm.packing import cut_documents, pack
 from terrapanel.llm.pseudonyms import pseudonymize, run_key
-from terrapanel.llm.subwords import tokenizer_file
+from terrapanel.llm.subwords import bound_batches, tokenizer_file
 from terrapanel.llm.toxicity import learn_from_tables, toxicity
 from terrapanel.session import run_folder
 
@@ -43,12 +43,21 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Personal numbers, dates and mail addresses become pseudonyms of the same format."""
-    return docs.withColumn("text", pseudonymize("text", run_key(spark))["text"]).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    private = docs.withColumn("text", pseudonymize("text", run_key(spark))["text"])
+    return private.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")) if "n_chars" in docs.columns else private
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in training sequences."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """The token ids of every piece of every document, with its place in a training sequence.
+
+    Only lengths are packed; the places then join the written pieces. ``training_sequences`` puts the pieces in a row.
+    """
+    bound_batches(spark)
+    pieces = cut_documents(docs, tokenizer_file("word_bpe_49k.json")).withColumn("piece_row", F.monotonically_increasing_id())
+    pieces.write.parquet(path := run_folder(spark, "pieces"))
+    pieces = spark.read.parquet(path)
+    pack(pieces.select("piece_row", "length")).select("piece_row", "sequence_id", "offset").write.parquet(path := run_folder(spark, "places"))
+    return pieces.join(checked_broadcast(spark.read.parquet(path)), "piece_row").drop("piece_row")
 
 
 STAGES = [

@@ -18,11 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrapanel.catalog import read_table
 from terrapanel.llm.subwords import Pool, blocks, distinct_words, gather, tokenizer_file, word_subwords
+from terrapanel.session import run_folder
 
 LEXICON_WORDS = 50_000
 LONGEST_WORD = 64
@@ -151,9 +152,20 @@ class Decoder:
 
 
 def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> DataFrame:
-    """The words (between ASCII white space) that occur most often in all texts, ties by the word, at most ``most``."""
+    """The words (between ASCII white space) that occur most often in all texts, at most ``most``.
+
+    The counts of counts tell how often a word must occur, so only the chosen words leave the executors. Words that
+    occur as often as the first one too many are left out.
+    """
+    spark = docs.sparkSession
     words = docs.select(F.explode(F.split("text", r"[ \t\n\x0B\f\r]+")).alias("word")).groupBy("word").count()
-    return words.filter((F.length("word") <= LONGEST_WORD) & (F.length("word") > 0) & (F.col("count") > 1)).orderBy(F.desc("count"), "word").limit(most)
+    written = run_folder(spark, "frequent-words")
+    words.filter((F.length("word") <= LONGEST_WORD) & (F.length("word") > 0) & (F.col("count") > 1)).write.parquet(written)
+    words = spark.read.parquet(written)
+    # One row per distinct count: a small window.
+    upto = F.sum("words").over(Window.orderBy(F.desc("count")))
+    least = words.groupBy("count").agg(F.count("*").alias("words")).withColumn("upto", upto).filter(F.col("upto") <= most).agg(F.min("count")).first()[0]
+    return words.filter(F.col("count") >= least if least is not None else F.lit(False))
 
 
 def build_lexicon(docs: DataFrame, tokenizer: str, most: int = LEXICON_WORDS) -> str:

@@ -264,7 +264,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, block: int
 
     wanted = sketched.join(placed.select("text_id").distinct(), "text_id", "left_semi").groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
     wanted = checked_broadcast(materialize(wanted))
-    sets = docs.select("doc_id", "text", text_id.alias("text_id")).join(wanted, ["doc_id", "text_id"]).select("text_id", shingle_set("text").alias("shingles"))
+    wanted = wanted.select(F.col("text_id").alias("wanted_text"), F.col("doc_id").alias("wanted_doc"))
+    once = (F.col("text_id") == F.col("wanted_text")) & F.col("doc_id").eqNullSafe(F.col("wanted_doc"))
+    sets = docs.select("doc_id", "text", text_id.alias("text_id")).join(wanted, once).select("text_id", shingle_set("text").alias("shingles"))
     sets = written(sets.dropDuplicates(["text_id"]), "near-sets")
 
     blocks_of = F.ceil(F.col("n") / block)

@@ -49,9 +49,11 @@ def segments(scores: list[tuple[int, float]], cost: float) -> list[tuple[int, in
     """All maximal scoring segments of a text as (first word, last word + 1, score).
 
     ``scores`` has the places and scores of the words that score; each word
-    between them costs ``cost``. One pass, linear in ``scores``.
+    between them costs ``cost``. Linear in ``scores``: each segment remembers the
+    nearest one before it that starts from a lower sum, so those between are passed
+    over once.
     """
-    found: list[tuple[float, float, int, int]] = []  # sums before and through the segment, first and last word
+    found: list[tuple[float, float, int, int, int]] = []  # sums before and through the segment, first and last word, the one remembered
     total, after = 0.0, 0
     for place, score in scores:
         before = total - cost * (place - after)
@@ -62,13 +64,13 @@ def segments(scores: list[tuple[int, float]], cost: float) -> list[tuple[int, in
         while True:
             lower = len(found) - 1
             while lower >= 0 and found[lower][0] >= segment[0]:
-                lower -= 1
+                lower = found[lower][4]
             if lower < 0 or found[lower][1] >= segment[1]:
                 break
             segment = (found[lower][0], segment[1], found[lower][2], segment[3])
             del found[lower:]
-        found.append(segment)
-    return [(first, last, through - before) for before, through, first, last in found]
+        found.append((*segment, lower))
+    return [(first, last, through - before) for before, through, first, last, _ in found]
 
 
 class Scanner:
@@ -85,7 +87,7 @@ class Scanner:
                 self.known.clear()
             best = 0.0
             for part in WORDS.findall(word.lower()):
-                for n in range(min(len(part), LONGEST_BEGINNING), 0, -1):
+                for n in (len(part), *range(min(len(part), LONGEST_BEGINNING), 0, -1)):
                     if (own := self.scores.get(part[:n])) is not None:
                         best = max(best, own)
                         break
@@ -126,7 +128,7 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING_
 
 
 def count_beginnings(labelled: DataFrame) -> DataFrame:
-    """For each beginning of a word: in how many word and document pairs it stands, and how many of those are toxic."""
+    """For each beginning of a word, up to ten letters or the whole word: in how many word and document pairs it stands, and how many of those are toxic."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,7 +143,7 @@ def count_beginnings(labelled: DataFrame) -> DataFrame:
     counted = labelled.select("text", F.col("toxic").cast("long").alias("toxic")).mapInArrow(count, "word string, n long, toxic long")
     words = counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     parts = words.select(F.explode(F.regexp_extract_all(F.lower("word"), F.lit(r"([\p{L}\p{N}]+)"))).alias("part"), "n", "toxic")
-    upto = F.sequence(F.lit(0), F.least(F.length("part"), F.lit(LONGEST_BEGINNING)))
+    upto = F.array_union(F.sequence(F.lit(0), F.least(F.length("part"), F.lit(LONGEST_BEGINNING))), F.array(F.length("part")))
     return parts.select(F.explode(F.transform(upto, lambda i: F.substring("part", F.lit(1), i))).alias("beginning"), "n", "toxic").groupBy("beginning").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).filter(F.col("n") >= LEAST_COUNT)
 
 
@@ -227,7 +229,7 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
-    """The probability that a text is toxic, 0 to 1; null counts as empty."""
+    """The probability that a text is toxic, 0 to 1; null counts as empty. Each row is scored by itself, repeated ones alike."""
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

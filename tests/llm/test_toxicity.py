@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,31 @@ def test_segments_are_the_maximal_ones():
         assert all(s == pytest.approx(sum(worth[a:b])) for a, b, s in found)
 
 
+def test_segments_lie_where_a_plain_search_finds_them():
+    rng = random.Random(3)
+
+    def parts(worth, a, b):
+        """The highest-scoring part of a range, then the same on both sides of it."""
+        most = max(((sum(worth[i:j]), i, j) for i in range(a, b) for j in range(i + 1, b + 1)), default=(0, 0, 0))
+        return [] if most[0] <= 0 else [*parts(worth, a, most[1]), most[1:], *parts(worth, most[2], b)]
+
+    for _ in range(300):
+        # Numbers without ties between the sums of different parts.
+        scores = [(i, rng.uniform(0.01, 0.3)) for i in range(rng.randrange(1, 30)) if rng.random() < 0.4]
+        worth = [-WORD_COST] * 30
+        for i, score in scores:
+            worth[i] = score
+        assert [(a, b) for a, b, _ in segments(scores, WORD_COST)] == parts(worth, 0, 30)
+
+
+def test_segments_take_linear_time():
+    began = time.perf_counter()
+    falling = [(0, 10.0), *((3 * i, 0.04) for i in range(1, 100_000))]
+    rising = [(2 * i, 0.051 + i * 1e-9) for i in range(100_000)]
+    assert len(segments(falling, WORD_COST)) == 100_000 and segments(rising, WORD_COST)
+    assert time.perf_counter() - began < 3
+
+
 def test_unseen_forms_score_as_their_beginning():
     counts = {"": (1000, 100), "b": (300, 61), "ba": (200, 57), "bad": (160, 56), "badl": (100, 1), "c": (300, 20)}
     scores = log_odds(counts)
