@@ -156,13 +156,15 @@ def log_odds(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
     priors, scores = {"": base}, {}
     for beginning in sorted(counts, key=len)[1:]:
         n, toxic = counts[beginning]
-        parent = next(beginning[:i] for i in range(len(beginning) - 1, -1, -1) if beginning[:i] in priors)
+        # A longer whole word counts only itself, so no word continues it.
+        shorter = range(min(len(beginning) - 1, LONGEST_BEGINNING), -1, -1)
+        parent = next(beginning[:i] for i in shorter if beginning[:i] in priors)
         others, toxic_others = counts[parent][0] - n, counts[parent][1] - toxic
         priors[beginning] = (toxic_others + PRIOR_WORDS * priors[parent]) / (others + PRIOR_WORDS)
         rate = (toxic + PRIOR_WORDS * priors[beginning]) / (n + PRIOR_WORDS)
         score = np.log(rate / (1 - rate)) - np.log(base / (1 - base))
         z = (toxic - n * base) / np.sqrt(n * base * (1 - base))
-        inherited = next((scores[beginning[:i]] for i in range(len(beginning) - 1, 0, -1) if beginning[:i] in scores), 0.0)
+        inherited = next((scores[beginning[:i]] for i in shorter if beginning[:i] in scores), 0.0)
         own = float(score) if score >= 1 and (inherited or z >= SIGNIFICANT_Z) else 0.0
         if own != inherited:
             scores[beginning] = own

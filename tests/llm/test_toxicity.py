@@ -56,6 +56,9 @@ def test_unseen_forms_score_as_their_beginning():
     counts = {"": (1000, 100), "b": (300, 61), "ba": (200, 57), "bad": (160, 56), "badl": (100, 1), "c": (300, 20)}
     scores = log_odds(counts)
     assert scores["bad"] > 1 and scores["badl"] == 0 and "c" not in scores
+    # Of two long words with the same beginning, one may continue the other and occur more often.
+    long = log_odds({"": (1000, 100), "abcdefghij": (60, 50), "abcdefghijkl": (20, 10), "abcdefghijklm": (30, 30), "abcdefghijklmn": (10, 10)})
+    assert long["abcdefghij"] > 1 and long["abcdefghijklm"] > long["abcdefghij"]
     assert log_odds({}) == {} and log_odds({"": (9, 0)}) == {}
 
 
