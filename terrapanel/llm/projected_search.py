@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrapanel.catalog import read_table
+from terrapanel.models.cells import MOST_CELLS, SAMPLE_ROWS, Cells, cell_count, matrix, split
 from terrapanel.operators.ranking import top_k_per_group
 from terrapanel.session import run_folder
 
@@ -31,9 +32,6 @@ DIRECTIONS = 12
 MISSED = 0.03
 LEAF_VECTORS = 32
 CELL_VECTORS = 10_000
-#: The cells are fitted on about so many vectors at most, and there are so many cells at most; larger cells are searched in parts.
-SAMPLE_VECTORS = 50_000
-MOST_CELLS = 1024
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -56,51 +54,6 @@ def project(vectors: np.ndarray, directions: int = DIRECTIONS) -> np.ndarray:
     return unit(vectors) @ np.random.default_rng(vectors.shape[1]).normal(size=(vectors.shape[1], directions))
 
 
-def split(points: np.ndarray, parts: int) -> tuple[np.ndarray, list[int], np.ndarray, np.ndarray]:
-    """A kd-tree of ``parts`` leaves (a power of two): points by leaf, where leaves end, and the dimension and place of each cut.
-
-    Each cut halves its points along their widest dimension. Cuts are numbered from the root, those below cut i being 2i + 1 and 2i + 2.
-    """
-    order, ends = np.arange(len(points)), [0, len(points)]
-    dimension, place = [], []
-    while len(ends) <= parts:
-        halves = [0]
-        for a, b in zip(ends, ends[1:]):
-            own = points[order[a:b]]
-            widest = int(np.ptp(own, axis=0).argmax()) if b > a else 0
-            order[a:b] = order[a:b][np.argsort(own[:, widest], kind="stable")]
-            middle = (a + b) // 2
-            dimension.append(widest)
-            place.append(points[order[min(middle, b - 1)], widest] if b > a else 0.0)
-            halves += [middle, b]
-        ends = halves
-    return order, ends, np.array(dimension, np.int64), np.array(place)
-
-
-class Cells:
-    """The cuts of a kd-tree over projections; a cell is a leaf of it."""
-
-    def __init__(self, sample: np.ndarray, cells: int):
-        *_, self.dimension, self.place = split(sample, cells)
-        self.low, self.high = np.full((1, sample.shape[1]), -np.inf), np.full((1, sample.shape[1]), np.inf)
-        while len(self.low) < cells:
-            cut = np.arange(len(self.low)) + len(self.low) - 1
-            self.low, self.high = self.low.repeat(2, axis=0), self.high.repeat(2, axis=0)
-            self.high[2 * np.arange(len(cut)), self.dimension[cut]] = self.place[cut]
-            self.low[2 * np.arange(len(cut)) + 1, self.dimension[cut]] = self.place[cut]
-
-    def of(self, points: np.ndarray) -> np.ndarray:
-        """The cell of each point."""
-        cut = np.zeros(len(points), np.int64)
-        while len(self.dimension) and len(cut) and cut[0] < len(self.dimension):
-            cut = 2 * cut + 1 + (points[np.arange(len(points)), self.dimension[cut]] > self.place[cut])
-        return cut - len(self.dimension)
-
-    def within(self, point: np.ndarray, reach: float) -> np.ndarray:
-        """The cells that hold places at a squared distance of at most ``reach``."""
-        return np.flatnonzero((np.maximum(0, np.maximum(self.low - point, point - self.high)) ** 2).sum(axis=1) <= reach)
-
-
 class ProjectedTree:
     """Vectors with a kd-tree over their projections."""
 
@@ -145,12 +98,6 @@ def directed_vectors(vectors: DataFrame, column: str) -> DataFrame:
     return vectors.filter(usable).select("vec_id", F.transform(column, lambda x: x.cast("double")).alias("values"))
 
 
-def matrix(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Lists of equal length as rows."""
-    values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
-    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
-
-
 def place(vectors: DataFrame, cells: dict[int, Cells]) -> DataFrame:
     """Adds the ``cell`` of each vector; ``cells`` has those of each number of components."""
 
@@ -230,10 +177,10 @@ def nearest_by_cosine(queries: DataFrame, candidates: DataFrame, k: int = 5, mis
     once = written(once, "search-vectors")
     cells = {}
     for dims, count in once.groupBy(F.size("values")).count().collect():
-        share = min(1.0, SAMPLE_VECTORS / count)
+        share = min(1.0, SAMPLE_ROWS / count)
         drawn = once.filter((F.size("values") == dims) & (F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000)))
         sample = matrix(drawn.orderBy("vec_id").select("values").toArrow()["values"])
-        cells[dims] = Cells(project(sample), min(MOST_CELLS, 1 << max(0, math.ceil(math.log2(count / CELL_VECTORS)))))
+        cells[dims] = Cells(project(sample), cell_count(count, CELL_VECTORS))
     parts = max(1, math.ceil(once.count() / (CELL_VECTORS * MOST_CELLS)))
     vectors = written(place(once, cells), "search-cells")
 
