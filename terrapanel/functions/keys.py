@@ -38,8 +38,3 @@ def is_leaf(key: Column | str) -> Column:
     """A leaf area: not a nation or parent total (``..000000``), not a region (``9...``)."""
     k = F.col(key) if isinstance(key, str) else key
     return (~k.endswith("000000")) & (~k.startswith("9"))
-
-
-def is_parent_total(key: Column | str) -> Column:
-    k = F.col(key) if isinstance(key, str) else key
-    return k.endswith("000000") & (k != "00000000") & (~k.startswith("9"))

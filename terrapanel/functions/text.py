@@ -11,9 +11,3 @@ def clean_area_name(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     head = F.substring_index(c, ",", 1)
     return F.regexp_replace(head, r" County$", "")
-
-
-def name_suffix(col: Column | str) -> Column:
-    """The parent abbreviation after the last comma of an area name."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.trim(F.substring_index(c, ",", -1))

@@ -14,7 +14,6 @@ import os
 import random
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
@@ -76,22 +75,6 @@ def regression_metrics(df: DataFrame, y: str, pred: str, weight: str | None = No
     return {"r2": (1 - r["sse"] / sst) if sst > 0 else None, "mae": r["sae"] / r["sw"]}
 
 
-def out_of_bag_predictions(df: DataFrame, key: str, label: str, bags: int = 8, trees_per_bag: int = 100, seed: int = 42, **kw) -> DataFrame:
-    """Out-of-bag predictions: ``bags`` ensembles, each fitted on a hashed Poisson(1) bag.
-
-    Row i is in bag b when a seeded hash gives it at least one Poisson(1) draw
-    (probability 1 - 1/e); its out-of-bag prediction averages the ensembles
-    whose bag missed it.
-    """
-    preds = None
-    for b in range(bags):
-        inbag = unit_hash(key, seed, f"bag{b}") >= math.exp(-1.0)
-        m = forest(label, trees=trees_per_bag, seed=seed + b, **kw).fit(df.where(inbag))
-        p = m.transform(df.where(~inbag)).select(key, F.col("prediction").alias("_p"))
-        preds = p if preds is None else preds.unionByName(p)
-    return preds.groupBy(key).agg(F.avg("_p").alias("oob_prediction"))
-
-
 def numbered_rows(df: DataFrame, key: str, seed: int, out: str = "_row") -> DataFrame:
     """``df``, written once in the order of a seeded hash of its key, with numbers from 0 in column ``out``."""
     placed = materialize(df.orderBy(F.xxhash64(key, F.lit(seed)), key).withColumn("_place", F.monotonically_increasing_id()))

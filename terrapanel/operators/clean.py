@@ -14,13 +14,6 @@ from terrapanel.functions.numeric import clamp
 from terrapanel.operators.stats import join_groups, melt, quantile_table
 
 
-def complete_cases(df: DataFrame, cols: list[str]) -> DataFrame:
-    """NaN and infinities become null; rows missing any listed column are dropped."""
-    for c in cols:
-        df = df.withColumn(c, F.when(~F.isnan(F.col(c)) & (F.abs(F.col(c)) != F.lit(float("inf"))), F.col(c)))
-    return df.na.drop(subset=cols)
-
-
 def quantile_bounds(df: DataFrame, cols: list[str], lo: float, hi: float) -> DataFrame:
     """One row with ``{c}__lo`` and ``{c}__hi`` exact interpolated quantiles.
 

@@ -11,8 +11,6 @@ is null and give null instead of an error for a constant side.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -165,10 +163,6 @@ def equal_width_bin(x: Column, lo: Column, hi: Column, n: int) -> Column:
     return F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(n)))
 
 
-def gaussian_kernel_density_norm() -> float:
-    return 1.0 / math.sqrt(2.0 * math.pi)
-
-
 __all__ = [
     "pearson", "quantile_table", "join_groups", "weighted_summary", "weighted_corr", "variance_explained",
     "describe", "melt", "equal_width_bin", "Window",
