@@ -46,19 +46,26 @@ def benchmark_index_panel_table(spark: SparkSession, data_dir: str) -> DataFrame
     return panels.benchmark_index_panel(_extract(spark, data_dir, "income_extract"), _t(spark, data_dir, "state_profile"))
 
 
-def pooled_index_panel_table(spark: SparkSession, data_dir: str, keep_parent: bool = False) -> DataFrame:
+def pooled_index_panel_table(spark: SparkSession, data_dir: str, keep_parent: bool = False, only: tuple[int, ...] | None = None) -> DataFrame:
     return panels.pooled_index_panel(
         _extract(spark, data_dir, "gdp_extract"), _extract(spark, data_dir, "income_extract"),
-        _t(spark, data_dir, "state_profile"), keep_parent=keep_parent,
+        _t(spark, data_dir, "state_profile"), keep_parent=keep_parent, only=only,
     )
 
 
+def pooled_years(spark: SparkSession, data_dir: str, *years: int) -> DataFrame:
+    """The pooled index panel of some years, computed once for jobs that use it several times."""
+    from terrapanel.session import materialize
+
+    return materialize(pooled_index_panel_table(spark, data_dir, only=years))
+
+
 def window_breakouts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakouts.window_breakouts(benchmark_index_panel_table(spark, data_dir))
 
 
 def endpoint_breakouts_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return breakouts.endpoint_breakouts(pooled_index_panel_table(spark, data_dir))
+    return breakouts.endpoint_breakouts(pooled_index_panel_table(spark, data_dir, only=(2001, 2024)))
 
 
 def baseline_trajectory_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +132,8 @@ def parent_distributions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from terrapanel.plans.mobility import parent_distributions
     from terrapanel.sources.sheets import CAPITAL_CODE
 
-    pooled = pooled_index_panel_table(spark, data_dir, keep_parent=True)
-    gdp_rows = pooled.where((F.col("year") == 2023) & (F.col("population") >= 20000) & (F.col("parent_code") != CAPITAL_CODE))
+    pooled = pooled_index_panel_table(spark, data_dir, keep_parent=True, only=(2023,))
+    gdp_rows = pooled.where((F.col("population") >= 20000) & (F.col("parent_code") != CAPITAL_CODE))
     return parent_distributions(mobility_base(spark, data_dir), gdp_rows)
 
 
@@ -278,13 +285,13 @@ def leader_share_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_areas_with_other_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from terrapanel.plans.areas import top_areas_with_other
 
-    return top_areas_with_other(pooled_index_panel_table(spark, data_dir))
+    return top_areas_with_other(pooled_years(spark, data_dir, 2024))
 
 
 def premium_decomposition_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from terrapanel.plans.areas import premium_decomposition
 
-    return premium_decomposition(pooled_index_panel_table(spark, data_dir))
+    return premium_decomposition(pooled_years(spark, data_dir, 2024))
 
 
 def trim_rare_outliers_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +300,7 @@ def trim_rare_outliers_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from terrapanel.functions.keys import parent_of
     from terrapanel.operators.clean import trim_rare_outliers
 
-    rows = pooled_index_panel_table(spark, data_dir).where(F.col("year") == 2023).select(
+    rows = pooled_years(spark, data_dir, 2023).select(
         "area_key", parent_of("area_key").alias("parent_code"), "gdp_per_head"
     )
     return trim_rare_outliers(rows, "parent_code", "gdp_per_head")
@@ -316,7 +323,7 @@ def jobs_growth_target_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_screen_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from terrapanel.plans.growth import driver_screen, gdp_per_head_growth
 
-    target = gdp_per_head_growth(pooled_index_panel_table(spark, data_dir))
+    target = gdp_per_head_growth(pooled_years(spark, data_dir, 2001, 2024))
     return driver_screen(target, parent_panel_table(spark, data_dir, keep_codes=True))
 
 
@@ -449,7 +456,7 @@ def composite_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from terrapanel.plans.score import composite_score
 
-    gdp = pooled_index_panel_table(spark, data_dir).where(F.col("year") == 2023).select("area_key", F.col("gdp_per_head").alias("gdp_per_head_2023"))
+    gdp = pooled_index_panel_table(spark, data_dir, only=(2023,)).select("area_key", F.col("gdp_per_head").alias("gdp_per_head_2023"))
     return composite_score(survey_profiles_table(spark, data_dir).join(gdp, "area_key", "left"))
 
 
@@ -644,14 +651,16 @@ def industry_study_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return industry_study(spark, composition, mobility_base(spark, data_dir), out_dir or run_folder(spark, "industry-study"))
 
 
-def match_area_names_table(spark: SparkSession, data_dir: str, patterns) -> DataFrame:
+def match_area_names_table(spark: SparkSession, data_dir: str, patterns: DataFrame | list[tuple[str, str]] | None = None) -> DataFrame:
     """Leaf areas of the income extract matched by ``(parent_code, pattern)`` pairs.
 
-    ``patterns`` is a DataFrame with ``parent_code, pattern`` or a list of such pairs.
+    ``patterns`` is a DataFrame with ``parent_code, pattern`` or a list of such pairs; without it the table ``name_patterns`` is used.
     """
     from terrapanel.plans.names import leaf_area_names, match_area_names
 
-    if not isinstance(patterns, DataFrame):
+    if patterns is None:
+        patterns = _t(spark, data_dir, "name_patterns")
+    elif not isinstance(patterns, DataFrame):
         patterns = spark.createDataFrame(list(patterns), "parent_code string, pattern string")
     return match_area_names(leaf_area_names(_extract(spark, data_dir, "income_extract")), patterns)
 

@@ -8,6 +8,8 @@ rows) reach the driver.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -89,17 +91,21 @@ def kmeans_multi_start(df: DataFrame, key: str, cols: list[str], k: int, starts:
     """Lloyd's k-means from ``starts`` random starts; returns (centroids, sse) of the best start.
 
     Iterates until the assignment is stable, so the returned centroids are the
-    means of their members and every row is nearest to its own centroid.
+    means of their members and every row is nearest to its own centroid. A start
+    that is stable takes no part in later passes.
     """
     cents = initial_centroids(df, key, cols, k, starts, seed)
-    prev_counts = None
+    sse, counts = np.zeros(starts), np.full((starts, k), -1)
+    going = np.arange(starts)
     for _ in range(max_iter):
-        new, sse, counts = _step(df, cols, cents)
-        moved = not np.allclose(new, cents, rtol=1e-12, atol=1e-12)
-        cents = new
-        if not moved and prev_counts is not None and (counts == prev_counts).all():
+        new, errors, sizes = _step(df, cols, cents[going])
+        settled = np.isclose(new, cents[going], rtol=1e-12, atol=1e-12).all(axis=(1, 2)) & (sizes == counts[going]).all(axis=1)
+        cents[going], sse[going], counts[going] = new, errors, sizes
+        going = going[~settled]
+        if not len(going):
             break
-        prev_counts = counts
+    else:
+        warnings.warn(f"{len(going)} of {starts} starts had not settled after {max_iter} passes", stacklevel=2)
     # sse refers to the assignment against the previous centroids; at a fixed point they coincide.
     full = (counts > 0).all(axis=1)
     ranked = np.where(full, sse, np.inf) if full.any() else sse
@@ -150,57 +156,58 @@ def project(df: DataFrame, cols: list[str], mu: np.ndarray, comps: np.ndarray, p
     return out
 
 
-_SIL = StructType([StructField("rid", LongType()), StructField("label", LongType()), StructField("other", LongType()),
-                   StructField("dsum", DoubleType()), StructField("cnt", LongType())])
+_DISTANCES = "labelling int, rid long, label long, other long, dsum double, cnt long"
 
 
-def silhouette(df: DataFrame, key: str, cols: list[str], label: str, block_rows: int = 2048) -> DataFrame:
-    """Mean silhouette with plain Euclidean distance, exact (one row: rows, labels, silhouette).
+def silhouettes(df: DataFrame, key: str, cols: list[str], labels: list[str], block_rows: int = 2048) -> DataFrame:
+    """Mean silhouette with plain Euclidean distance, exact, for several labellings of the same rows.
 
-    Rows are split into blocks of at most ``block_rows``; every pair of blocks
-    meets once in a task, which emits only per-row sums of distances by label,
-    never the pairs. Work is quadratic in rows, as exact silhouettes are.
+    One row per column of ``labels``: its name (``labelling``), ``rows``, number of
+    ``labels`` and ``silhouette``. Rows that lack one of the labels don't count.
+    Rows are split into blocks of about ``block_rows``; every pair of blocks meets
+    once in a task, which takes the distances once for all labellings and emits
+    only per-row sums by label, never the pairs. Work is quadratic in rows, as
+    exact silhouettes are.
     """
-    base = df.select(F.col(key).alias("_k"), F.col(label).cast("long").alias("label"), *cols).where(F.col("label").isNotNull())
-    n = base.count()
-    nblocks = max(1, -(-n // block_rows))
-    base = base.withColumn("rid", F.xxhash64("_k")).withColumn("block", F.pmod(F.col("rid"), F.lit(nblocks)))
-    blocks = base.groupBy("block").agg(F.collect_list(F.struct("rid", "label", *cols)).alias("rows"))
-    pairs_a = blocks.select(F.col("block").alias("a"), F.col("rows").alias("ra"), F.explode(F.sequence(F.lit(0), F.lit(nblocks - 1))).alias("b"))
-    pairs = pairs_a.join(blocks.select(F.col("block").alias("b"), F.col("rows").alias("rb")), "b")
+    base = df.select(F.xxhash64(key).alias("rid"), F.array(*[F.col(c).cast("long") for c in labels]).alias("label"), *cols)
+    base = base.where(~F.exists("label", F.isnull))
+    nblocks = max(1, -(-base.count() // block_rows))
+    blocks = base.groupBy(F.pmod("rid", F.lit(nblocks)).alias("b")).agg(F.collect_list(F.struct("rid", "label", F.array(*cols).alias("x"))).alias("rb"))
+    pairs = blocks.select(F.col("rb").alias("ra"), F.explode(F.sequence(F.lit(0), F.lit(nblocks - 1))).alias("b")).join(blocks, "b")
+
+    def parts(rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return np.array([r["rid"] for r in rows]), np.array([r["label"] for r in rows]), np.array([r["x"] for r in rows], dtype=float)
 
     def fn(batches):
         for pdf in batches:
-            out = []
             for ra, rb in zip(pdf["ra"], pdf["rb"]):
-                xa = np.array([[r[c] for c in cols] for r in ra], dtype=float)
-                xb = np.array([[r[c] for c in cols] for r in rb], dtype=float)
-                la = np.array([r["label"] for r in ra])
-                lb = np.array([r["label"] for r in rb])
-                ida = np.array([r["rid"] for r in ra])
-                idb = np.array([r["rid"] for r in rb])
-                d = np.sqrt(((xa[:, None, :] - xb[None, :, :]) ** 2).sum(axis=2))
+                (ida, la, xa), (idb, lb, xb) = parts(ra), parts(rb)
                 same = ida[:, None] == idb[None, :]
-                d[same] = 0.0
-                for lab in np.unique(lb):
-                    m = lb == lab
-                    s = d[:, m].sum(axis=1)
-                    c = m.sum() - (same[:, m].sum(axis=1))
-                    out += list(zip(ida.tolist(), la.tolist(), [int(lab)] * len(ida), s.tolist(), c.tolist()))
-            yield pd.DataFrame(out, columns=["rid", "label", "other", "dsum", "cnt"])
-
-    sums = pairs.mapInPandas(fn, _SIL).groupBy("rid", "label", "other").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
-    per = sums.groupBy("rid", "label").agg(
-        F.max(F.when(F.col("label") == F.col("other"), F.try_divide(F.col("dsum"), F.col("cnt")))).alias("a"),
-        F.max(F.when(F.col("label") == F.col("other"), F.col("cnt"))).alias("same_n"),
-        F.min(F.when((F.col("label") != F.col("other")) & (F.col("cnt") > 0), F.col("dsum") / F.col("cnt"))).alias("b"),
-    )
-    s = F.when((F.col("same_n") == 0) | F.col("same_n").isNull(), F.lit(0.0)).otherwise(
-        F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
+                d = np.where(same, 0.0, np.sqrt(((xa[:, None, :] - xb[None, :, :]) ** 2).sum(axis=2)))
+                for i in range(len(labels)):
+                    for other in np.unique(lb[:, i]):
+                        m = lb[:, i] == other
+                        yield pd.DataFrame({
+                            "labelling": i, "rid": ida, "label": la[:, i], "other": other,
+                            "dsum": d[:, m].sum(axis=1), "cnt": m.sum() - same[:, m].sum(axis=1),
+                        })
+
+    sums = pairs.mapInPandas(fn, _DISTANCES).groupBy("labelling", "rid", "label", "other").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
+    own = F.col("label") == F.col("other")
+    per = sums.groupBy("labelling", "rid", "label").agg(
+        F.max(F.when(own, F.try_divide("dsum", "cnt"))).alias("a"),
+        F.min(F.when(~own & (F.col("cnt") > 0), F.col("dsum") / F.col("cnt"))).alias("b"),
     )
-    labels = base.agg(F.count_distinct("label").alias("labels"), F.count(F.lit(1)).alias("rows"))
-    mean = per.agg(F.avg(s).alias("_s"))
-    return labels.crossJoin(mean).select(
-        F.col("rows").cast("long"), F.col("labels").cast("long"),
-        F.when(F.col("labels") >= 2, F.col("_s")).alias("silhouette"),
+    # A row that is alone with its label has no distance ``a`` and counts as 0.
+    score = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
+    means = per.groupBy("labelling").agg(F.count("*").alias("rows"), F.count_distinct("label").alias("labels"), F.avg(score).alias("mean"))
+    names = df.sparkSession.createDataFrame(list(enumerate(labels)), "labelling int, name string")
+    return names.join(means, "labelling", "left").select(
+        F.col("name").alias("labelling"), F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("labels", F.lit(0)).alias("labels"),
+        F.when(F.col("labels") >= 2, F.col("mean")).alias("silhouette"),
     )
+
+
+def silhouette(df: DataFrame, key: str, cols: list[str], label: str, block_rows: int = 2048) -> DataFrame:
+    """``silhouettes`` of one labelling: one row with rows, labels and silhouette."""
+    return silhouettes(df, key, cols, [label], block_rows).drop("labelling")

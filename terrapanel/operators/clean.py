@@ -57,7 +57,7 @@ def impute_median(df: DataFrame, cols: list[str], by: list[str] | None = None, f
     by = list(by or [])
     qs = quantile_table(melt(df, by, cols, "_m", "_x"), "_x", {"_med": 0.5}, [*by, "_m"])
     meds = qs.groupBy(*by).agg(*[F.max(F.when(F.col("_m") == c, F.col("_med"))).alias(f"{c}__med") for c in cols])
-    joined = df.join(F.broadcast(meds), on=by, how="left") if by else df.crossJoin(F.broadcast(meds))
+    joined = df.join(meds, on=by, how="left") if by else df.crossJoin(F.broadcast(meds))
     for c in cols:
         fill = F.col(f"{c}__med") if fallback is None else F.coalesce(F.col(f"{c}__med"), F.lit(fallback))
         joined = joined.withColumn(c, F.coalesce(F.col(c), fill))

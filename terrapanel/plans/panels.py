@@ -121,10 +121,10 @@ def surveyed_parents(state_profile: DataFrame, exclude: tuple[str, ...] = (TERRI
     return p.where(~F.col("parent_code").isin(*exclude)).dropDuplicates(["parent_code"])
 
 
-def income_lines(income_extract: DataFrame, state_profile: DataFrame) -> DataFrame:
-    """Leaf areas of surveyed parents (territory excluded) with their population and income lines."""
+def income_lines(income_extract: DataFrame, state_profile: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Leaf areas of surveyed parents (territory excluded) with their population and income lines, of all years or some ``columns``."""
     check_extract(income_extract, "income_extract")
-    wide = area_lines(income_extract, [2, 3]).withColumn("parent_code", parent_of("area_key"))
+    wide = area_lines(income_extract, [2, 3], years=columns).withColumn("parent_code", parent_of("area_key"))
     return wide.join(F.broadcast(surveyed_parents(state_profile)), "parent_code")
 
 
@@ -160,16 +160,22 @@ def benchmark_index_panel(income_extract: DataFrame, state_profile: DataFrame) -
     )
 
 
-def pooled_index_panel(gdp_extract: DataFrame, income_extract: DataFrame, state_profile: DataFrame, keep_parent: bool = False) -> DataFrame:
+def pooled_index_panel(
+    gdp_extract: DataFrame, income_extract: DataFrame, state_profile: DataFrame, keep_parent: bool = False, only: tuple[int, ...] | None = None
+) -> DataFrame:
     """GDP per head indexed to the pooled rate of all areas with GDP and population that year.
 
     The area needs a benchmark panel row that year (an income-per-head number),
-    a positive population and a GDP number.
+    a positive population and a GDP number. With ``only`` the panel has these
+    years alone, and no other year is read.
     """
     check_extract(gdp_extract, "gdp_extract")
-    years = [year_of(c) for c in year_columns(gdp_extract) if c in income_extract.columns]
-    inc = income_lines(income_extract, state_profile)
-    gdp = area_lines(gdp_extract, [3]).select("area_key", F.col("line_3").alias("gdp_3"))
+    years = [year_of(c) for c in year_columns(gdp_extract) if c in income_extract.columns and (only is None or year_of(c) in only)]
+    if only is not None and not years:
+        return pooled_index_panel(gdp_extract, income_extract, state_profile, keep_parent).limit(0)
+    columns = [f"y{y}" for y in years]
+    inc = income_lines(income_extract, state_profile, columns)
+    gdp = area_lines(gdp_extract, [3], years=columns).select("area_key", F.col("line_3").alias("gdp_3"))
     wide = inc.join(gdp, "area_key")
     items = F.array(
         *[

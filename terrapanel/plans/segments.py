@@ -64,12 +64,14 @@ def k_sweep(spark: SparkSession, features: DataFrame, ks=range(2, 11), starts: i
     """Inertia and silhouette for every k below the number of areas; ``best`` marks the k with the largest silhouette."""
     z = segment_matrix(features)
     n = z.count()
-    rows = []
+    inertia = {}
+    labelled = z
     for k in (k for k in ks if k < n):
         cents, sse, _ = clustering.kmeans_multi_start(z, "area_key", SEGMENT_FEATURES, k, starts, seed)
-        lab = clustering.assign(z, SEGMENT_FEATURES, cents)
-        sil = clustering.silhouette(lab, "area_key", SEGMENT_FEATURES, "cluster").collect()[0]["silhouette"]
-        rows.append((int(k), float(sse), None if sil is None else float(sil)))
+        inertia[f"k{k}"] = (int(k), float(sse))
+        labelled = clustering.assign(labelled, SEGMENT_FEATURES, cents, f"k{k}").drop("distance")
+    found = clustering.silhouettes(labelled, "area_key", SEGMENT_FEATURES, list(inertia)).collect() if inertia else []
+    rows = sorted((*inertia[r["labelling"]], r["silhouette"]) for r in found)
     best = max((r for r in rows if r[2] is not None), key=lambda r: r[2], default=None)
     schema = StructType([StructField("k", LongType()), StructField("inertia", DoubleType()), StructField("silhouette", DoubleType()),
                          StructField("best", StringType())])
@@ -83,19 +85,19 @@ def mixture_segments(spark: SparkSession, features: DataFrame, k: int = 3, start
     cols = SEGMENT_FEATURES
     n = z.count()
     p = len(cols)
-    out = []
-    cents, sse, _ = clustering.kmeans_multi_start(z, "area_key", cols, k, 30, seed)
-    km = clustering.assign(z, cols, cents)
-    out.append(("kmeans", km, "cluster", None))
+    cents, _, _ = clustering.kmeans_multi_start(z, "area_key", cols, k, 30, seed)
+    labelled = clustering.assign(z, cols, cents, "kmeans").drop("distance")
+    fits = {"kmeans": None}
     for kind in ("full", "diag", "tied", "spherical"):
         best = mixtures.best_mixture(z, "area_key", cols, k, kind, starts, seed=seed)
-        lab = mixtures.label_rows(z, cols, best)
-        ll = best.history[-1]
-        out.append((kind, lab, "component", ll))
+        labelled = mixtures.label_rows(labelled, cols, best, kind).drop("probability")
+        fits[kind] = best.history[-1]
+    labelled = materialize(labelled)
+    found = {r["labelling"]: r["silhouette"] for r in clustering.silhouettes(labelled, "area_key", cols, list(fits)).collect()}
     rows = []
-    for name, lab, col, ll in out:
-        sil = clustering.silhouette(lab, "area_key", cols, col).collect()[0]["silhouette"]
-        sizes = [r["c"] for r in lab.groupBy(col).agg(F.count(F.lit(1)).alias("c")).collect()]
+    for name, ll in fits.items():
+        sil = found[name]
+        sizes = [r["c"] for r in labelled.groupBy(name).agg(F.count(F.lit(1)).alias("c")).collect()]
         share = min(sizes) / n if sizes else None
         if ll is None:
             rows.append((name, sil, share, None, None, None))

@@ -548,7 +548,21 @@ SELECT urban_code, point, x, density, areas, median, median - (SELECT quantile_c
 FROM dense JOIN own USING (urban_code) WHERE density IS NOT NULL
 """
 
+MATCH_AREA_NAMES_SQL = f"""
+WITH areas AS (
+  SELECT area_key, regexp_replace(split_part(min(GeoName), ',', 1), ' County$', '') AS clean_name
+  FROM (SELECT {_key('GeoFIPS')} AS area_key, GeoName FROM income_extract)
+  WHERE regexp_full_match(area_key, '[0-9]{{8}}') AND area_key NOT LIKE '%000000' AND area_key NOT LIKE '9%'
+  GROUP BY area_key
+)
+SELECT parent_code, pattern, min(area_key) AS area_key, arg_min(clean_name, area_key) AS clean_name
+FROM (SELECT DISTINCT parent_code, pattern FROM name_patterns) JOIN areas
+  ON substr(area_key, 1, 2) = parent_code AND contains(lower(clean_name), lower(trim(pattern)))
+GROUP BY parent_code, pattern
+"""
+
 ORACLES: dict[str, str] = {
+    "match_area_names": MATCH_AREA_NAMES_SQL,
     "inequality_decomposition": INEQUALITY_DECOMPOSITION_SQL,
     "parent_total_check": PARENT_TOTAL_CHECK_SQL,
     "industry_composition": INDUSTRY_COMPOSITION_SQL,

@@ -49,6 +49,17 @@ def test_silhouette_matches_brute_force(spark):
     assert abs(got.silhouette - np.mean(s)) < 1e-9
 
 
+def test_silhouettes_of_several_labellings(spark):
+    df = _planted(spark, n_per=12).selectExpr("*", "0 AS same", "CAST(a > 0 AS INT) AS side", "IF(a > 0, 1, NULL) AS gap")
+    got = {r.labelling: r for r in clustering.silhouettes(df, "key", ["a", "b"], ["truth", "same", "side"], block_rows=9).collect()}
+    for label, row in got.items():
+        alone = clustering.silhouette(df, "key", ["a", "b"], label).first()
+        assert (row.rows, row.labels) == (alone.rows, alone.labels)
+        assert row.silhouette is None if label == "same" else abs(row.silhouette - alone.silhouette) < 1e-12
+    assert clustering.silhouette(df, "key", ["a", "b"], "gap").first().rows == df.where("gap = 1").count()
+    assert tuple(clustering.silhouette(df.limit(0), "key", ["a", "b"], "truth").first()) == (0, 0, None)
+
+
 def test_ridge_leave_one_out_equals_refits(spark):
     rng = np.random.default_rng(0)
     n = 40

@@ -1,5 +1,9 @@
 """Finding areas by part of their clean name."""
 
+import os
+
+from helpers import data_root
+from terrapanel.catalog import read_table
 from terrapanel.plans.names import leaf_area_names, match_area_names
 
 
@@ -40,3 +44,19 @@ def test_match_area_names_rules(spark):
         ("01", "countyville", "01000008", "Countyville"),
         ("01", "", "01000007", "Ñandú Borough"),
     }
+
+
+def test_pieces_of_all_names(spark):
+    """Patterns cut from every area name, some in capitals or between spaces, against a plain scan."""
+    areas = leaf_area_names(read_table(spark, os.path.join(data_root(), "odd"), "income_extract"))
+    names = [(r.area_key, r.parent_code, r.clean_name) for r in areas.collect() if r.clean_name]
+    asked = {("99", "a")}
+    for _, parent, name in names:
+        piece = name[len(name) % 3 :][: 3 + len(name) % 4]
+        asked |= {(parent, f"  {piece} " if len(name) % 3 else piece.upper()), (parent, "~no such area~")}
+    want = set()
+    for parent, pattern in asked:
+        hits = [(key, name) for key, own, name in names if own == parent and pattern.strip().lower() in name.lower()]
+        want |= {(parent, pattern, *min(hits))} if hits else set()
+    patterns = spark.createDataFrame(sorted(asked), "parent_code string, pattern string")
+    assert {tuple(r) for r in match_area_names(areas, patterns).collect()} == want

@@ -49,6 +49,7 @@ CASES = {
     "peer_benchmark": (jobs.peer_benchmark_table, [0]),
     "grouped_density": (jobs.grouped_density_table, [0, 1]),
     "urban_output_density": (jobs.urban_output_density_table, [0, 1]),
+    "match_area_names": (jobs.match_area_names_table, [0, 1]),
 }
 
 
@@ -67,6 +68,7 @@ def test_odd_tables(spark):
     data_dir = os.path.join(data_root(), "odd")
     for name in ("area_output_panel", "window_breakouts", "urban_classes", "output_concentration", "extremes_by_year",
                  "inequality_decomposition", "parent_total_check", "industry_composition", "atlas_base", "peer_benchmark", "urban_output_density",
+                 "match_area_names", "pooled_index_panel", "premium_decomposition", "top_areas_with_other", "endpoint_breakouts",
                  "ingest_survey_profiles", "describe_measures", "winsorize_features", "survey_correlation_matrix"):
         job, key = CASES[name]
         cols, got = rows_of_spark(job(spark, data_dir))
