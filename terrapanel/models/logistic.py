@@ -11,6 +11,8 @@ with the intercept unpenalized.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -78,6 +80,8 @@ def fit_replicates(df: DataFrame, cols: list[str], label: str, weight_fn, inv_c:
             betas[r] = _coordinate_descent(g[r], b[r], inv_c[r], betas[r].copy())
         if np.max(np.abs(betas - current)) < tol:
             break
+    else:
+        warnings.warn(f"the logistic fits had not settled after {max_iter} passes", stacklevel=2)
     return betas
 
 

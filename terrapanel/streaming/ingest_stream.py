@@ -31,9 +31,12 @@ def stream_path(path: str) -> str:
     return path
 
 
-def _stream_rows(spark: SparkSession, path: str, name: str, max_files: int) -> tuple[DataFrame, DataFrame]:
+def _stream_rows(spark: SparkSession, path: str, name: str, max_files: int | None) -> tuple[DataFrame, DataFrame]:
     schema = spark.read.parquet(path).schema
-    df = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(stream_path(path))
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    df = reader.parquet(stream_path(path))
     require_columns(df, REQUIRED_COLUMNS, name)
     cols = year_columns(df)
     keyed = with_area_key(df)
@@ -66,12 +69,13 @@ def start_ingest_stream(
     sources: dict[str, str],
     out_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ):
     """Start the streaming ingest of ``sources`` (name -> folder or file glob); returns the query.
 
     Runs with an ``availableNow`` trigger: it processes everything present,
-    in batches, then stops. Call it again later to pick up new files.
+    then stops. Call it again later to pick up new files. ``max_files_per_trigger``
+    bounds the files of each source in a batch; without it a batch takes all.
     """
     streams = []
     for name, path in sources.items():
