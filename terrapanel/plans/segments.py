@@ -66,8 +66,8 @@ def k_sweep(spark: SparkSession, features: DataFrame, ks=range(2, 11), starts: i
     n = z.count()
     inertia = {}
     labelled = z
-    for k in (k for k in ks if k < n):
-        cents, sse, _ = clustering.kmeans_multi_start(z, "area_key", SEGMENT_FEATURES, k, starts, seed)
+    fitting = [k for k in ks if k < n]
+    for k, (cents, sse, _) in zip(fitting, clustering.kmeans_sweep(z, "area_key", SEGMENT_FEATURES, fitting, starts, seed)):
         inertia[f"k{k}"] = (int(k), float(sse))
         labelled = clustering.assign(labelled, SEGMENT_FEATURES, cents, f"k{k}").drop("distance")
     found = clustering.silhouettes(labelled, "area_key", SEGMENT_FEATURES, list(inertia)).collect() if inertia else []
