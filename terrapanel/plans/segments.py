@@ -70,7 +70,8 @@ def k_sweep(spark: SparkSession, features: DataFrame, ks=range(2, 11), starts: i
     for k, (cents, sse, _) in zip(fitting, clustering.kmeans_sweep(z, "area_key", SEGMENT_FEATURES, fitting, starts, seed)):
         inertia[f"k{k}"] = (int(k), float(sse))
         labelled = clustering.assign(labelled, SEGMENT_FEATURES, cents, f"k{k}").drop("distance")
-    found = clustering.silhouettes(labelled, "area_key", SEGMENT_FEATURES, list(inertia)).collect() if inertia else []
+    # Written once: the labels are read several times, and as expressions they are too long for Spark to compile together with the rest.
+    found = clustering.silhouettes(materialize(labelled), "area_key", SEGMENT_FEATURES, list(inertia)).collect() if inertia else []
     rows = sorted((*inertia[r["labelling"]], r["silhouette"]) for r in found)
     best = max((r for r in rows if r[2] is not None), key=lambda r: r[2], default=None)
     schema = StructType([StructField("k", LongType()), StructField("inertia", DoubleType()), StructField("silhouette", DoubleType()),

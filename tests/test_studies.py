@@ -11,6 +11,7 @@ from terrapanel.plans.features import SEGMENT_FEATURES
 from terrapanel.plans.growth_model import growth_drivers, growth_model, jobs_growth_study
 from terrapanel.plans.inequality import inequality_decomposition
 from terrapanel.plans.profiles import RESIDUAL_FEATURES
+from terrapanel.plans import segments
 from terrapanel.plans.segments import mixture_labels
 
 
@@ -81,6 +82,22 @@ def test_stratified_split_and_mixture_labels(spark):
     assert labels["segment"].tolist() == (group + 1).tolist() and labels["probability"].min() > 0.9 and labels["mean_log_likelihood"].nunique() == 1
 
 
+def test_k_sweep_compares_written_labels(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(90, len(SEGMENT_FEATURES))) * 0.2 + (np.arange(90) % 3)[:, None] * 5
+    features = spark.createDataFrame([(f"a{i:03d}", *map(float, row)) for i, row in enumerate(x)], "area_key string, " + ", ".join(f"{n} double" for n in SEGMENT_FEATURES))
+    plans, silhouettes = [], segments.clustering.silhouettes
+
+    def seen(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return silhouettes(df, *args)
+
+    monkeypatch.setattr(segments.clustering, "silhouettes", seen)
+    got = segments.k_sweep(spark, features, range(2, 6), starts=4).collect()
+    assert [r.k for r in got] == [2, 3, 4, 5] and [r.k for r in got if r.best] == [3]
+    assert len(plans) == 1 and "array_min" not in plans[0]
+
+
 def test_education_study_writes_its_tables(spark, tmp_path):
     rng = np.random.default_rng(3)
     names = [*RESIDUAL_FEATURES, "start_index", "log_population_start", "recent_index", "mobility", "weight", "population_2024", "income_per_head_2024"]
