@@ -126,22 +126,31 @@ def _size(mixture: Mixture) -> int:
     return k + k * p + k * p * p + 1
 
 
-def best_mixture(df: DataFrame, key: str, cols: list[str], k: int, kind: str, starts: int = 200, kept: int = 5, seed: int = 42) -> Mixture | None:
-    """The most likely mixture of ``starts`` random starts; None without rows.
+def best_mixtures(df: DataFrame, key: str, cols: list[str], k: int, kinds: list[str], starts: int = 200, kept: int = 5, seed: int = 42) -> list[Mixture]:
+    """For each covariance form the most likely mixture of ``starts`` random starts; none without rows.
 
-    Each start puts its means on random rows. All climb on a sample of the rows; the ``kept`` best then on all rows. The
-    sample goes by seeded hashes of ``key``, so the order of the rows doesn't matter.
+    Each start puts its means on random rows. All climb on a sample of the rows; the ``kept`` best of each form then on
+    all rows, in the same passes. The sample goes by seeded hashes of ``key``, so the order of the rows doesn't matter.
     """
     sample = df.orderBy(F.xxhash64(F.col(key), F.lit(seed)), key).limit(SAMPLE_ROWS).select(*cols).toPandas().to_numpy(dtype=float)
     if not len(sample):
-        return None
-    rng = np.random.default_rng(seed)
-    first = [first_guess(kind, sample[rng.choice(len(sample), k, replace=len(sample) < k)]) for _ in range(starts)]
-    climbed = climb(first, len(sample), lambda mixtures: np.array([m.sums(sample) for m in mixtures]), 1e-7, 500, warn=False)
-    climbed.sort(key=lambda m: -m.history[-1])
-    # Starts that met on the way go on as one.
-    distinct = [m for i, m in enumerate(climbed) if not i or climbed[i - 1].history[-1] - m.history[-1] > 1e-5 * len(sample)]
-    return fit_mixtures(df, cols, [Mixture(m.kind, m.weights, m.means, m.covs) for m in distinct[:kept]])[0]
+        return []
+    going = []
+    for kind in kinds:
+        rng = np.random.default_rng(seed)
+        first = [first_guess(kind, sample[rng.choice(len(sample), k, replace=len(sample) < k)]) for _ in range(starts)]
+        climbed = climb(first, len(sample), lambda mixtures: np.array([m.sums(sample) for m in mixtures]), 1e-7, 500, warn=False)
+        climbed.sort(key=lambda m: -m.history[-1])
+        # Starts that met on the way go on as one.
+        distinct = [m for i, m in enumerate(climbed) if not i or climbed[i - 1].history[-1] - m.history[-1] > 1e-5 * len(sample)]
+        going += [Mixture(m.kind, m.weights, m.means, m.covs) for m in distinct[:kept]]
+    fitted = fit_mixtures(df, cols, going)
+    return [next(m for m in fitted if m.kind == kind) for kind in kinds]
+
+
+def best_mixture(df: DataFrame, key: str, cols: list[str], k: int, kind: str, starts: int = 200, kept: int = 5, seed: int = 42) -> Mixture | None:
+    """``best_mixtures`` of one form; None without rows."""
+    return next(iter(best_mixtures(df, key, cols, k, [kind], starts, kept, seed)), None)
 
 
 def free_parameters(k: int, p: int, kind: str) -> int:

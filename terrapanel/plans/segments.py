@@ -89,10 +89,9 @@ def mixture_segments(spark: SparkSession, features: DataFrame, k: int = 3, start
     cents, _, _ = clustering.kmeans_multi_start(z, "area_key", cols, k, 30, seed)
     labelled = clustering.assign(z, cols, cents, "kmeans").drop("distance")
     fits = {"kmeans": None}
-    for kind in ("full", "diag", "tied", "spherical"):
-        best = mixtures.best_mixture(z, "area_key", cols, k, kind, starts, seed=seed)
-        labelled = mixtures.label_rows(labelled, cols, best, kind).drop("probability")
-        fits[kind] = best.history[-1]
+    for best in mixtures.best_mixtures(z, "area_key", cols, k, ["full", "diag", "tied", "spherical"], starts, seed=seed):
+        labelled = mixtures.label_rows(labelled, cols, best, best.kind).drop("probability")
+        fits[best.kind] = best.history[-1]
     labelled = materialize(labelled)
     found = {r["labelling"]: r["silhouette"] for r in clustering.silhouettes(labelled, "area_key", cols, list(fits)).collect()}
     rows = []

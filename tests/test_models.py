@@ -167,6 +167,17 @@ def test_mixture_recovers_planted_groups(spark):
     assert mixtures.best_mixture(df.limit(1), "key", ["a", "b"], 3, "tied") is not None
 
 
+def test_mixture_forms_share_their_passes(spark, monkeypatch):
+    df, kinds, passes, summed = _planted(spark, n_per=20), ["full", "diag", "tied", "spherical"], [], mixtures.summed
+    monkeypatch.setattr(mixtures, "summed", lambda partials: passes.append(1) or summed(partials))
+    alone = [mixtures.best_mixture(df, "key", ["a", "b"], 3, kind, starts=10) for kind in kinds]
+    apart = len(passes)
+    together = mixtures.best_mixtures(df, "key", ["a", "b"], 3, kinds, starts=10)
+    assert len(passes) - apart == max(len(m.history) for m in together) < apart
+    assert [m.kind for m in together] == kinds
+    assert all(np.isclose(a.history[-1], b.history[-1]) and np.allclose(a.means, b.means) for a, b in zip(alone, together))
+
+
 def test_nested_ridge_fits_equal_separate_ones(spark):
     rng = np.random.default_rng(8)
     rows = [(*map(float, x), float(x[0] - x[2] + rng.normal()), float(x[1] + rng.normal()), float(w)) for x, w in zip(rng.normal(size=(60, 3)), rng.uniform(0.5, 2, 60))]
