@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +12,17 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from terrapanel.plans.composition import specialization
 from terrapanel.plans.mobility import engine_mobility_summary
+from terrapanel.session import side_by_side
 
 
 def write_study_tables(spark: SparkSession, steps: dict, out_dir: str) -> DataFrame:
-    """Run each step (name -> zero-argument builder), write it under ``out_dir``; return row counts."""
-    counts = []
-    for name, build in steps.items():
+    """Run the independent steps (name -> zero-argument builder), write each under ``out_dir``; return row counts."""
+    def written(name: str, build: Callable[[], DataFrame]) -> tuple[str, int]:
         path = os.path.join(out_dir, name)
         build().write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    counts = side_by_side(spark, [partial(written, name, build) for name, build in steps.items()])
     schema = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
     return spark.createDataFrame(counts, schema)
 

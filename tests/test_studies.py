@@ -1,5 +1,7 @@
 """Studies and overlays on small tables made up for the tests."""
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from terrapanel.plans.inequality import inequality_decomposition
 from terrapanel.plans.profiles import RESIDUAL_FEATURES
 from terrapanel.plans import segments
 from terrapanel.plans.segments import mixture_labels
+from terrapanel.plans.study import write_study_tables
 
 
 def test_overlay_decides_for_each_column(spark):
@@ -111,3 +114,15 @@ def test_education_study_writes_its_tables(spark, tmp_path):
     assert net.where("end_index_residual IS NULL").count() == 0
     told = {r.outcome: r for r in spark.read.parquet(str(tmp_path / "education_diagnostics")).collect()}
     assert told.keys() == {"end_index", "mobility"} and all(r.r2_combined >= r.r2_controls - 0.05 for r in told.values())
+
+
+def test_tables_of_a_study_are_built_side_by_side(spark, tmp_path):
+    both = Barrier(2, timeout=60)
+
+    def build(rows):
+        both.wait()
+        return spark.range(rows)
+
+    got = write_study_tables(spark, {"b": lambda: build(3), "a": lambda: build(2)}, str(tmp_path))
+    assert [tuple(r) for r in got.collect()] == [("b", 3), ("a", 2)]
+    assert spark.read.parquet(str(tmp_path / "a")).count() == 2
