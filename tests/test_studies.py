@@ -126,3 +126,17 @@ def test_tables_of_a_study_are_built_side_by_side(spark, tmp_path):
     got = write_study_tables(spark, {"b": lambda: build(3), "a": lambda: build(2)}, str(tmp_path))
     assert [tuple(r) for r in got.collect()] == [("b", 3), ("a", 2)]
     assert spark.read.parquet(str(tmp_path / "a")).count() == 2
+
+
+def test_folds_are_fitted_side_by_side(spark, monkeypatch):
+    from terrapanel.plans import growth_model
+
+    every, fit = Barrier(5, timeout=60), growth_model.fit_forest
+
+    def fit_together(*args, **options):
+        every.wait()
+        return fit(*args, **options)
+
+    monkeypatch.setattr(growth_model, "fit_forest", fit_together)
+    rows = spark.createDataFrame([(f"k{i}", float(i % 7), float(i)) for i in range(100)], "area_key string, growth double, x double")
+    assert len(growth_model.cross_validated(rows, ["x"], 4)) == 5
