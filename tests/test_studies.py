@@ -140,3 +140,21 @@ def test_folds_are_fitted_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(growth_model, "fit_forest", fit_together)
     rows = spark.createDataFrame([(f"k{i}", float(i % 7), float(i)) for i in range(100)], "area_key string, growth double, x double")
     assert len(growth_model.cross_validated(rows, ["x"], 4)) == 5
+
+
+def test_forests_of_a_comparison_are_fitted_side_by_side(spark, monkeypatch):
+    from terrapanel.plans import forests
+
+    every, fit = Barrier(3, timeout=60), forests.fit_forest
+
+    def fit_together(*args, **options):
+        every.wait()
+        return fit(*args, **options)
+
+    monkeypatch.setattr(forests, "fit_forest", fit_together)
+    rng = np.random.default_rng(2)
+    names = [*forests.NUMERIC_FEATURES, "mobility", "weight"]
+    rows = [(f"{i:05d}", f"{i % 2:02d}", i % 3, "making", *map(float, rng.uniform(1, 9, len(names)))) for i in range(90)]
+    features = spark.createDataFrame(rows, "area_key string, parent_code string, urban_code int, engine string, " + ", ".join(f"{n} double" for n in names))
+    got = forests.forest_residuals(features, 6).toPandas()
+    assert len(got) == 90 and np.allclose(got["mobility"] - got["fitted"], got["residual"]) and got["forest_parent_r2"].notna().all()
