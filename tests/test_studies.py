@@ -158,3 +158,12 @@ def test_forests_of_a_comparison_are_fitted_side_by_side(spark, monkeypatch):
     features = spark.createDataFrame(rows, "area_key string, parent_code string, urban_code int, engine string, " + ", ".join(f"{n} double" for n in names))
     got = forests.forest_residuals(features, 6).toPandas()
     assert len(got) == 90 and np.allclose(got["mobility"] - got["fitted"], got["residual"]) and got["forest_parent_r2"].notna().all()
+
+
+def test_parts_of_the_drivers_are_found_side_by_side(growth, monkeypatch):
+    from terrapanel.plans import growth_model as plan
+
+    both = Barrier(2, timeout=60)
+    for name in ("shuffled_losses", "spearman_screen"):
+        monkeypatch.setattr(plan, name, lambda *args, find=getattr(plan, name): both.wait() and None or find(*args))
+    assert growth_drivers(growth_model(growth, 8), 2).count() == 5
