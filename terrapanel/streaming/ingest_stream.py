@@ -11,6 +11,7 @@ after a failure replaces its earlier partial output instead of adding to it.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,37 +32,41 @@ def stream_path(path: str) -> str:
     return path
 
 
-def _stream_rows(spark: SparkSession, path: str, name: str, max_files: int | None) -> tuple[DataFrame, DataFrame]:
+def _stream_rows(spark: SparkSession, path: str, name: str, max_files: int | None) -> tuple[DataFrame, list[int]]:
+    """The rows of one extract, read once and still wide, and the years of their cells: good keys without repeats, and every row with a bad key.
+
+    Good and bad rows pass the same deduplication. A bad row is told apart by its place in its file, so repeats of it stay.
+    """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     df = reader.parquet(stream_path(path))
     require_columns(df, REQUIRED_COLUMNS, name)
-    cols = year_columns(df)
-    keyed = with_area_key(df)
-    good = keyed.where(is_good_key("area_key")).dropDuplicates(["TableName", "area_key", "LineCode"])
-    items = F.array(*[F.struct(F.lit(year_of(c)).alias("year"), F.col(c).alias("raw")) for c in cols])
-    long = good.select(
-        F.col("TableName").alias("source"), "area_key", parent_of("area_key").alias("parent_code"),
-        F.col("LineCode").cast("int").alias("line_code"), F.inline(items),
+    good = is_good_key("area_key")
+    place = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index")
+    keyed = with_area_key(df).select(
+        "TableName", "area_key", "LineCode", *year_columns(df),
+        F.when(good, F.col("area_key")).otherwise(place).alias("_row"),
+        F.when(~good, F.col("GeoFIPS")).alias("raw_key"),
+        F.when(~good, F.to_json(F.struct(*df.columns))).alias("raw_row"),
     )
-    value = to_number("raw")
-    series = long.select(
-        "source", "area_key", "parent_code", "line_code", "year", value.alias("value"),
-        F.when(value.isNull(), F.col("raw")).alias("note"), F.lit("series").alias("_kind"),
-        F.lit(None).cast("string").alias("raw_key"), F.lit(None).cast("string").alias("reason"),
-        F.lit(None).cast("string").alias("raw_row"),
+    rows = keyed.dropDuplicates(["TableName", "_row", "LineCode"]).select(
+        F.lit(name).alias("_extract"), F.col("TableName").alias("source"), "area_key", F.col("LineCode").cast("int").alias("line_code"),
+        F.array(*year_columns(df)).alias("cells"), "raw_key", "raw_row",
     )
-    bad = keyed.where(~is_good_key("area_key")).select(
-        F.col("TableName").alias("source"), F.col("area_key"), F.lit(None).cast("string").alias("parent_code"),
-        F.col("LineCode").cast("int").alias("line_code"), F.lit(None).cast("int").alias("year"),
-        F.lit(None).cast("double").alias("value"), F.lit(None).cast("string").alias("note"), F.lit("quarantine").alias("_kind"),
-        F.col("GeoFIPS").alias("raw_key"),
-        F.lit("key is not 8 digits after removing quotes and spaces and padding").alias("reason"),
-        F.to_json(F.struct(*[c for c in keyed.columns if c != "area_key"])).alias("raw_row"),
+    return rows, [year_of(c) for c in year_columns(df)]
+
+
+def _long_series(rows: DataFrame, years: dict[str, list[int]]) -> DataFrame:
+    """One row per wide row and cell; ``years`` has the years of each extract's cells."""
+    own_years = F.coalesce(*[F.when(F.col("_extract") == name, F.lit(own)) for name, own in years.items()])
+    items = F.arrays_zip(own_years.alias("year"), F.col("cells").alias("raw"))
+    value = to_number("raw")
+    return rows.select("source", "area_key", parent_of("area_key").alias("parent_code"), "line_code", F.inline(items)).select(
+        "source", "area_key", "parent_code", "line_code", "year",
+        value.alias("value"), F.when(value.isNull(), F.col("raw")).alias("note"),
     )
-    return series, bad
 
 
 def start_ingest_stream(
@@ -77,13 +82,11 @@ def start_ingest_stream(
     then stops. Call it again later to pick up new files. ``max_files_per_trigger``
     bounds the files of each source in a batch; without it a batch takes all.
     """
-    streams = []
+    streams, years = [], {}
     for name, path in sources.items():
-        s, b = _stream_rows(spark, path, name, max_files_per_trigger)
-        streams += [s, b]
-    merged = streams[0]
-    for s in streams[1:]:
-        merged = merged.unionByName(s)
+        rows, years[name] = _stream_rows(spark, path, name, max_files_per_trigger)
+        streams.append(rows)
+    merged = reduce(DataFrame.unionByName, streams)
 
     series_root = os.path.join(out_dir, "series")
     quarantine_root = os.path.join(out_dir, "quarantine")
@@ -91,11 +94,11 @@ def start_ingest_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         part = f"batch_id={batch_id}"
         batch = batch.persist()
-        batch.where(F.col("_kind") == "series").select(*SERIES_COLUMNS).write.mode("overwrite").partitionBy("source").parquet(
-            os.path.join(series_root, part)
-        )
-        batch.where(F.col("_kind") == "quarantine").select(
-            "source", "raw_key", F.col("area_key").alias("cleaned_key"), "line_code", "reason", "raw_row"
+        good = is_good_key("area_key")
+        _long_series(batch.where(good), years).write.mode("overwrite").partitionBy("source").parquet(os.path.join(series_root, part))
+        batch.where(~good).select(
+            "source", "raw_key", F.col("area_key").alias("cleaned_key"), "line_code",
+            F.lit("key is not 8 digits after removing quotes and spaces and padding").alias("reason"), "raw_row",
         ).write.mode("overwrite").parquet(os.path.join(quarantine_root, part))
         batch.unpersist()
 

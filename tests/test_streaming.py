@@ -36,3 +36,25 @@ def test_stream_restart_matches_batch(spark, sf0001, tmp_path):
     want, _ = ingest_area_extracts({"jobs_extract": jobs_df, "gdp_extract": gdp_df})
     cols = got.columns
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r[c] for c in cols) for r in want.collect()])
+
+
+def test_each_extract_is_read_once_and_every_bad_row_is_kept(spark, tmp_path):
+    # Made-up rows: a good key in two spellings, and a footnote and a missing key that come twice each.
+    rows = [("01001", 1), (" 01001", 1), ("Note: x", None), ("Note: x", None), (None, 1), (None, 1)]
+    years = {"long": ["'5' AS y2001", "'(NA)' AS y2002", "CAST(NULL AS string) AS y2003"], "short": ["'7' AS y2002"]}
+    sources = {name: str(tmp_path / name) for name in years}
+    for name, folder in sources.items():
+        table = spark.createDataFrame(rows, "GeoFIPS string, LineCode long").coalesce(1)
+        for _ in range(2):
+            table.selectExpr("*", "'A' AS GeoName", f"'{name}' AS TableName", *years[name]).write.mode("append").parquet(folder)
+    out = str(tmp_path / "out")
+    query = start_ingest_stream(spark, sources, out, str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    query.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 2 * 2 * len(rows)
+    assert sorted(map(tuple, read_landed_series(spark, out).collect())) == [
+        ("long", "00001001", "00", 1, 2001, 5.0, None), ("long", "00001001", "00", 1, 2002, None, "(NA)"),
+        ("long", "00001001", "00", 1, 2003, None, None), ("short", "00001001", "00", 1, 2002, 7.0, None)]
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert sorted(map(tuple, quarantine.groupBy("source", "raw_key", "cleaned_key", "line_code").count().collect()), key=str) == [
+        ("long", "Note: x", "00Note:x", None, 4), ("long", None, None, 1, 4), ("short", "Note: x", "00Note:x", None, 4), ("short", None, None, 1, 4)]
+    assert quarantine.where("raw_row LIKE '%y2001%'").count() == 8
