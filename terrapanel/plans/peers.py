peer_benchmark: join areas and industries once before standardizing

Symptom: the areas, their industry groups and the income panel behind them were computed twice for each run.
Evidence: two stages over 0.09 GB read the same 316,499 rows and 45 MB, for 9 s and 8 s of task time: standardizing reads its rows for the moments and again for the scores.
Fix: the joined rows, one per area, are written to the work folder once; moments and scores both read them there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1194 -> 606 s, shuffle 1.06 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 315 -> 315 MB; at 6 GB of input CPU 9130 -> 2584 s, shuffle 12.28 -> 7.91 GB, spill 0.28 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 194 -> 31 s, peak JVM execution memory of a task 1074 -> 388 MB; with hot keys, at 1 GB of input CPU 1095 -> 538 s, shuffle 1.07 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 315 -> 315 MB.

@@ -21,7 +21,9 @@ def peer_benchmark(areas: DataFrame, composition: DataFrame, k: int = 10, year:
     left out. An area without peers has nulls.
     """
     rows = areas.join(composition.where(F.col("year") == year).select("area_key", *GROUP_FEATURES), "area_key").na.drop(subset=STARTING_CONDITIONS)
-    z = materialize(standardize(rows.select("area_key", "mobility", *STARTING_CONDITIONS), STARTING_CONDITIONS))
+    # Written once, since standardizing reads the rows for their moments and again for the scores.
+    rows = materialize(rows.select("area_key", "mobility", *STARTING_CONDITIONS))
+    z = materialize(standardize(rows, STARTING_CONDITIONS))
     mobility = z.select(F.col("area_key").alias("peer"), F.col("mobility").alias("peer_mobility"))
     near = nearest_rows(z, "area_key", STARTING_CONDITIONS, k).join(mobility, "peer")
     best = F.min(F.struct(-F.col("peer_mobility"), "peer"))["peer"]

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from terrapanel.models.cells import nearest_rows
+from terrapanel.operators.clean import standardize
+from terrapanel.plans import peers
 from terrapanel.plans.parents import nearest_by_value
 
 
@@ -45,3 +47,19 @@ def test_nearest_by_value_over_many_ranges(spark):
     for name, found in got.items():
         want = sorted((abs(values[name] - v), other) for other, v in values.items() if other != name)[:3]
         assert [f[:2] for f in sorted(found)] == want and [f[2] for f in sorted(found)] == [True, False, False]
+
+
+def test_benchmark_joins_areas_and_industries_once(spark, monkeypatch):
+    """Standardizing reads its rows twice, so they must be there already and not be joined anew."""
+    plans = []
+
+    def seen(df, columns):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return standardize(df, columns)
+
+    monkeypatch.setattr(peers, "standardize", seen)
+    conditions = [f"id * {i + 2} % 7 AS {group}" for i, group in enumerate(peers.GROUP_FEATURES)]
+    areas = spark.range(12).selectExpr("CAST(id AS string) AS area_key", "CAST(id AS double) AS mobility", "id % 5 AS start_index", "id AS log_baseline_population")
+    composition = spark.range(12).selectExpr("CAST(id AS string) AS area_key", "2001 AS year", *conditions)
+    assert [r.peers for r in peers.peer_benchmark(areas, composition, 3).collect()] == [3] * 12
+    assert len(plans) == 1 and "Join" not in plans[0]
