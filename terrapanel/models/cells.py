peer_benchmark: measure only the rows of a cell that can be near

Symptom: finding the nearest areas took Python time that grows faster than the number of areas.
Evidence: every query measured its distance to each row of every cell it visited, and each visit returned k + 1 rows although most lay beyond the k-th match already known. 60,000 made-up rows with 9 columns took 296 CPU seconds in a warm session.
Fix: queries take the distance they already reached along to further cells, which return only rows within it. One matrix product for 16 queries tells which rows are in question; only those are measured exactly, with the same formula as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1194 -> 606 s, shuffle 1.06 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 315 -> 315 MB; at 6 GB of input CPU 9130 -> 2584 s, shuffle 12.28 -> 7.91 GB, spill 0.28 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 194 -> 31 s, peak JVM execution memory of a task 1074 -> 388 MB; with hot keys, at 1 GB of input CPU 1095 -> 538 s, shuffle 1.07 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 315 -> 315 MB.

@@ -23,6 +23,9 @@ from terrapanel.session import materialize
 SAMPLE_ROWS = 50_000
 MOST_CELLS = 1024
 CELL_ROWS = 4_000
+#: So many queries are compared with the rows of a cell in one product, whose rounding is far below this share of the squared lengths.
+QUERIES_AT_ONCE = 16
+ROUNDING = 1e-11
 
 
 def split(points: np.ndarray, parts: int) -> tuple[np.ndarray, list[int], np.ndarray, np.ndarray]:
@@ -137,19 +140,36 @@ def nearest_rows(df: DataFrame, key: str, columns: list[str], k: int, cell_rows:
         asked = zip(matrix(points), own.to_pylist(), reach.to_pylist())
         return pa.array([[int(c) for c in tree.within(p, r * r * (1 + 1e-12)) if c != cell] for p, cell, r in asked], pa.list_(pa.int32()))
 
-    def build(batches: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
+    def build(batches: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         table = pa.Table.from_batches(batches).sort_by("key")
-        return table["key"].combine_chunks(), matrix(table["point"])
+        points = matrix(table["point"])
+        return table["key"].combine_chunks(), points, (points**2).sum(axis=1)
 
-    def answer(built: tuple[pa.Array, np.ndarray], asked: pa.RecordBatch) -> pa.RecordBatch:
-        keys, points = built
+    def answer(built: tuple[pa.Array, np.ndarray, np.ndarray], asked: pa.RecordBatch) -> pa.RecordBatch:
+        keys, points, lengths = built
+        queries, reaches = matrix(asked["point"]), asked["reach"].to_numpy()
         found = []
-        for wanted in matrix(asked["point"]):
-            distance = np.sqrt(((points - wanted) ** 2).sum(axis=1))
-            near = np.flatnonzero(distance <= np.partition(distance, k)[k]) if len(distance) > k + 1 else np.arange(len(distance))
-            # Keys are sorted, so a stable order leaves ties to the smaller ones.
-            near = near[np.argsort(distance[near], kind="stable")][: k + 1]
-            found.append((near, distance[near]))
+        for at in range(0, len(queries), QUERIES_AT_ONCE):
+            some, bound = queries[at : at + QUERIES_AT_ONCE], reaches[at : at + QUERIES_AT_ONCE] ** 2
+            own = (some**2).sum(axis=1)
+            # One product gives squared distances but for rounding; only rows that these leave in question are measured exactly.
+            rough = some @ points.T
+            rough *= -2
+            rough += lengths
+            rough += own[:, None]
+            if len(points) > k + 1 and np.isinf(bound).any():
+                bound = np.minimum(bound, np.partition(rough, k, axis=1)[:, k])
+            beyond = rough > (bound + ROUNDING * (bound + own + lengths.max()))[:, None]
+            for wanted, reach, far in zip(some, reaches[at:], beyond):
+                near = np.flatnonzero(~far)
+                distance = np.sqrt(((points[near] - wanted) ** 2).sum(axis=1))
+                if len(near) > k + 1:
+                    first = distance <= np.partition(distance, k)[k]
+                    near, distance = near[first], distance[first]
+                # Keys are sorted, so a stable order leaves ties to the smaller ones.
+                order = np.argsort(distance, kind="stable")[: k + 1]
+                order = order[~(distance[order] > reach)]
+                found.append((near[order], distance[order]))
         counts = [len(near) for near, _ in found]
         return pa.record_batch({
             "key": asked["key"].take(pa.array(np.repeat(np.arange(len(found)), counts))),
@@ -163,12 +183,12 @@ def nearest_rows(df: DataFrame, key: str, columns: list[str], k: int, cell_rows:
     there = once.select("key", "point", place("point").alias("cell"), F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int").alias("part"))
     asked = once.where("_place = 1").select("key", "point", place("point").alias("cell"))
     everywhere = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
-    found = meet(there, asked.select("*", everywhere), ["cell", "part"], build, answer, schema)
+    found = meet(there, asked.select("*", F.lit(float("inf")).alias("reach"), everywhere), ["cell", "part"], build, answer, schema)
     if cells > 1:
         found = materialize(top_k_per_group(found, ["key"], best, k + 1))
         known = found.where(F.col("position") == k + 1).select("key", F.col("distance").alias("reach"))
         further = asked.join(known, "key", "left").fillna(float("inf"), ["reach"]).withColumn("cell", F.explode(others("point", "cell", "reach")))
-        found = found.drop("position").unionByName(meet(there, further.select("key", "point", "cell", everywhere), ["cell", "part"], build, answer, schema))
+        found = found.drop("position").unionByName(meet(there, further.select("key", "point", "cell", "reach", everywhere), ["cell", "part"], build, answer, schema))
     found = top_k_per_group(found, ["key"], best, k + 1).drop("position")
     same = rows.select(F.col("key").alias("own"), "point").join(asked.select("point", "key"), "point").select("own", "key")
     shared = same.join(found, "key").where("peer != own").select(F.col("own").alias("key"), "peer", "distance")

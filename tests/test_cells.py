@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from terrapanel.models.cells import nearest_rows
+from terrapanel.models import cells
+from terrapanel.models.cells import meet, nearest_rows
 from terrapanel.operators.clean import standardize
 from terrapanel.plans import peers
 from terrapanel.plans.parents import nearest_by_value
@@ -49,6 +51,38 @@ def test_nearest_by_value_over_many_ranges(spark):
         assert [f[:2] for f in sorted(found)] == want and [f[2] for f in sorted(found)] == [True, False, False]
 
 
+def test_other_cells_return_only_rows_within_reach(spark, monkeypatch):
+    """Each query has all its matches in its own cell, so the other cells add nothing but what is as near."""
+    returned = []
+
+    def counted(*args):
+        returned.append(meet(*args).localCheckpoint())
+        return returned[-1]
+
+    monkeypatch.setattr(cells, "meet", counted)
+    rng = np.random.default_rng(5)
+    points = {f"k{i:04d}": rng.normal(size=2) + 9 * (i % 8) for i in range(800)}
+    table = spark.createDataFrame([(key, *map(float, p)) for key, p in points.items()], "name string, x double, y double")
+    got = {}
+    for r in nearest_rows(table, "name", ["x", "y"], 4, 50).orderBy("name", "position").collect():
+        got.setdefault(r["name"], []).append(r.peer)
+    assert got == plain(points, 4)
+    own, further = returned
+    reach = own.groupBy("key").agg(F.max("distance").alias("reach"))
+    assert own.count() == 800 * 5 and further.join(reach, "key").where("distance > reach").count() == 0
+
+
+def test_rounding_does_not_change_who_is_near(spark):
+    # Far from the origin the squared lengths are large beside the distances; one row lies at infinity.
+    rng = np.random.default_rng(7)
+    points = {f"k{i:03d}": 1e7 + rng.integers(0, 40, 2) / 8 for i in range(300)}
+    table = spark.createDataFrame([(key, *map(float, p)) for key, p in points.items()] + [("zz", float("inf"), 1.0)], "name string, x double, y double")
+    got = {}
+    for r in nearest_rows(table, "name", ["x", "y"], 3, 40).where("name != 'zz'").orderBy("name", "position").collect():
+        got.setdefault(r["name"], []).append(r.peer)
+    assert got == plain(points, 3)
+
+
 def test_benchmark_joins_areas_and_industries_once(spark, monkeypatch):
     """Standardizing reads its rows twice, so they must be there already and not be joined anew."""
     plans = []
