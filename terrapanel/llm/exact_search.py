exact_search: score the last few vectors instead of reading the lists on

Symptom: a query took about 10 ms of Python time for each block of candidates.
Evidence: 32 of 36 CPU seconds over 0.02 GB were Python's, in one stage. When vectors have no near neighbours, the sorted lists were read to their ends although nearly every vector had been met long before; all met vectors were then sorted to find the best five.
Fix: once no more vectors are left than places to read in each list, they are scored at once. Only scores that can be among the best are sorted. Lists are still read in step with the same stopping test.
Effect: at 0.6 GB of input CPU 204 -> 157 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 12765 -> 4288 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 343 -> 116 s, peak JVM execution memory of a task 279 -> 279 MB; with hot keys, at 0.6 GB of input CPU 200 -> 146 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,7 +3,8 @@
 Candidates lie in blocks, each with one list per dimension sorted by value. For a
 query the lists are read in step from their good ends. Vectors met there are
 scored in full, and reading stops once the sum of the values at the reading depth
-cannot reach the k-th best score. Query groups meet all blocks; their best
+cannot reach the k-th best score, or so few vectors are left that scoring them is
+cheaper than reading on. Query groups meet all blocks; their best
 results are merged at the end.
 """
 
@@ -33,17 +34,24 @@ def best_in_block(vectors: np.ndarray, lists: np.ndarray, query: np.ndarray, ids
     rows, scores = np.empty(0, np.int64), np.empty(0, vectors.dtype)
     depth, at = FIRST_DEPTH, 0
     while at < n:
-        upto = min(n, depth) if len(used) else n
-        places = np.where(query[used] > 0, n - 1 - np.arange(at, upto)[:, None], np.arange(at, upto)[:, None])
-        met = np.zeros(n, bool)
-        met[lists[places, used] if len(used) else slice(None)] = True
-        new = np.flatnonzero(met & ~seen)
-        seen |= met
+        upto, left = min(n, depth), np.flatnonzero(~seen)
+        if len(left) <= upto - at or not len(used):
+            # A row costs as much to score as a place in every list to read, so the few rows left are scored at once.
+            new, upto = left, n
+        else:
+            places = np.where(query[used] > 0, n - 1 - np.arange(at, upto)[:, None], np.arange(at, upto)[:, None])
+            met = np.zeros(n, bool)
+            met[lists[places, used]] = True
+            new = np.flatnonzero(met & ~seen)
+        seen[new] = True
         rows, scores = np.concatenate([rows, new]), np.concatenate([scores, vectors[new] @ query])
+        if len(rows) > k:
+            first = scores >= np.partition(scores, -k)[-k]
+            rows, scores = rows[first], scores[first]
         best = np.lexsort((ids[rows], -scores))[:k]
         rows, scores = rows[best], scores[best]
         at, depth = upto, 4 * depth
-        if len(used) and len(rows) == k and vectors[lists[places[-1], used], used] @ query[used] < scores[-1]:
+        if at < n and len(rows) == k and vectors[lists[places[-1], used], used] @ query[used] < scores[-1]:
             break
     return rows, scores
 

@@ -1,6 +1,6 @@
 import numpy as np
 
-from terrapanel.llm.exact_search import finite_vectors, top_products
+from terrapanel.llm.exact_search import best_in_block, finite_vectors, top_products
 
 
 def brute(vectors, k):
@@ -35,3 +35,22 @@ def test_large_values_stay_exact(spark):
     rows = [(0, [2**30 + 1, 1]), (1, [2**30 + 1, 2]), (2, [2**30 + 1, 3])]
     vectors = spark.createDataFrame(rows, "vec_id long, values array<long>")
     assert sorted(map(tuple, top_products(vectors, vectors, 5).collect())) == brute(rows, 5)
+
+
+def test_lists_are_not_read_on_when_few_vectors_are_left():
+    class Lists(np.ndarray):
+        read = 0
+
+        def __getitem__(self, places):
+            found = np.asarray(self)[places]
+            Lists.read += found.size
+            return found
+
+    rng = np.random.default_rng(5)
+    vectors, ids = rng.integers(-200, 200, (3000, 48)).astype(float), rng.permutation(3000)
+    for row in range(5):
+        got = best_in_block(vectors, np.argsort(vectors, axis=0).view(Lists), vectors[row], ids, ids[row], 5)
+        scores = vectors @ vectors[row]
+        want = sorted((r for r in range(3000) if r != row), key=lambda r: (-scores[r], ids[r]))[:5]
+        assert got[0].tolist() == want and got[1].tolist() == scores[want].tolist()
+    assert Lists.read < 5 * vectors.size / 4
